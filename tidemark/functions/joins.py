@@ -17,6 +17,9 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit:
     where one hot project would land in one task. Above the limit the plain
     join runs and adaptive execution splits skewed partitions.
     """
-    if small.count() <= limit:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    side = F.broadcast(small) if small.count() <= limit else small
+    joined = big.join(side, on, how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        # Semi and anti joins keep only the big side; keep its column order too.
+        return joined.select(*big.columns)
+    return joined

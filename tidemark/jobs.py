@@ -190,3 +190,249 @@ def snapshot_drift_history(spark: SparkSession, root: str) -> DataFrame:
 
 def identical_schema_groups(spark: SparkSession, root: str) -> DataFrame:
     return schema_diff.identical_schema_groups(_fleet(spark, root).snapshots)
+
+
+def apply_schema(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import conform
+
+    f = _fleet(spark, root)
+    return conform.apply_schema(f.snapshots, f.posts)
+
+
+def withheld_drops(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import conform
+
+    f = _fleet(spark, root)
+    return conform.withheld_drops(f.snapshots, f.posts, f.translations)
+
+
+def classify_tables(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import scope
+
+    return scope.classify_tables(_fleet(spark, root).snapshots)
+
+
+def find_user_refs(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import scope
+
+    return scope.find_user_refs(_fleet(spark, root).snapshots)
+
+
+def reference_closure(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import closure
+    from tidemark.session import work_root
+
+    work_root(spark)
+    return closure.reference_closure(_fleet(spark, root).snapshots)
+
+
+def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return counts.body_length_quantiles(_fleet(spark, root).posts)
+
+
+# Promotions: these jobs write under the session's work folder.
+
+def _pairs(f: Fleet) -> DataFrame:
+    from tidemark.operators.transfer import registry_pairs
+
+    return registry_pairs(f.registry)
+
+
+def _envs(f: Fleet, env: str) -> DataFrame:
+    return f.registry.filter(F.col("env") == env).select("project_id", "env")
+
+
+def refresh_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Full-mode refresh of prod from staging, per project and stored table."""
+    from tidemark.operators import transfer
+    from tidemark.plans.promotion import count_by
+    from tidemark.session import new_run_dir
+    from tidemark.sources import sinks
+
+    f = _fleet(spark, root)
+    pairs = _pairs(f)
+    new = transfer.refresh_tables(pairs, f.stored_tables(), ["project_id"])
+    dest = new_run_dir(spark, "refresh")
+    written = sinks.write_tables(new, dest)
+    sinks.write_marker(spark, f"{dest}/_PUBLISHED.json", {"mode": "full"})
+    parts = []
+    for name, df in f.stored_tables().items():
+        before = count_by(transfer.side_rows(pairs, df, "target", ["project_id"]), ["project_id"], "rows_before")
+        after = count_by(spark.read.parquet(written[name]), ["project_id"], "rows_after")
+        part = pairs.select("project_id").join(before, "project_id", "left").join(after, "project_id", "left")
+        parts.append(part.select("project_id", F.lit(name).alias("table_name"),
+                                 F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
+                                 F.coalesce("rows_after", F.lit(0)).alias("rows_after")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def replace_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Content-mode replace of prod from staging: the fate and row count of every table."""
+    from tidemark.operators import scope, transfer
+    from tidemark.operators.policy import protected_names
+    from tidemark.operators.schema_diff import FleetSchemas
+    from tidemark.plans.promotion import count_by
+    from tidemark.session import new_run_dir
+    from tidemark.sources import sinks
+
+    f = _fleet(spark, root)
+    pairs = _pairs(f)
+    fleet_schemas = FleetSchemas(f.snapshots)
+    # Sides come from each environment's current snapshot; a side without one has only system tables.
+    latest = fleet_schemas.latest
+    snap = pairs.join(latest.filter(F.col("env") == "staging").select("project_id", F.col("snapshot_id").alias("source_snapshot")),
+                      "project_id", "left").join(
+        latest.filter(F.col("env") == "prod").select("project_id", F.col("snapshot_id").alias("target_snapshot")),
+        "project_id", "left")
+    fleet_schemas.pairs = snap
+    src = scope.side_tables(fleet_schemas, "source_snapshot").withColumn("_s", F.lit(True))
+    tgt = scope.side_tables(fleet_schemas, "target_snapshot").withColumn("_t", F.lit(True))
+    both = src.join(tgt, ["project_id", "collection"], "full_outer")
+    protected = list(protected_names("content"))
+    action = (
+        F.when(F.col("collection").isin(*protected), F.lit("kept"))
+        .when(F.col("_s") & F.col("_t"), F.lit("replaced"))
+        .when(F.col("_s"), F.lit("created"))
+        .otherwise(F.lit("dropped"))
+    )
+    actions = both.select("project_id", F.col("collection").alias("table_name"), action.alias("action"))
+    new = transfer.replace_tables(pairs, f.stored_tables(), ["project_id"])
+    dest = new_run_dir(spark, "replace")
+    written = sinks.write_tables(new, dest)
+    sinks.write_marker(spark, f"{dest}/_PUBLISHED.json", {"mode": "content"})
+    counts = None
+    for name in new:
+        c = count_by(spark.read.parquet(written[name]), ["project_id"], "_rows").withColumn("table_name", F.lit(name))
+        counts = c if counts is None else counts.unionByName(c)
+    out = actions.join(counts, ["project_id", "table_name"], "left")
+    stored = F.col("table_name").isin(*new.keys())
+    rows_after = F.when(~stored, F.lit(None)).when(F.col("action") == "dropped", F.lit(0)).otherwise(
+        F.coalesce("_rows", F.lit(0)))
+    return out.select("project_id", "table_name", "action", rows_after.cast("long").alias("rows_after"))
+
+
+def backup_tables(spark: SparkSession, root: str, target_env: str = "prod") -> DataFrame:
+    from tidemark.plans import promotion
+    from tidemark.session import new_run_dir
+
+    f = _fleet(spark, root)
+    backup = promotion.backup_tables(spark, f.stored_tables(), _envs(f, target_env), new_run_dir(spark, "backup"))
+    return backup.manifest.select("project_id", "env", "table_name", "rows", "bytes", "checksum")
+
+
+def restore_backup(spark: SparkSession, root: str, target_env: str = "prod") -> DataFrame:
+    """Back up prod, replace its content, restore it, and compare with the original rows."""
+    from tidemark.operators import transfer
+    from tidemark.plans import promotion
+    from tidemark.session import new_run_dir
+    from tidemark.sources import sinks
+
+    f = _fleet(spark, root)
+    envs = _envs(f, target_env)
+    work = new_run_dir(spark, "restore")
+    backup = promotion.backup_tables(spark, f.stored_tables(), envs, f"{work}/backup")
+    changed = transfer.replace_tables(_pairs(f), f.stored_tables(), ["project_id"])
+    sinks.write_tables(changed, f"{work}/migrated")
+    restored = promotion.restore_backup(spark, backup, f"{work}/restored")
+    parts = []
+    for name, df in f.stored_tables().items():
+        original = promotion.env_rows(df, envs)
+        mismatched = promotion.multiset_mismatch(original, restored[name], ["project_id"]).withColumn("_bad", F.lit(True))
+        man = backup.manifest.filter(F.col("table_name") == name).select("project_id", F.col("rows").alias("backed_up"))
+        got = promotion.count_by(restored[name], ["project_id"], "restored")
+        part = man.join(got, "project_id", "left").join(mismatched, "project_id", "left")
+        parts.append(part.select("project_id", F.lit(name).alias("table_name"), "backed_up",
+                                 F.coalesce("restored", F.lit(0)).alias("restored"),
+                                 F.coalesce(~F.col("_bad"), F.lit(True)).alias("identical")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def export_content(spark: SparkSession, root: str, source_env: str = "staging", mode: str = "full") -> DataFrame:
+    from tidemark.plans import promotion
+    from tidemark.session import new_run_dir
+
+    f = _fleet(spark, root)
+    manifest = promotion.export_content(spark, f, _envs(f, source_env), new_run_dir(spark, "export"), mode)
+    return manifest.select("project_id", "table_name", "rows", "with_schema")
+
+
+def export_protected(spark: SparkSession, root: str, target_env: str = "prod") -> DataFrame:
+    from tidemark.plans import promotion
+    from tidemark.session import new_run_dir
+
+    f = _fleet(spark, root)
+    manifest = promotion.export_protected(spark, f, _envs(f, target_env), new_run_dir(spark, "protected"))
+    return manifest.select("project_id", "table_name", "rows")
+
+
+def render_inserts(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.session import new_run_dir
+    from tidemark.sources import inserts
+
+    statements = inserts.insert_statements(_fleet(spark, root).posts)
+    inserts.write_statements(statements, new_run_dir(spark, "inserts"))
+    return statements
+
+
+def _content_promotion(spark: SparkSession, f: Fleet, tolerant: bool):
+    from tidemark.plans import promotion
+    from tidemark.session import new_run_dir
+
+    return promotion.content_promotion(spark, f, _pairs(f), ["project_id"], new_run_dir(spark, "content"),
+                                       tolerant=tolerant)
+
+
+def validate_preserved(spark: SparkSession, root: str) -> DataFrame:
+    """Migrate staging into prod in content mode, then compare prod's users and settings."""
+    from tidemark.plans import promotion
+
+    f = _fleet(spark, root)
+    run = _content_promotion(spark, f, tolerant=True)
+    published = run.counts.filter(~F.col("failed")).select("project_id")
+    parts = {}
+    for name in ("sys_users", "sys_settings"):
+        before = spark.read.parquet(f"{run.before}/{name}")
+        staged = spark.read.parquet(f"{run.staged}/{name}")
+        # Failed pairs published nothing, so their target still holds the before rows.
+        unpublished = before.join(published, "project_id", "left_anti")
+        after = staged.unionByName(unpublished)
+        bad = promotion.multiset_mismatch(before, after, ["project_id"]).withColumn("_bad", F.lit(True))
+        parts[name] = (promotion.count_by(after, ["project_id"], "n"), bad)
+    out = run.counts.select("project_id")
+    for name, alias in (("sys_users", "users"), ("sys_settings", "settings")):
+        n, bad = parts[name]
+        out = out.join(n.withColumnRenamed("n", alias), "project_id", "left").join(
+            bad.withColumnRenamed("_bad", f"_{alias}_bad"), "project_id", "left")
+    users, settings = F.coalesce("users", F.lit(0)), F.coalesce("settings", F.lit(0))
+    severity = F.when(users == 0, F.lit("critical")).when(settings == 0, F.lit("warning")).otherwise(F.lit("ok"))
+    return out.select(
+        "project_id", users.alias("users"), settings.alias("settings"),
+        F.coalesce(~F.col("_users_bad"), F.lit(True)).alias("users_unchanged"),
+        F.coalesce(~F.col("_settings_bad"), F.lit(True)).alias("settings_unchanged"),
+        severity.alias("severity"),
+    )
+
+
+def migration_report(spark: SparkSession, root: str) -> DataFrame:
+    """One summary per content migration of staging into prod, as if it completes."""
+    from tidemark.plans import promotion
+
+    f = _fleet(spark, root)
+    run = _content_promotion(spark, f, tolerant=False)
+    key = ["project_id"]
+    t = run.tables
+    out = run.counts.select("project_id")
+    out = out.join(promotion.count_by(t["sys_users"], key, "users"), key, "left")
+    out = out.join(promotion.count_by(t["sys_settings"], key, "settings"), key, "left")
+    out = out.join(promotion.distinct_ids(t["sys_files"], key, "files"), key, "left")
+    out = out.join(promotion.working_images(t["posts_translations"], t["sys_files"], key), key, "left")
+    return out.select(
+        "project_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("users", "settings", "files", "working")],
+        F.lit(run.backup.path).alias("backup"),
+    )

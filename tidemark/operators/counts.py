@@ -74,3 +74,18 @@ def next_identity(envs: DataFrame, tables: Mapping[str, DataFrame], key: str = "
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def body_length_quantiles(posts: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Estimated median and 99th percentile of body length (code points) per environment.
+
+    ``percentile_approx`` keeps a bounded sketch per group and merges
+    sketches map-side, so a huge environment costs no more memory than a
+    small one; its rank error is at most 1/accuracy.
+    """
+    length = F.char_length(F.col("body"))
+    return posts.groupBy(*ENV).agg(
+        F.count("body").alias("bodies"),
+        F.percentile_approx(length, 0.5, accuracy).cast("double").alias("p50"),
+        F.percentile_approx(length, 0.99, accuracy).cast("double").alias("p99"),
+    )

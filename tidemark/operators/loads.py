@@ -43,7 +43,7 @@ def bulk_load(posts: DataFrame, source_env: str = "staging", target_env: str = "
     projects = incoming.select("project_id").distinct()
     existing = posts.filter(F.col("env") == target_env).join(projects, "project_id", "left_semi")
     loaded = incoming.withColumn("env", F.lit(target_env))
-    return existing.unionByName(loaded)
+    return existing.unionByName(loaded).select(*posts.columns)
 
 
 @dataclass(frozen=True)

@@ -20,8 +20,9 @@ DIFF_COLUMNS = ("kind", "collection", "field", "change", "before", "after")
 
 
 def _side(frame: DataFrame, pairs: DataFrame, pair_cols: list[str], snap_col: str, cols: Sequence[str]) -> DataFrame:
-    p = pairs.select(*pair_cols, F.col(snap_col).alias("snapshot_id"))
-    return frame.join(p, "snapshot_id").select(*pair_cols, *cols)
+    p = pairs.select(*pair_cols, F.col(snap_col).alias("_snap"))
+    f = frame.select(F.col("snapshot_id").alias("_snap"), *cols)
+    return f.join(p, "_snap").select(*pair_cols, *cols)
 
 
 def _attrs(prefix: str, attrs: Sequence[str]) -> Column:
