@@ -38,14 +38,18 @@ def has_key(v: Column, key: str) -> Column:
 
 
 def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    """True for a JSON object; only the first character of its text form is looked at."""
+    return F.coalesce(F.to_json(v).startswith("{"), F.lit(False))
 
 
 def is_json_false_or_null(v: Column) -> Column:
-    """True when a present value is JSON null or the boolean false."""
-    return F.is_variant_null(v) | (
-        (F.schema_of_variant(v) == "BOOLEAN") & (vget(v, "$", "boolean") == F.lit(False))
-    )
+    """True when a present value is JSON null or the boolean false.
+
+    Only values that cast to a boolean (booleans and some scalars) are
+    printed, so a large object is never serialized here.
+    """
+    castable = vget(v, "$", "boolean").isNotNull()
+    return F.is_variant_null(v) | (castable & (F.when(castable, F.to_json(v)) == F.lit("false")))
 
 
 def json_text(v: Column) -> Column:

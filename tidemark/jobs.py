@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import counts, exports, loadlog, loads, refs, requests, schema_diff, scrub, snapshots
 from tidemark.sources.fleet import Fleet
-from tidemark.session import apply_defaults
+from tidemark.session import apply_defaults, work_root
 
 
 def _fleet(spark: SparkSession, root: str) -> Fleet:
     apply_defaults(spark)
+    work_root(spark)
     return Fleet(spark, root)
 
 
@@ -234,8 +235,10 @@ def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def _pairs(f: Fleet) -> DataFrame:
     from tidemark.operators.transfer import registry_pairs
+    from tidemark.session import work_root
 
-    return registry_pairs(f.registry)
+    work_root(f.spark)
+    return registry_pairs(f.registry).checkpoint()
 
 
 def _envs(f: Fleet, env: str) -> DataFrame:

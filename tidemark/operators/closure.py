@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.snapshots import SchemaFrames, latest_snapshot
+from tidemark.operators.snapshots import SchemaFrames
 
 KEY = ["project_id", "env"]
 # Rounds between lineage cuts; each round is one breadth-first level.
@@ -27,6 +27,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int | None = None) -> DataF
     rounds is the longest shortest chain, not the size of the fleet. Lineage
     is cut with reliable checkpoints.
     """
+    edges = edges.checkpoint()
     reached = edges.select(*KEY, "src", "dst", F.lit(1).alias("depth")).checkpoint()
     frontier = reached
     rounds = 1
@@ -50,8 +51,8 @@ def transitive_closure(edges: DataFrame, max_rounds: int | None = None) -> DataF
 
 
 def reference_closure(snapshots: DataFrame) -> DataFrame:
-    latest = latest_snapshot(snapshots)
-    relations = SchemaFrames(snapshots).current(latest).relations
+    frames = SchemaFrames(snapshots)
+    relations = frames.current(frames.latest()).relations
     closure = transitive_closure(dependency_edges(relations))
     return closure.select(*KEY, F.col("src").alias("collection"), F.col("dst").alias("depends_on"),
                           F.col("depth").cast("int").alias("depth"))

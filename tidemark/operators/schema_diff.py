@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.policy import SYSTEM_PREFIX
-from tidemark.operators.snapshots import FIELD_ATTRS, SchemaFrames, latest_snapshot, parse_snapshots
+from tidemark.operators.snapshots import FIELD_ATTRS, SchemaFrames
 
 RELATION_ATTRS = ("related_collection", "related_field")
 DIFF_COLUMNS = ("kind", "collection", "field", "change", "before", "after")
@@ -114,8 +114,8 @@ class FleetSchemas:
     """Current schemas of the fleet and the staging-to-prod pairs, built once per job."""
 
     def __init__(self, snapshots: DataFrame, source_env: str = "staging", target_env: str | None = "prod"):
-        self.latest = latest_snapshot(snapshots)
         self.frames = SchemaFrames(snapshots)
+        self.latest = self.frames.latest()
         self.pairs = env_pairs(self.latest, source_env, target_env)
 
     def diff(self, pair_cols: Sequence[str] = ("project_id",)) -> DataFrame:
@@ -143,7 +143,7 @@ def fleet_diff_summary(snapshots: DataFrame, source_env: str = "staging") -> Dat
 def snapshot_drift_history(snapshots: DataFrame) -> DataFrame:
     """Changes between consecutive usable snapshots of each environment."""
     frames = SchemaFrames(snapshots)
-    usable = parse_snapshots(snapshots).filter("usable").select("project_id", "env", "snapshot_id", "taken_at")
+    usable = frames.parsed.filter("usable").select("project_id", "env", "snapshot_id", "taken_at")
     order = Window.partitionBy("project_id", "env").orderBy("taken_at", "snapshot_id")
     pairs = usable.withColumn("previous_snapshot_id", F.lag("snapshot_id").over(order)).filter(
         F.col("previous_snapshot_id").isNotNull()
@@ -190,8 +190,9 @@ def schema_signature(frames: SchemaFrames) -> DataFrame:
 
 def identical_schema_groups(snapshots: DataFrame) -> DataFrame:
     """Environments across the fleet grouped by identical current schemas."""
-    latest = latest_snapshot(snapshots)
-    frames = SchemaFrames(snapshots).current(latest)
+    all_frames = SchemaFrames(snapshots)
+    latest = all_frames.latest()
+    frames = all_frames.current(latest)
     sig = latest.select("project_id", "env", "snapshot_id").join(schema_signature(frames), "snapshot_id", "left")
     sig = sig.withColumn("signature", F.coalesce("signature", F.lit("")))
     key = F.concat(F.lit("p"), F.col("project_id").cast("string"), F.lit("/"), F.col("env"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.policy import USER_REF_COLUMNS, protected_names, scrub_exempt, system_tables
 from tidemark.operators.schema_diff import FleetSchemas, _side
-from tidemark.operators.snapshots import SchemaFrames, latest_snapshot
+from tidemark.operators.snapshots import SchemaFrames
 
 TABLE_CLASSES = ("protected", "shared", "source_only", "target_only")
 
@@ -56,8 +56,8 @@ def classify_tables(snapshots: DataFrame, mode: str = "content") -> DataFrame:
 
 def find_user_refs(snapshots: DataFrame, columns=USER_REF_COLUMNS) -> DataFrame:
     """Unprotected collections of each current schema with a user reference column."""
-    latest = latest_snapshot(snapshots)
-    fields = SchemaFrames(snapshots).current(latest).fields
+    frames = SchemaFrames(snapshots)
+    fields = frames.current(frames.latest()).fields
     hits = fields.filter(F.col("field").isin(*columns) & ~F.col("collection").isin(*scrub_exempt()))
     created, updated = columns
     return hits.groupBy("project_id", "env", "collection").agg(

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.docs import has_key, is_json_false_or_null, is_object, json_text, parse_object, vget
+from tidemark.functions.docs import clean_text, has_key, is_json_false_or_null, is_object, json_text, vget
 
 SNAPSHOT_KEY = ["snapshot_id", "project_id", "env"]
 FIELD_ATTRS = ("type", "data_type", "nullable", "is_key", "default_value", "numeric_precision",
@@ -18,20 +18,34 @@ FIELD_ATTRS = ("type", "data_type", "nullable", "is_key", "default_value", "nume
 
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Validation flags per snapshot, plus the unwrapped document as a variant."""
-    obj = parse_object(F.col("doc"))
-    parsed = snapshots.select("snapshot_id", "project_id", "env", "taken_at", obj.alias("_obj"))
-    data = vget(F.col("_obj"), "$.data")
+    """Validation flags per snapshot, plus the unwrapped document as a variant.
+
+    Each step is its own projection over the previous one, so the text is
+    cleaned and parsed once and the ``data`` member extracted once per row.
+    """
+    text = snapshots.select("snapshot_id", "project_id", "env", "taken_at", clean_text(F.col("doc")).alias("_text"))
+    parsed = text.select("snapshot_id", "project_id", "env", "taken_at",
+                         F.when(F.col("_text").startswith("{"), F.try_parse_json(F.col("_text"))).alias("_obj"))
+    parsed = parsed.select("*", vget(F.col("_obj"), "$.data").alias("_data"))
+    data = F.col("_data")
     wrapped = F.coalesce(data.isNotNull() & ~is_json_false_or_null(data), F.lit(False))
-    parsed = parsed.withColumn("wrapped", wrapped).withColumn(
-        "document", F.when(F.col("wrapped"), data).otherwise(F.col("_obj"))
-    )
+    parsed = parsed.select("snapshot_id", "project_id", "env", "taken_at", "_obj", wrapped.alias("wrapped"),
+                           F.when(wrapped, data).otherwise(F.col("_obj")).alias("document"))
     valid = F.col("_obj").isNotNull() & (~F.col("wrapped") | is_object(F.col("document")))
-    parsed = parsed.withColumn("valid", valid)
+    parsed = parsed.select("snapshot_id", "project_id", "env", "taken_at", "wrapped", "document", valid.alias("valid"))
     flags = {f"has_{k}": F.col("valid") & has_key(F.col("document"), k) for k in ("version", "server", "vendor")}
     parsed = parsed.withColumns(flags).withColumn("wrapped", F.col("valid") & F.col("wrapped"))
     usable = F.col("valid") & F.col("has_version") & F.col("has_server") & F.col("has_vendor")
-    return parsed.withColumn("usable", usable).drop("_obj")
+    return parsed.withColumn("usable", usable)
+
+
+def parsed_once(snapshots: DataFrame) -> DataFrame:
+    """The parsed snapshots, written once to the checkpoint folder.
+
+    Every frame of a job (current schema, collections, fields, relations)
+    reads this copy instead of parsing each document again.
+    """
+    return parse_snapshots(snapshots).checkpoint()
 
 
 def validate_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -41,13 +55,15 @@ def validate_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def usable_documents(snapshots: DataFrame) -> DataFrame:
-    return parse_snapshots(snapshots).filter("usable").select("snapshot_id", "project_id", "env", "taken_at", "document")
+def usable_documents(snapshots: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
+    parsed = parsed_once(snapshots) if parsed is None else parsed
+    return parsed.filter("usable").select("snapshot_id", "project_id", "env", "taken_at", "document")
 
 
-def latest_snapshot(snapshots: DataFrame) -> DataFrame:
+def latest_snapshot(snapshots: DataFrame, parsed: DataFrame | None = None) -> DataFrame:
     """The newest usable snapshot per environment (ties: greatest snapshot_id)."""
-    flags = parse_snapshots(snapshots).select("project_id", "env", "snapshot_id", "taken_at", "usable")
+    parsed = parse_snapshots(snapshots) if parsed is None else parsed
+    flags = parsed.select("project_id", "env", "snapshot_id", "taken_at", "usable")
     chosen = flags.groupBy("project_id", "env").agg(
         F.max(F.when(F.col("usable"), F.struct("taken_at", "snapshot_id"))).alias("_chosen"),
         F.count(F.lit(1)).alias("snapshots"),
@@ -146,16 +162,21 @@ def snapshot_relations(docs: DataFrame) -> DataFrame:
 class SchemaFrames:
     """Collections, fields and relations of a set of snapshots, parsed once."""
 
-    def __init__(self, snapshots: DataFrame):
-        docs = usable_documents(snapshots)
-        self.collections = snapshot_collections(docs)
-        self.fields = snapshot_fields(docs)
-        self.relations = snapshot_relations(docs)
+    def __init__(self, snapshots: DataFrame, parsed: DataFrame | None = None):
+        self.parsed = parsed_once(snapshots) if parsed is None else parsed
+        docs = usable_documents(snapshots, self.parsed)
+        self.collections = snapshot_collections(docs).checkpoint()
+        self.fields = snapshot_fields(docs).checkpoint()
+        self.relations = snapshot_relations(docs).checkpoint()
+
+    def latest(self) -> DataFrame:
+        return latest_snapshot(None, self.parsed)
 
     def current(self, latest: DataFrame) -> "SchemaFrames":
         """Restrict the frames to the chosen snapshot of each environment."""
         chosen = latest.select("snapshot_id")
         out = object.__new__(SchemaFrames)
+        out.parsed = self.parsed
         out.collections = self.collections.join(chosen, "snapshot_id", "left_semi")
         out.fields = self.fields.join(chosen, "snapshot_id", "left_semi")
         out.relations = self.relations.join(chosen, "snapshot_id", "left_semi")

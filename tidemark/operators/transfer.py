@@ -14,7 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.joins import join_small
+from tidemark.functions.joins import join_small, small_size
 from tidemark.functions.uuids import normalize_uuid
 from tidemark.operators.loads import TargetDefinition, judge_rows
 from tidemark.operators.policy import USER_REF_COLUMNS, protected_names
@@ -45,7 +45,8 @@ def side_rows(pairs: DataFrame, df: DataFrame, side: str, pair_cols: Sequence[st
     extra = [c for c in pair_cols if c != "project_id"]
     p = pairs.select(*extra, F.col("project_id").alias("_pp"), F.col(f"{side}_env").alias("_pe"),
                      F.col("target_env").alias("_te"))
-    joined = join_small(df, p, (F.col("project_id") == F.col("_pp")) & (F.col("env") == F.col("_pe")))
+    joined = join_small(df, p, (F.col("project_id") == F.col("_pp")) & (F.col("env") == F.col("_pe")),
+                        size=small_size(pairs))
     return joined.drop("_pp", "_pe")
 
 

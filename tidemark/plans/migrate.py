@@ -19,9 +19,9 @@ from tidemark.functions.uuids import normalize_uuid
 from tidemark.operators import conform, transfer
 from tidemark.operators.requests import judge_requests, normalize_requests
 from tidemark.operators.schema_diff import diff_pairs
-from tidemark.operators.snapshots import SchemaFrames, latest_snapshot
+from tidemark.operators.snapshots import SchemaFrames
 from tidemark.plans import promotion
-from tidemark.session import apply_defaults, new_run_dir
+from tidemark.session import apply_defaults, new_run_dir, work_root
 from tidemark.sources import sinks
 from tidemark.sources.fleet import Fleet
 
@@ -36,7 +36,7 @@ def judged_requests(fleet: Fleet) -> DataFrame:
 def mode_requests(fleet: Fleet, mode: str) -> DataFrame:
     """Distinct requests with verdict ok that ask for ``mode``."""
     reqs = judged_requests(fleet).filter((F.col("verdict") == "ok") & (F.col("mode") == mode))
-    return reqs.select("request_id", "project_id", "source_env", "target_env", "allow_drop", "requested_at")
+    return reqs.select("request_id", "project_id", "source_env", "target_env", "allow_drop", "requested_at").checkpoint()
 
 
 def _backup(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str) -> promotion.Backup:
@@ -56,8 +56,8 @@ def _with_snapshots(reqs: DataFrame, latest: DataFrame) -> DataFrame:
 
 def schema_plan(fleet: Fleet, reqs: DataFrame) -> tuple[DataFrame, SchemaFrames, DataFrame]:
     """Per request: changes, withheld drops and cast failures of applying the source schema."""
-    latest = latest_snapshot(fleet.snapshots)
     frames = SchemaFrames(fleet.snapshots)
+    latest = frames.latest()
     pairs = _with_snapshots(reqs, latest)
     both = pairs.filter(F.col("source_snapshot").isNotNull() & F.col("target_snapshot").isNotNull())
     diff = diff_pairs(frames, both, KEY)
@@ -139,7 +139,8 @@ def migrate_full(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str)
     plan = plan.join(empty, ["project_id", "source_env"], "left")
     failed = (F.col("status") == "failed") | F.coalesce("_empty", F.lit(False))
     plan = plan.withColumn("_failed", failed)
-    ok = plan.filter(~F.col("_failed")).select(*KEY, "project_id", "source_env", "target_env")
+    plan = plan.checkpoint()
+    ok = plan.filter(~F.col("_failed")).select(*KEY, "project_id", "source_env", "target_env").checkpoint()
     tables = transfer.refresh_tables(ok, fleet.stored_tables(), KEY, scrub=True)
     staged = f"{work}/attempt-{uuid.uuid4().hex}/staged"
     written = sinks.write_tables(tables, staged)
@@ -208,7 +209,7 @@ def run_queue(spark: SparkSession, fleet: Fleet, work: str, stop_after: int | No
         record = f"{work}/outcomes/{mode}"
         if sinks.read_marker(spark, f"{record}/_DONE.json") is None:
             reqs = judged.filter((F.col("verdict") == "ok") & (F.col("mode") == mode)).select(
-                "request_id", "project_id", "source_env", "target_env", "allow_drop", "requested_at")
+                "request_id", "project_id", "source_env", "target_env", "allow_drop", "requested_at").checkpoint()
             result = MODE_RUNNERS[mode](spark, fleet, reqs, f"{work}/{mode}")
             attempt = f"{record}/attempt-{uuid.uuid4().hex}"
             sinks.write_table(result.select(*KEY, "status"), attempt)
@@ -242,6 +243,7 @@ def _publish_order(spark: SparkSession, order: DataFrame, dest: str) -> None:
 
 def _fleet(spark: SparkSession, root: str) -> Fleet:
     apply_defaults(spark)
+    work_root(spark)
     return Fleet(spark, root)
 
 
