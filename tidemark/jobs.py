@@ -439,3 +439,7 @@ def migration_report(spark: SparkSession, root: str) -> DataFrame:
         "project_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("users", "settings", "files", "working")],
         F.lit(run.backup.path).alias("backup"),
     )
+
+
+def dangling_ref_counts(spark: SparkSession, root: str) -> DataFrame:
+    return refs.dangling_ref_counts(_fleet(spark, root).stored_tables())

@@ -205,3 +205,16 @@ def approx_distinct_refs(posts: DataFrame, translations: DataFrame, rsd: float =
         approx_distinct(translations, "posts_translations", "image", rsd),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def dangling_ref_counts(tables: dict[str, DataFrame], relations=STORED_RELATIONS) -> DataFrame:
+    """Per environment and relation: dangling rows and distinct dangling values.
+
+    The rollup an operator reads before switching reference checks back on;
+    it aggregates the row-level audit, so it costs one more partial
+    aggregation on top of it.
+    """
+    rows = dangling_refs(tables, relations)
+    return rows.groupBy(*ENV, "table_name", "column_name").agg(
+        F.count(F.lit(1)).alias("dangling"), F.countDistinct("value").alias("distinct_values")
+    )

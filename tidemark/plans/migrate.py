@@ -100,18 +100,25 @@ def _write_conformed(spark: SparkSession, fleet: Fleet, plan: DataFrame, actions
     for r in fields.collect():
         by_request.setdefault(r["request_id"], []).append(r)
     targets = {r["request_id"]: (r["project_id"], r["target_env"]) for r in applied.collect()}
+    # Requests with the same target and the same column plan produce the same table: write it once.
+    plans: dict = {}
     for request_id, rows in sorted(by_request.items()):
-        project_id, env = targets[request_id]
-        posts = fleet.posts.filter((F.col("project_id") == project_id) & (F.col("env") == env))
-        spec = [(c, None, None) for c in ("project_id", "env")]
-        keep = []
-        for r in rows:
+        spec, keep = [(c, None, None) for c in ("project_id", "env")], []
+        for r in sorted(rows, key=lambda r: r["field"]):
             if r["action"] in ("keep", "cast", "add_default", "add_null"):
                 spec.append((r["field"], conform.spark_type(r["s_data_type"], r["s_numeric_precision"],
                                                             r["s_numeric_scale"]), r["s_default_value"]))
             elif r["action"] == "withheld":
                 keep.append(r["field"])
-        sinks.write_table(conform.conform(posts, spec, keep), f"{staged}/{request_id}/posts")
+        plans.setdefault((targets[request_id], tuple(spec), tuple(keep)), []).append(request_id)
+    tables, owners = {}, {}
+    for n, ((target, spec, keep), request_ids) in enumerate(sorted(plans.items(), key=lambda kv: kv[1])):
+        project_id, env = target
+        posts = fleet.posts.filter((F.col("project_id") == project_id) & (F.col("env") == env))
+        tables[f"plan-{n}"] = conform.conform(posts, list(spec), list(keep))
+        owners[f"plan-{n}"] = request_ids
+    sinks.write_tables(tables, f"{staged}/posts")
+    sinks.write_marker(spark, f"{staged}/_PLANS.json", owners)
 
 
 def migrate_schema(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str) -> DataFrame:

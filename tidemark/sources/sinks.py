@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +43,20 @@ def write_table(df: DataFrame, path: str) -> None:
     df.write.mode("error").parquet(path)
 
 
+# Tables written side by side; each write is its own Spark job.
+WRITE_THREADS = 5
+
+
 def write_tables(tables: Mapping[str, DataFrame], dest: str) -> dict[str, str]:
-    """Write each table to ``dest/<name>``; returns the paths written."""
-    paths = {}
-    for name, df in tables.items():
-        path = f"{dest}/{name}"
-        write_table(df, path)
-        paths[name] = path
+    """Write each table to ``dest/<name>``; returns the paths written.
+
+    The writes are independent jobs, submitted from a small thread pool so
+    the cluster works on all tables at once instead of one after another.
+    """
+    paths = {name: f"{dest}/{name}" for name in tables}
+    with ThreadPoolExecutor(max_workers=max(1, min(WRITE_THREADS, len(paths)))) as pool:
+        for f in [pool.submit(write_table, df, paths[name]) for name, df in tables.items()]:
+            f.result()
     return paths
 
 
