@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import counts, exports, loadlog, loads, refs, requests, schema_diff, scrub, snapshots
 from tidemark.sources.fleet import Fleet
-from tidemark.session import apply_defaults, work_root
+from tidemark.session import apply_defaults, materialize, work_root
 
 
 def _fleet(spark: SparkSession, root: str) -> Fleet:
@@ -238,7 +238,7 @@ def _pairs(f: Fleet) -> DataFrame:
     from tidemark.session import work_root
 
     work_root(f.spark)
-    return registry_pairs(f.registry).checkpoint()
+    return materialize(registry_pairs(f.registry))
 
 
 def _envs(f: Fleet, env: str) -> DataFrame:

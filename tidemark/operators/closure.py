@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.snapshots import SchemaFrames
+from tidemark.session import materialize
 
 KEY = ["project_id", "env"]
 # Rounds between lineage cuts; each round is one breadth-first level.
@@ -25,10 +26,10 @@ def transitive_closure(edges: DataFrame, max_rounds: int | None = None) -> DataF
     one edge and keeps only pairs not reached before, so the first depth
     recorded is the shortest. Rounds stop when no pair is new; the number of
     rounds is the longest shortest chain, not the size of the fleet. Lineage
-    is cut with reliable checkpoints.
+    is cut by writing each round to the shared work folder.
     """
-    edges = edges.checkpoint()
-    reached = edges.select(*KEY, "src", "dst", F.lit(1).alias("depth")).checkpoint()
+    edges = materialize(edges)
+    reached = materialize(edges.select(*KEY, "src", "dst", F.lit(1).alias("depth")))
     frontier = reached
     rounds = 1
     step = edges.select(*KEY, F.col("src").alias("_mid"), F.col("dst").alias("_next"))
@@ -39,13 +40,13 @@ def transitive_closure(edges: DataFrame, max_rounds: int | None = None) -> DataF
             (frontier["depth"] + 1).alias("depth"),
         ).distinct()
         fresh = grown.join(reached.select(*KEY, "src", "dst"), KEY + ["src", "dst"], "left_anti")
-        fresh = fresh.checkpoint()
+        fresh = materialize(fresh)
         if fresh.isEmpty():
             break
         reached = reached.unionByName(fresh)
         rounds += 1
         if rounds % CHECKPOINT_EVERY == 0:
-            reached = reached.checkpoint()
+            reached = materialize(reached)
         frontier = fresh
     return reached
 

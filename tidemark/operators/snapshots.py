@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import materialize
 from tidemark.functions.docs import clean_text, has_key, is_json_false_or_null, is_object, json_text, vget
 
 SNAPSHOT_KEY = ["snapshot_id", "project_id", "env"]
@@ -40,12 +41,12 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
 
 
 def parsed_once(snapshots: DataFrame) -> DataFrame:
-    """The parsed snapshots, written once to the checkpoint folder.
+    """The parsed snapshots, written once to the shared work folder.
 
     Every frame of a job (current schema, collections, fields, relations)
     reads this copy instead of parsing each document again.
     """
-    return parse_snapshots(snapshots).checkpoint()
+    return materialize(parse_snapshots(snapshots))
 
 
 def validate_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -165,9 +166,9 @@ class SchemaFrames:
     def __init__(self, snapshots: DataFrame, parsed: DataFrame | None = None):
         self.parsed = parsed_once(snapshots) if parsed is None else parsed
         docs = usable_documents(snapshots, self.parsed)
-        self.collections = snapshot_collections(docs).checkpoint()
-        self.fields = snapshot_fields(docs).checkpoint()
-        self.relations = snapshot_relations(docs).checkpoint()
+        self.collections = materialize(snapshot_collections(docs))
+        self.fields = materialize(snapshot_fields(docs))
+        self.relations = materialize(snapshot_relations(docs))
 
     def latest(self) -> DataFrame:
         return latest_snapshot(None, self.parsed)

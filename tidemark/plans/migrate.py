@@ -21,7 +21,7 @@ from tidemark.operators.requests import judge_requests, normalize_requests
 from tidemark.operators.schema_diff import diff_pairs
 from tidemark.operators.snapshots import SchemaFrames
 from tidemark.plans import promotion
-from tidemark.session import apply_defaults, new_run_dir, work_root
+from tidemark.session import apply_defaults, materialize, new_run_dir, work_root
 from tidemark.sources import sinks
 from tidemark.sources.fleet import Fleet
 
@@ -36,7 +36,7 @@ def judged_requests(fleet: Fleet) -> DataFrame:
 def mode_requests(fleet: Fleet, mode: str) -> DataFrame:
     """Distinct requests with verdict ok that ask for ``mode``."""
     reqs = judged_requests(fleet).filter((F.col("verdict") == "ok") & (F.col("mode") == mode))
-    return reqs.select("request_id", "project_id", "source_env", "target_env", "allow_drop", "requested_at").checkpoint()
+    return materialize(reqs.select("request_id", "project_id", "source_env", "target_env", "allow_drop", "requested_at"))
 
 
 def _backup(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str) -> promotion.Backup:
@@ -124,7 +124,7 @@ def _write_conformed(spark: SparkSession, fleet: Fleet, plan: DataFrame, actions
 def migrate_schema(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str) -> DataFrame:
     """Schema mode: back up and conform each target whose schema differs from its source."""
     plan, _, actions = schema_plan(fleet, reqs)
-    plan = plan.checkpoint()
+    plan = materialize(plan)
     changed = plan.filter(F.col("status").isin("applied", "failed") & F.col("has_pair"))
     if not changed.isEmpty():
         _backup(spark, fleet, changed, work)
@@ -138,7 +138,7 @@ def migrate_full(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str)
     """Full mode: schema mode, then reload content from the source, scrub users, audit references."""
     _backup(spark, fleet, reqs, work)
     plan, _, _ = schema_plan(fleet, reqs)
-    plan = plan.checkpoint()
+    plan = materialize(plan)
     export = promotion.export_content(spark, fleet, reqs.select("project_id", F.col("source_env").alias("env")).distinct(),
                                       f"{work}/attempt-{uuid.uuid4().hex}/export", "full")
     empty = promotion.empty_exports(export).select("project_id", F.col("env").alias("source_env"),
@@ -146,8 +146,8 @@ def migrate_full(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str)
     plan = plan.join(empty, ["project_id", "source_env"], "left")
     failed = (F.col("status") == "failed") | F.coalesce("_empty", F.lit(False))
     plan = plan.withColumn("_failed", failed)
-    plan = plan.checkpoint()
-    ok = plan.filter(~F.col("_failed")).select(*KEY, "project_id", "source_env", "target_env").checkpoint()
+    plan = materialize(plan)
+    ok = materialize(plan.filter(~F.col("_failed")).select(*KEY, "project_id", "source_env", "target_env"))
     tables = transfer.refresh_tables(ok, fleet.stored_tables(), KEY, scrub=True)
     staged = f"{work}/attempt-{uuid.uuid4().hex}/staged"
     written = sinks.write_tables(tables, staged)
@@ -209,14 +209,14 @@ def run_queue(spark: SparkSession, fleet: Fleet, work: str, stop_after: int | No
     Requests sharing a target are published in requested_at, then
     request_id order.
     """
-    judged = judged_requests(fleet).checkpoint()
+    judged = materialize(judged_requests(fleet))
     done = 0
     outcomes = []
     for mode in ("schema", "full", "content"):
         record = f"{work}/outcomes/{mode}"
         if sinks.read_marker(spark, f"{record}/_DONE.json") is None:
-            reqs = judged.filter((F.col("verdict") == "ok") & (F.col("mode") == mode)).select(
-                "request_id", "project_id", "source_env", "target_env", "allow_drop", "requested_at").checkpoint()
+            reqs = materialize(judged.filter((F.col("verdict") == "ok") & (F.col("mode") == mode)).select(
+                "request_id", "project_id", "source_env", "target_env", "allow_drop", "requested_at"))
             result = MODE_RUNNERS[mode](spark, fleet, reqs, f"{work}/{mode}")
             attempt = f"{record}/attempt-{uuid.uuid4().hex}"
             sinks.write_table(result.select(*KEY, "status"), attempt)

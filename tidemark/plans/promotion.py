@@ -18,6 +18,7 @@ from tidemark.functions.joins import join_small
 from tidemark.functions.uuids import normalize_uuid
 from tidemark.operators.policy import protected_names
 from tidemark.operators.transfer import content_load, replace_tables, side_rows
+from tidemark.session import materialize
 from tidemark.sources import sinks
 from tidemark.sources.fleet import STORED_TABLES, Fleet
 
@@ -140,8 +141,8 @@ def content_promotion(spark: SparkSession, fleet: Fleet, pairs: DataFrame, pair_
     nothing. Without it every source row loads, each id once.
     """
     pair_cols = list(pair_cols)
-    pairs = pairs.checkpoint()
-    targets = pairs.select("project_id", F.col("target_env").alias("env")).distinct().checkpoint()
+    pairs = materialize(pairs)
+    targets = materialize(pairs.select("project_id", F.col("target_env").alias("env")).distinct())
     if sinks.read_marker(spark, f"{work}/backup/_BACKUP.json") is not None:
         # A stopped run already took this backup; take it again and it would hold the changed state.
         backup = Backup(f"{work}/backup", spark.read.parquet(f"{work}/backup/_manifest"))
@@ -169,7 +170,7 @@ def content_promotion(spark: SparkSession, fleet: Fleet, pairs: DataFrame, pair_
         (F.coalesce("hard_rejects", F.lit(0)) > threshold).alias("over_threshold"),
         F.coalesce("_empty", F.lit(False)).alias("empty_backup"),
     )
-    counts = counts.withColumn("failed", F.col("over_threshold") | F.col("empty_backup")).checkpoint()
+    counts = materialize(counts.withColumn("failed", F.col("over_threshold") | F.col("empty_backup")))
     ok = counts.filter(~F.col("failed")).select(*pair_cols)
     staged = f"{work}/staged"
     sinks.write_tables({n: join_small(df, ok, pair_cols, "left_semi") for n, df in tables.items()}, staged)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps and runtime re-planning.
 SESSION_DEFAULTS = {
@@ -54,3 +54,15 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, kind: str) -> str:
     """A fresh folder under the work root, unique to this call."""
     return f"{work_root(spark).rstrip('/')}/{kind}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, kind: str = "frames") -> DataFrame:
+    """Write a frame once to a new folder under the work root and read it back.
+
+    This cuts lineage like a reliable checkpoint, but in one job: a
+    checkpoint computes its input a second time to write it out, unless the
+    input is cached first.
+    """
+    path = new_run_dir(df.sparkSession, kind)
+    df.write.mode("error").parquet(path)
+    return df.sparkSession.read.parquet(path)
