@@ -114,7 +114,20 @@ def approx_distinct_refs(spark: SparkSession, root: str) -> DataFrame:
 # Scrubbing.
 
 def scrub_user_refs(spark: SparkSession, root: str) -> DataFrame:
-    return scrub.scrub_user_refs(_fleet(spark, root).posts)
+    """Write the scrubbed posts and return them; the rows that had a reference are counted on the way."""
+    from pyspark.sql import Observation
+
+    from tidemark.session import new_run_dir
+    from tidemark.sources import sinks
+
+    posts = _fleet(spark, root).posts
+    seen = Observation("scrubbed")
+    counted = posts.observe(seen, F.count_if(F.col("user_created").isNotNull() | F.col("user_updated").isNotNull())
+                            .alias("affected"))
+    dest = new_run_dir(spark, "scrubbed")
+    scrub.scrub_user_refs(counted).write.mode("error").parquet(f"{dest}/posts")
+    sinks.write_marker(spark, f"{dest}/_SCRUB.json", {"rows_with_reference": seen.get["affected"]})
+    return spark.read.parquet(f"{dest}/posts")
 
 
 def user_ref_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -124,18 +137,39 @@ def user_ref_counts(spark: SparkSession, root: str) -> DataFrame:
 # Loads.
 
 def bulk_load(spark: SparkSession, root: str) -> DataFrame:
-    return loads.bulk_load(_fleet(spark, root).posts)
+    """Write prod's posts with staging's appended to a new folder, then return that table."""
+    from tidemark.session import new_run_dir
+
+    dest = new_run_dir(spark, "bulk-load")
+    loads.bulk_load(_fleet(spark, root).posts).write.mode("error").parquet(dest)
+    return spark.read.parquet(dest)
 
 
 def tolerant_load(spark: SparkSession, root: str) -> DataFrame:
-    posts = _fleet(spark, root).posts
-    return loads.tolerant_load_counts(posts.filter(F.col("env") == "staging"))
+    """Load staging's posts into an empty prod posts table: write accepted rows and rejects, count per project.
+
+    The accepted rows of failing projects are written too, and marked by
+    the counts; publishing them is the caller's decision.
+    """
+    from tidemark.session import new_run_dir
+    from tidemark.sources import sinks
+
+    incoming = _fleet(spark, root).posts.filter(F.col("env") == "staging")
+    accepted, rejects = loads.tolerant_load(incoming)
+    dest = new_run_dir(spark, "tolerant-load")
+    sinks.write_tables({"accepted": accepted.withColumn("env", F.lit("prod")), "rejects": rejects}, dest)
+    return loads.tolerant_load_counts(incoming)
 
 
 def skip_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.session import new_run_dir
+
     posts = _fleet(spark, root).posts
     incoming = posts.filter(F.col("env") == "staging")
-    existing = posts.filter(F.col("env") == "prod")
+    projects = incoming.select("project_id").distinct()
+    existing = posts.filter(F.col("env") == "prod").join(projects, "project_id", "left_semi").select(*posts.columns)
+    new_prod = loads.skip_duplicates(incoming.withColumn("env", F.lit("prod")), existing)
+    new_prod.write.mode("error").parquet(new_run_dir(spark, "skip-duplicates"))
     return loads.skip_duplicates_counts(incoming, existing)
 
 
@@ -304,10 +338,18 @@ def replace_tables(spark: SparkSession, root: str) -> DataFrame:
     actions = both.select("project_id", F.col("collection").alias("table_name"), action.alias("action"))
     new = transfer.replace_tables(pairs, f.stored_tables(), ["project_id"])
     dest = new_run_dir(spark, "replace")
-    written = sinks.write_tables(new, dest)
+    # The new target keeps staging's relations; any relation left pointing at a dropped table goes too.
+    dropped = actions.filter(F.col("action") == "dropped").select("project_id", F.col("table_name").alias("_dropped"))
+    relations = fleet_schemas.frames.relations.join(
+        snap.select("project_id", F.col("source_snapshot").alias("snapshot_id")), ["project_id", "snapshot_id"])
+    relations = relations.join(dropped, (relations["project_id"] == dropped["project_id"])
+                               & (relations["related_collection"] == dropped["_dropped"]), "left_anti")
+    written = sinks.write_tables({**new, "_relations": relations}, dest)
     sinks.write_marker(spark, f"{dest}/_PUBLISHED.json", {"mode": "content"})
     counts = None
     for name in new:
+        if name.startswith("_"):
+            continue
         c = count_by(spark.read.parquet(written[name]), ["project_id"], "_rows").withColumn("table_name", F.lit(name))
         counts = c if counts is None else counts.unionByName(c)
     out = actions.join(counts, ["project_id", "table_name"], "left")

@@ -20,19 +20,6 @@ from tidemark.operators.policy import USER_REF_COLUMNS
 REJECT_REASONS = ("null_violation", "invalid_value", "duplicate_key")
 
 
-def one_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Keep one row per key; rows with a null key part always stay.
-
-    Which row of a key survives is unspecified, as with a database that keeps
-    whichever copy arrives first.
-    """
-    key = list(key)
-    has_null = F.lit(False)
-    for k in key:
-        has_null = has_null | F.col(k).isNull()
-    return df.filter(~has_null).dropDuplicates(key).unionByName(df.filter(has_null))
-
-
 def bulk_load(posts: DataFrame, source_env: str = "staging", target_env: str = "prod") -> DataFrame:
     """The target table after appending the source's rows by column name.
 
@@ -88,12 +75,14 @@ def tolerant_load(incoming: DataFrame, target: TargetDefinition = TargetDefiniti
     rejects. Accepted rows carry canonical uuids.
     """
     judged = judge_rows(incoming, target)
+    from tidemark.operators.transfer import first_per_key
+
     valid = judged.filter(F.col("reason").isNull()).drop("reason")
     key = list(group) + list(target.key)
-    accepted = valid.dropDuplicates(key)
-    accepted = accepted.withColumns({c: normalize_uuid(F.col(c)) for c in target.uuid_columns})
+    chosen = first_per_key(valid, key)
+    accepted = chosen.withColumns({c: normalize_uuid(F.col(c)) for c in target.uuid_columns})
     bad = judged.filter(F.col("reason").isNotNull())
-    duplicates = valid.exceptAll(valid.dropDuplicates(key)).withColumn("reason", F.lit("duplicate_key"))
+    duplicates = valid.exceptAll(chosen).withColumn("reason", F.lit("duplicate_key"))
     return accepted, bad.unionByName(duplicates)
 
 
@@ -128,8 +117,10 @@ def skip_duplicates(incoming: DataFrame, existing: DataFrame, key: Sequence[str]
     Of incoming rows sharing a new key one loads. Null keys never conflict.
     """
     cols = list(group) + list(key)
+    from tidemark.operators.transfer import first_per_key
+
     fresh = incoming.join(existing.select(*cols).distinct(), cols, "left_anti")
-    return existing.unionByName(one_per_key(fresh, cols))
+    return existing.unionByName(first_per_key(fresh, cols))
 
 
 def skip_duplicates_counts(incoming: DataFrame, existing: DataFrame, key: str = "id",
