@@ -227,11 +227,28 @@ def identical_schema_groups(spark: SparkSession, root: str) -> DataFrame:
     return schema_diff.identical_schema_groups(_fleet(spark, root).snapshots)
 
 
-def apply_schema(spark: SparkSession, root: str) -> DataFrame:
+def apply_schema(spark: SparkSession, root: str, allow_drop: bool = False) -> DataFrame:
+    """Conform prod's posts to staging's schema: per field the action and the values that cannot convert.
+
+    Pairs without a failing value get their conformed rows written to a new
+    folder (withheld columns kept); a pair with any failing value is left
+    untouched.
+    """
     from tidemark.operators import conform
+    from tidemark.operators.schema_diff import FleetSchemas
+    from tidemark.plans.migrate import _write_conformed
+    from tidemark.session import new_run_dir
 
     f = _fleet(spark, root)
-    return conform.apply_schema(f.snapshots, f.posts)
+    fleet = FleetSchemas(f.snapshots)
+    pairs = fleet.pairs.withColumn("target_env", F.lit("prod"))
+    plan = materialize(conform.apply_schema_plan(fleet.frames, pairs, f.posts, ["project_id"], allow_drop))
+    status = plan.groupBy("project_id").agg(F.sum("failing").alias("_failing")).select(
+        "project_id", F.lit("prod").alias("target_env"),
+        F.when(F.col("_failing") > 0, F.lit("failed")).otherwise(F.lit("applied")).alias("status"))
+    dest = new_run_dir(spark, "conformed")
+    _write_conformed(spark, f, status, plan, dest, key=["project_id"])
+    return plan.select("project_id", "field", "action", "failing")
 
 
 def withheld_drops(spark: SparkSession, root: str) -> DataFrame:

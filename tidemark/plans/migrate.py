@@ -86,20 +86,21 @@ def schema_plan(fleet: Fleet, reqs: DataFrame) -> tuple[DataFrame, SchemaFrames,
     return plan.withColumn("status", status), frames, actions
 
 
-def _write_conformed(spark: SparkSession, fleet: Fleet, plan: DataFrame, actions: DataFrame, staged: str) -> None:
+def _write_conformed(spark: SparkSession, fleet: Fleet, plan: DataFrame, actions: DataFrame, staged: str,
+                     key: list[str] = KEY) -> None:
     """Write each applied request's posts conformed to the source schema.
 
     Only the small per-request column plans come to the driver; the rows are
     cast in one select per request by the executors.
     """
-    applied = plan.filter(F.col("status") == "applied").select(*KEY, "project_id", "target_env")
-    fields = actions.join(applied.select(*KEY), KEY, "left_semi").select(
-        *KEY, "field", "action", "s_data_type", "s_numeric_precision", "s_numeric_scale", "s_default_value"
+    applied = plan.filter(F.col("status") == "applied").select(*key, "project_id", "target_env")
+    fields = actions.join(applied.select(*key), key, "left_semi").select(
+        *key, "field", "action", "s_data_type", "s_numeric_precision", "s_numeric_scale", "s_default_value"
     )
     by_request: dict = {}
     for r in fields.collect():
-        by_request.setdefault(r["request_id"], []).append(r)
-    targets = {r["request_id"]: (r["project_id"], r["target_env"]) for r in applied.collect()}
+        by_request.setdefault(tuple(r[k] for k in key), []).append(r)
+    targets = {tuple(r[k] for k in key): (r["project_id"], r["target_env"]) for r in applied.collect()}
     # Requests with the same target and the same column plan produce the same table: write it once.
     plans: dict = {}
     for request_id, rows in sorted(by_request.items()):
@@ -116,7 +117,7 @@ def _write_conformed(spark: SparkSession, fleet: Fleet, plan: DataFrame, actions
         project_id, env = target
         posts = fleet.posts.filter((F.col("project_id") == project_id) & (F.col("env") == env))
         tables[f"plan-{n}"] = conform.conform(posts, list(spec), list(keep))
-        owners[f"plan-{n}"] = request_ids
+        owners[f"plan-{n}"] = [list(k) for k in request_ids]
     sinks.write_tables(tables, f"{staged}/posts")
     sinks.write_marker(spark, f"{staged}/_PLANS.json", owners)
 
@@ -150,7 +151,14 @@ def migrate_full(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str)
     ok = materialize(plan.filter(~F.col("_failed")).select(*KEY, "project_id", "source_env", "target_env"))
     tables = transfer.refresh_tables(ok, fleet.stored_tables(), KEY, scrub=True)
     staged = f"{work}/attempt-{uuid.uuid4().hex}/staged"
+    # Repeated ids load once; the copies left out are kept as duplicate_key rejects.
+    skipped = {}
+    for n in ("posts", "posts_translations"):
+        loaded = transfer.as_target(transfer.side_rows(ok, fleet.stored_tables()[n], "source", KEY))
+        skipped[n] = loaded.exceptAll(transfer.first_per_key(loaded, KEY + ["id"]))
     written = sinks.write_tables(tables, staged)
+    sinks.write_tables({f"rejects_{n}": df.withColumn("reason", F.lit("duplicate_key")) for n, df in skipped.items()},
+                       f"{staged}/_rejects")
     sinks.write_marker(spark, f"{staged}/_PUBLISHED.json", {"mode": "full"})
     t = {n: spark.read.parquet(p) for n, p in written.items()}
     counts = {n: promotion.count_by(df, KEY, n) for n, df in t.items()}
