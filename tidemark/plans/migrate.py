@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.joins import join_small
 from tidemark.functions.uuids import normalize_uuid
 from tidemark.operators import conform, transfer
 from tidemark.operators.requests import judge_requests, normalize_requests
@@ -101,7 +102,8 @@ def _write_conformed(spark: SparkSession, fleet: Fleet, plan: DataFrame, actions
     for r in fields.collect():
         by_request.setdefault(tuple(r[k] for k in key), []).append(r)
     targets = {tuple(r[k] for k in key): (r["project_id"], r["target_env"]) for r in applied.collect()}
-    # Requests with the same target and the same column plan produce the same table: write it once.
+    # Targets that share a column plan are conformed by one scan; plans are bounded by the schema
+    # variants in the fleet, not by the number of requests.
     plans: dict = {}
     for request_id, rows in sorted(by_request.items()):
         spec, keep = [(c, None, None) for c in ("project_id", "env")], []
@@ -111,13 +113,13 @@ def _write_conformed(spark: SparkSession, fleet: Fleet, plan: DataFrame, actions
                                                             r["s_numeric_scale"]), r["s_default_value"]))
             elif r["action"] == "withheld":
                 keep.append(r["field"])
-        plans.setdefault((targets[request_id], tuple(spec), tuple(keep)), []).append(request_id)
+        plans.setdefault((tuple(spec), tuple(keep)), []).append((request_id, targets[request_id]))
     tables, owners = {}, {}
-    for n, ((target, spec, keep), request_ids) in enumerate(sorted(plans.items(), key=lambda kv: kv[1])):
-        project_id, env = target
-        posts = fleet.posts.filter((F.col("project_id") == project_id) & (F.col("env") == env))
+    for n, ((spec, keep), members) in enumerate(sorted(plans.items(), key=lambda kv: str(kv[1]))):
+        envs = spark.createDataFrame(sorted({t for _, t in members}), "project_id long, env string")
+        posts = join_small(fleet.posts, envs, ["project_id", "env"], "left_semi")
         tables[f"plan-{n}"] = conform.conform(posts, list(spec), list(keep))
-        owners[f"plan-{n}"] = [list(k) for k in request_ids]
+        owners[f"plan-{n}"] = [[list(k), list(t)] for k, t in members]
     sinks.write_tables(tables, f"{staged}/posts")
     sinks.write_marker(spark, f"{staged}/_PLANS.json", owners)
 
