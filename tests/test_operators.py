@@ -37,6 +37,7 @@ def _docs(spark, docs):
 
 
 def test_validate_snapshots_odd_documents(spark):
+    # Made-up documents for the test, broken on purpose: wrong formats, truncation, missing keys.
     header = '"version": 1, "server": "x", "vendor": "postgres"'
     docs = [
         "{" + header + "}",                       # bare
@@ -69,6 +70,7 @@ def test_schema_diffed_with_itself_is_empty(spark, sf001):
 
 
 def test_load_log_classification(spark):
+    # Made-up log lines for the test.
     lines = [
         ("r", 1, "e", 1, "INSERT 0 1"),
         ("r", 1, "e", 2, 'ERROR:  duplicate key value violates unique constraint "a_pkey"'),
@@ -91,6 +93,7 @@ def _posts(spark, rows):
 
 
 def test_tolerant_load_law_and_reasons(spark):
+    # Made-up posts for the test, with bad values on purpose.
     rows = [
         (1, 1, "staging", "draft", 1.0, U, None),
         (1, 1, "staging", "draft", 2.0, U, None),            # repeated key

@@ -40,7 +40,9 @@ def py_diff(src, tgt):
     out = set()
     sc, sf, sr = py_frames(src)
     tc, tf, tr = py_frames(tgt)
-    keep = lambda c: not c.startswith("sys_")
+    def keep(collection):
+        return not collection.startswith("sys_")
+
     for c in {c for c in sc ^ tc if keep(c)}:
         out.add(("collections", c, None, "add" if c in sc else "drop"))
     for kind, s, t in (("fields", sf, tf), ("relations", sr, tr)):
