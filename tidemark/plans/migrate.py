@@ -163,6 +163,12 @@ def migrate_full(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str)
                        f"{staged}/_rejects")
     sinks.write_marker(spark, f"{staged}/_PUBLISHED.json", {"mode": "full"})
     t = {n: spark.read.parquet(p) for n, p in written.items()}
+    # Users and settings must come out exactly as the target had them.
+    before = {n: transfer.side_rows(ok, fleet.stored_tables()[n], "target", KEY).drop("_te")
+              for n in ("sys_users", "sys_settings")}
+    changed = promotion.protected_changes(before, t, KEY).withColumn("_changed", F.lit(True))
+    plan = plan.join(changed, KEY, "left").withColumn(
+        "_failed", F.col("_failed") | F.coalesce(F.col("_changed"), F.lit(False))).drop("_changed")
     counts = {n: promotion.count_by(df, KEY, n) for n, df in t.items()}
     refs = t["posts_translations"].filter(F.col("image").isNotNull())
     files = t["sys_files"].select(*KEY, normalize_uuid(F.col("id")).alias("_u")).filter(F.col("_u").isNotNull()).distinct()
@@ -191,17 +197,29 @@ def migrate_content(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: st
     run = promotion.content_promotion(spark, fleet, reqs.select(*KEY, "project_id", "source_env", "target_env"),
                                       KEY, work, threshold=threshold, tolerant=True)
     t = run.tables
-    out = run.counts.select(*KEY, "project_id", "rejects", "failed")
+    # The before image of users and settings must equal what was published for them.
+    before = {n: spark.read.parquet(f"{run.before}/{n}") for n in ("sys_users", "sys_settings")}
+    pairs = run.counts.filter(~F.col("failed")).select(*KEY, "project_id", F.col("target_env").alias("env"))
+    before = {n: df.join(pairs, ["project_id", "env"]).select(*KEY, *df.columns) for n, df in before.items()}
+    staged = {n: spark.read.parquet(f"{run.staged}/{n}") for n in before}
+    staged = {n: df.select(*before[n].columns) for n, df in staged.items()}
+    changed = promotion.protected_changes(before, staged, KEY).withColumn("_changed", F.lit(True))
+    out = run.counts.join(changed, KEY, "left").select(
+        *KEY, "project_id", "rejects", (F.col("failed") | F.coalesce("_changed", F.lit(False))).alias("failed"))
     out = out.join(promotion.count_by(t["sys_users"], KEY, "users"), KEY, "left")
     out = out.join(promotion.count_by(t["sys_settings"], KEY, "settings"), KEY, "left")
     out = out.join(promotion.count_by(t["sys_files"], KEY, "files"), KEY, "left")
     out = out.join(promotion.working_images(t["posts_translations"], t["sys_files"], KEY), KEY, "left")
-    return out.select(
+    report = out.select(
         *KEY, "project_id",
         F.when(F.col("failed"), F.lit("failed")).otherwise(F.lit("done")).alias("status"),
         *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("users", "settings", "files", "working")],
         F.col("rejects").cast("long").alias("rejects"),
     )
+    # The migration report is kept beside the run, with where each target's backup went.
+    path = f"{work}/report-{uuid.uuid4().hex}"
+    report.withColumn("backup", F.lit(run.backup.path)).write.mode("error").parquet(path)
+    return spark.read.parquet(path).drop("backup")
 
 
 MODE_RUNNERS = {"schema": migrate_schema, "full": migrate_full, "content": migrate_content}

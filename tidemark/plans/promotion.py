@@ -119,6 +119,17 @@ def multiset_mismatch(a: DataFrame, b: DataFrame, keys: Sequence[str]) -> DataFr
     return diff.select(*keys).distinct()
 
 
+def protected_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataFrame], keys: Sequence[str],
+                      names: Sequence[str] = ("sys_users", "sys_settings")) -> DataFrame:
+    """Key groups whose protected rows differ between before and after, as multisets."""
+    keys = list(keys)
+    parts = [multiset_mismatch(before[n], after[n], keys) for n in names]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.distinct()
+
+
 @dataclass
 class ContentPromotion:
     """A content-mode promotion of many pairs: tables, rejects and where they went."""
