@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.uuids import normalize_uuid
 from tidemark.operators import loadlog, loads, requests
 from tidemark.operators.scrub import scrub_user_refs
-from tidemark.operators.transfer import first_per_key
 from tidemark.session import apply_defaults, new_run_dir
 from tidemark.sources import sinks
 from tidemark.sources.fleet import Fleet
@@ -141,35 +140,37 @@ def normalize_requests_stream(reqs: DataFrame) -> DataFrame:
 
 def stream_tolerant_load(spark: SparkSession, incoming: DataFrame, work: str,
                          target: loads.TargetDefinition = loads.TargetDefinition(), threshold: int = 0) -> DataFrame:
-    """Append accepted rows and rejects batch by batch; accepted keys are remembered in the target."""
-    out = f"{work}/batches"
+    """Accepted rows and rejects appended as rows arrive; accepted keys live in the stream's state.
+
+    Two queries share the input. One appends every row with its verdict
+    (null for valid rows). The other drops repeated keys of valid rows, so
+    Spark's state store remembers every accepted key across batches and
+    restarts, and appends only the first row of each key to the target.
+    Both use the exactly-once file sink. Valid rows that were not accepted
+    are the duplicate_key rejects.
+    """
     key = ["project_id", *target.key]
-
-    def handle(batch: DataFrame, _batch_id: int, folder: str) -> None:
-        s = batch.sparkSession
-        judged = loads.judge_rows(batch, target)
-        valid = judged.filter(F.col("reason").isNull()).drop("reason")
-        seen = batch_outputs(s, out, "accepted", batch.schema).select(*key)
-        fresh = valid.join(seen, key, "left_anti") if not seen.isEmpty() else valid
-        accepted = first_per_key(fresh, key)
-        accepted.write.mode("error").parquet(f"{folder}/accepted")
-        accepted_now = s.read.parquet(f"{folder}/accepted")
-        duplicates = valid.exceptAll(accepted_now.select(*valid.columns)).withColumn("reason", F.lit("duplicate_key"))
-        judged.filter(F.col("reason").isNotNull()).unionByName(duplicates).write.mode("error").parquet(f"{folder}/rejects")
-
-    run_available(incoming.writeStream.foreachBatch(batch_writer(out, handle)), f"{work}/checkpoint")
-    accepted = batch_outputs(spark, out, "accepted", incoming.schema)
-    rejects = batch_outputs(spark, out, "rejects", incoming.schema.add("reason", "string"))
-    a = accepted.groupBy("project_id").agg(F.count(F.lit(1)).alias("accepted"))
-    r = rejects.groupBy("project_id").agg(
-        *[F.count_if(F.col("reason") == c).alias(c) for c in ("duplicate_key", "invalid_value", "null_violation")]
-    )
-    projects = accepted.select("project_id").unionByName(rejects.select("project_id")).distinct()
-    counts = projects.join(a, "project_id", "left").join(r, "project_id", "left").fillna(
-        0, subset=["accepted", "duplicate_key", "invalid_value", "null_violation"])
-    incoming_n = F.col("accepted") + F.col("duplicate_key") + F.col("invalid_value") + F.col("null_violation")
+    judged = loads.judge_rows(incoming, target)
+    run_available(judged.writeStream.format("parquet").option("path", f"{work}/judged"), f"{work}/checkpoint-judged")
+    accepted = judged.filter(F.col("reason").isNull()).drop("reason").dropDuplicates(key)
+    run_available(accepted.writeStream.format("parquet").option("path", f"{work}/target"),
+                  f"{work}/checkpoint-target")
+    judged_rows = spark.read.schema(judged.schema).parquet(f"{work}/judged")
+    target_rows = spark.read.schema(accepted.schema).parquet(f"{work}/target")
+    valid = judged_rows.filter(F.col("reason").isNull()).drop("reason")
+    duplicates = valid.exceptAll(target_rows.select(*valid.columns)).withColumn("reason", F.lit("duplicate_key"))
+    rejects = judged_rows.filter(F.col("reason").isNotNull()).unionByName(duplicates)
+    rejects.write.mode("error").parquet(f"{work}/rejects-{uuid.uuid4().hex}")
+    counts = judged_rows.groupBy("project_id").agg(
+        F.count(F.lit(1)).alias("incoming"),
+        F.count_if(F.col("reason") == "invalid_value").alias("invalid_value"),
+        F.count_if(F.col("reason") == "null_violation").alias("null_violation"),
+        F.count_if(F.col("reason").isNull()).alias("_valid"),
+    ).join(target_rows.groupBy("project_id").agg(F.count(F.lit(1)).alias("accepted")), "project_id", "left")
+    counts = counts.fillna(0, subset=["accepted"])
     return counts.select(
-        "project_id", incoming_n.alias("incoming"), "accepted", "duplicate_key", "invalid_value", "null_violation",
+        "project_id", "incoming", "accepted", (F.col("_valid") - F.col("accepted")).alias("duplicate_key"),
+        "invalid_value", "null_violation",
         ((F.col("null_violation") + F.col("invalid_value")) > threshold).alias("failed"),
     )
 
