@@ -36,12 +36,13 @@ def py_frames(row):
     return collections, fields, rels
 
 
-def py_diff(src, tgt):
+def py_diff(src, tgt, include_system=False):
     out = set()
     sc, sf, sr = py_frames(src)
     tc, tf, tr = py_frames(tgt)
+
     def keep(collection):
-        return not collection.startswith("sys_")
+        return include_system or not collection.startswith("sys_")
 
     for c in {c for c in sc ^ tc if keep(c)}:
         out.add(("collections", c, None, "add" if c in sc else "drop"))
