@@ -116,8 +116,9 @@ def _write_conformed(spark: SparkSession, fleet: Fleet, plan: DataFrame, actions
         plans.setdefault((tuple(spec), tuple(keep)), []).append((request_id, targets[request_id]))
     tables, owners = {}, {}
     for n, ((spec, keep), members) in enumerate(sorted(plans.items(), key=lambda kv: str(kv[1]))):
-        envs = spark.createDataFrame(sorted({t for _, t in members}), "project_id long, env string")
-        posts = join_small(fleet.posts, envs, ["project_id", "env"], "left_semi")
+        target_list = sorted({t for _, t in members})
+        envs = spark.createDataFrame(target_list, "project_id long, env string")
+        posts = join_small(fleet.posts, envs, ["project_id", "env"], "left_semi", size=len(target_list))
         tables[f"plan-{n}"] = conform.conform(posts, list(spec), list(keep))
         owners[f"plan-{n}"] = [[list(k), list(t)] for k, t in members]
     sinks.write_tables(tables, f"{staged}/posts")
