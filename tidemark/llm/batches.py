@@ -58,15 +58,15 @@ class Lexicon:
     lexicon forgets everything and starts again, which changes no result.
     """
 
-    def __init__(self, encode: Callable[[list], list[list[int]]], limit: int = REMEMBERED_WORDS):
-        self.encode, self.limit = encode, limit
+    def __init__(self, encode: Callable[[list], list[list[int]]], limit: int = REMEMBERED_WORDS, kind=np.int32):
+        self.encode, self.limit, self.kind = encode, limit, kind
         self._clear()
 
     def _clear(self) -> None:
         self.numbers = _Numbers()
         self.lengths = np.zeros(0, np.int64)
         self.starts = np.zeros(0, np.int64)
-        self.codes = np.zeros(0, np.int32)
+        self.codes = np.zeros(0, self.kind)
 
     def look_up(self, words: list) -> np.ndarray:
         """Numbers of the words; they index ``lengths`` and ``starts`` until the next call."""
@@ -78,7 +78,7 @@ class Lexicon:
             fresh = list(self.numbers)[known:]
             coded = self.encode(fresh)
             lengths = np.fromiter(map(len, coded), np.int64, len(coded))
-            codes = np.fromiter((c for word in coded for c in word), np.int32, int(lengths.sum()))
+            codes = np.fromiter((c for word in coded for c in word), self.kind, int(lengths.sum()))
             self.starts = np.concatenate([self.starts, len(self.codes) + np.cumsum(lengths) - lengths])
             self.lengths = np.concatenate([self.lengths, lengths])
             self.codes = np.concatenate([self.codes, codes])

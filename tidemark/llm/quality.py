@@ -72,7 +72,10 @@ def token_entropy(tokens: np.ndarray, document: np.ndarray, documents: int, voca
     return np.where(total > 1, entropy, 1.0)
 
 
-def _measure(batches: Iterator[pa.RecordBatch], model_file: str, bands: dict) -> Iterator[pa.RecordBatch]:
+def _judged(
+    batches: Iterator[pa.RecordBatch], model_file: str, bands: dict
+) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """Slices of the rows, each with its measures."""
     import sentencepiece
 
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
@@ -102,8 +105,8 @@ def _measure(batches: Iterator[pa.RecordBatch], model_file: str, bands: dict) ->
         failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
         band = np.array([bands.get(lang, OTHER_LANGUAGES) for lang in batch.column("lang").to_pylist()]).reshape(-1, 3)
         fits = (fertility >= band[:, 0]) & (byte_share <= band[:, 1]) & (entropy >= band[:, 2])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), *map(pa.array, (
+        yield batch, pa.RecordBatch.from_arrays(
+            [batch.column("doc_id").cast(pa.int64()), *map(pa.array, (
                 n_words, chars, symbols, doubled, repeated, failed, fertility, byte_share, entropy,
                 symbols / np.maximum(1, n_words), ~failed & fits,
             ))],
@@ -127,7 +130,16 @@ def measure_quality(docs: DataFrame, model_file: str | None = None, bands: dict
     """
     model_file, bands = model_file or tokenizer_file("piece_bpe_32k.model"), bands or BANDS
     return docs.select(F.col("doc_id").cast("long"), "text", "lang").mapInArrow(
-        lambda batches: _measure(batches, model_file, bands), SCHEMA
+        lambda batches: (measures for _, measures in _judged(batches, model_file, bands)), SCHEMA
+    )
+
+
+def keep_good(docs: DataFrame, model_file: str | None = None, bands: dict | None = None) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that ``measure_quality`` keeps."""
+    model_file, bands = model_file or tokenizer_file("piece_bpe_32k.model"), bands or BANDS
+    return docs.mapInArrow(
+        lambda batches: (batch.filter(measures.column("kept")) for batch, measures in _judged(batches, model_file, bands)),
+        docs.schema,
     )
 
 

@@ -247,6 +247,17 @@ def score_toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text", held_out().alias("held_out")).mapInArrow(run, SCHEMA)
 
 
+def keep_civil(docs: DataFrame, classifier: Classifier) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that the classifier doesn't call toxic."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(_codes)
+        for batch in slices(batches, "text"):
+            yield batch.filter(pa.array(classifier.scores(read_words(texts(batch, "text"), lexicon)) < THRESHOLD))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def classifier_for(docs: DataFrame, labels: DataFrame) -> Classifier:
     """Train on the labelled documents that aren't held out."""
     known = labels.select(F.col("doc_id"), "toxic").where(~held_out())
