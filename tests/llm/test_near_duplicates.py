@@ -65,7 +65,8 @@ def test_linked_sets_share_a_signature():
         both = len(np.intersect1d(one, two))
         if 4 * both >= 3 * (len(one) + len(two) - both):
             keys = [set(near_duplicates.signatures(s, sketch, 50).tolist()) for s in (one, two)]
-            assert keys[0] & keys[1]
+            fewest = min(len(one), len(two)) // near_duplicates.PER_KEY + 1
+            assert len(keys[0] & keys[1]) >= fewest
 
 
 def test_odd_rows(odd_documents):

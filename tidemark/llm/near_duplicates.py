@@ -25,6 +25,8 @@ PARTS = 64
 # Documents with fewer shingles index single shingles only; others put about this many frequent ones into a class.
 LEAST_COMBINED = 32
 CLASS_SIZE = 4
+# One more key is needed for as many shingles, so that a few common phrases make no candidates.
+PER_KEY = 16
 # Rounds in which each document meets few chosen others, before all that is left is compared.
 STAR_ROUNDS = 3
 PARTNERS = 3
@@ -104,9 +106,11 @@ def signatures(shingles: np.ndarray, sketch: np.ndarray, frequent_from: float) -
     that it links with. Its prefix is extended until it holds more than that,
     when every class counts one less than it has. Then a linked document
     shares a rare shingle of the prefix or two of one class, so rare ones are
-    indexed singly and frequent ones as pairs within their class.
+    indexed singly and frequent ones as pairs within their class. The prefix is
+    extended further, by one for each PER_KEY shingles, and as many more keys
+    are shared.
     """
-    need = len(shingles) - -(-len(shingles) * ALL // SHARED) + 1
+    need = len(shingles) - -(-len(shingles) * ALL // SHARED) + 1 + len(shingles) // PER_KEY
     counts = sketch[shingles >> np.uint64(44)]
     order = np.argsort((counts.astype(np.uint64) << np.uint64(32)) | (shingles & np.uint64(0xFFFFFFFF)), kind="stable")
     shingles, counts = shingles[order], counts[order]
@@ -132,6 +136,13 @@ def signatures(shingles: np.ndarray, sketch: np.ndarray, frequent_from: float) -
     return np.concatenate(keys)
 
 
+def _met(keyed: DataFrame) -> DataFrame:
+    """Rows whose key belongs to two sets or more."""
+    key = Window.partitionBy("key")
+    ends = keyed.withColumn("least", F.min("set_id").over(key)).withColumn("most", F.max("set_id").over(key))
+    return ends.where("least <> most").drop("least", "most")
+
+
 def _similar_size(a: str, b: str):
     return (SHARED * F.least(a, b)) >= (ALL * F.greatest(a, b))
 
@@ -229,12 +240,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 ["key", "set_id", "n_shingles"],
             )
 
-    key = Window.partitionBy("key")
-    shared = materialize(
-        rows.select("text").mapInArrow(keys, "key long, set_id long, n_shingles int")
-        .withColumn("least", F.min("set_id").over(key)).withColumn("most", F.max("set_id").over(key))
-        .where("least <> most").drop("least", "most").distinct()
-    )
+    # A linked set has at least three quarters of the shingles, so this many keys are shared at the least.
+    least_keys = 1 + F.floor(F.ceil(F.col("n_shingles") * ALL / SHARED) / PER_KEY)
+    shared = materialize(_met(
+        _met(rows.select("text").mapInArrow(keys, "key long, set_id long, n_shingles int")).distinct()
+        .withColumn("keys", F.count("*").over(Window.partitionBy("set_id")))
+        .where(F.col("keys") >= least_keys).drop("keys")
+    ))
     labels = materialize(shared.select(F.col("set_id").alias("node")).distinct().withColumn("component", F.col("node")))
     sets = _sets_of(rows, documents, labels)
     for turn in range(STAR_ROUNDS + 1):
