@@ -58,7 +58,7 @@ def find_runs(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
     """
     count = len(data) - LENGTH + 1
     if count < 1:
-        return (np.zeros(0, np.int64),) * 5
+        return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),) * 2
     hashes = Hashes(data)
     samples = hashes.of(slice(0, len(data) - SAMPLE + 1), slice(SAMPLE, None))
     ranked = samples >> PLACE_BITS << PLACE_BITS | np.arange(len(samples), dtype=np.uint64)
@@ -89,10 +89,16 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.frombuffer(b"".join(whole), np.uint8), np.array([len(text) for text in whole], np.int64)
         )
         keys = np.asarray(batch.column("text_key"))
+        # Of runs found again within the slice one goes on for all; the others are settled and need to meet no one.
+        _, first, which, times = np.unique(covered, return_index=True, return_inverse=True, return_counts=True)
+        settled = np.ones(len(covered), bool)
+        settled[first] = False
+        sample = np.where(settled, mix(covered + np.arange(len(covered), dtype=covered.dtype)), sample)
         yield pa.RecordBatch.from_arrays(
             [pa.array(sample.view(np.int64)), pa.array(covered.view(np.int64)), pa.array(keys[owner]),
-             pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32))],
-            ["sample", "covered", "text_key", "start", "size"],
+             pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)),
+             pa.array(np.where(settled, 1, times[which])), pa.array(settled)],
+            ["sample", "covered", "text_key", "start", "size", "times", "settled"],
         )
 
 
@@ -119,18 +125,18 @@ def repeated_strings(rows: DataFrame) -> DataFrame:
     takes part.
     """
     found = rows.select("text_key", "text").mapInArrow(
-        _runs, "sample long, covered long, text_key long, start int, size int"
+        _runs, "sample long, covered long, text_key long, start int, size int, times long, settled boolean"
     )
     same, near = Window.partitionBy("sample", "covered"), Window.partitionBy("sample")
     met = materialize(
         found.repartition("sample")
-        .withColumn("equal", F.count("*").over(same))
+        .withColumn("equal", F.sum("times").over(same))
         .withColumn("first", F.min(F.struct("text_key", "start")).over(same))
-        .withColumn("all", F.count("*").over(near))
-        .where("all > 1")
+        .withColumn("all", F.sum("times").over(near))
+        .where("all > 1 or settled")
         .select(
-            "text_key", "start", "size", (F.col("equal") > 1).alias("repeated"),
-            ((F.col("equal") < F.col("all")) & (F.col("first") == F.struct("text_key", "start"))).alias("open"),
+            "text_key", "start", "size", (F.col("settled") | (F.col("equal") > 1)).alias("repeated"),
+            (~F.col("settled") & (F.col("equal") < F.col("all")) & (F.col("first") == F.struct("text_key", "start"))).alias("open"),
         )
         .distinct()
     )
