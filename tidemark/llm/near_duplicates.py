@@ -165,7 +165,7 @@ def _chosen_pairs(shared: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
 
 
 def _all_pairs(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every pair of sets that shares a key and lies in different components.
+    """Every pair of sets that shares enough keys and lies in different components.
 
     The most frequent component of a key is never paired with itself, so only
     the sets outside of it are joined to all.
@@ -181,7 +181,9 @@ def _all_pairs(shared: DataFrame, labels: DataFrame) -> DataFrame:
         open_keys.withColumnRenamed("component", "a").join(few, "key")
         .where((F.col("a") != F.col("b")) & ((F.col("a") == F.col("main")) | (F.col("set_id") < F.col("other"))))
         .where(_similar_size("n_shingles", "other_n"))
-        .select("set_id", "other", "a", "b").distinct()
+        .groupBy("set_id", "other", "a", "b", F.least("n_shingles", "other_n").alias("smaller")).count()
+        .where(F.col("count") > F.floor(F.col("smaller") / PER_KEY))
+        .select("set_id", "other", "a", "b")
     )
 
 
