@@ -7,6 +7,7 @@ import unicodedata
 import zlib
 from collections import deque
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import Lexicon, slices, texts, tokenizer_file
+from tidemark.llm.batches import REMEMBERED_WORDS, Lexicon, slices, texts, tokenizer_file
 
 WINDOW = 2048
 END_OF_DOCUMENT = 1
@@ -29,6 +30,7 @@ SCHEMA = (
 )
 
 
+@cache
 def word_encoder(path: str):
     """A function from UTF-8 words without ASCII white space to their ids in a word-end BPE vocabulary.
 
@@ -43,26 +45,28 @@ def word_encoder(path: str):
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_file(path)
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    special = "|".join(regex.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
     # How the vocabulary file splits normalized text.
     parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
     model = tokenizer.model
-    # White space beyond ASCII, and control characters on which libraries disagree.
-    unusual = regex.compile(r"[\s\x1c-\x1f]")
+    # Special tokens, white space beyond ASCII, and control characters on which libraries disagree.
+    unusual = regex.compile(rf"[\s\x1c-\x1f]|{special}" if special else r"[\s\x1c-\x1f]")
     letters = byte_letters()
     known: dict[str, list[int]] = {}
 
     def encode(words: list[bytes]) -> list[list[int]]:
-        if len(known) > 200_000:
+        if len(known) > REMEMBERED_WORDS:
             known.clear()
         out = []
         for raw in words:
             word = raw.decode()
-            if any(token in word for token in special) or unusual.search(word):
+            if unusual.search(word):
                 out.append(tokenizer.encode(word, add_special_tokens=False).ids)
                 continue
             ids: list[int] = []
-            plain = word.lower() if word.isascii() else "".join(map(str.lower, unicodedata.normalize("NFC", word)))
+            plain = word if word.isascii() else unicodedata.normalize("NFC", word)
+            # The vocabulary lowers each letter by itself; only sigma depends on its neighbours otherwise.
+            plain = "".join(map(str.lower, plain)) if "Σ" in plain else plain.lower()
             for part in parts.findall(plain):
                 if part not in known:
                     spelled = part if part.isascii() and part.isprintable() else "".join(letters[b] for b in part.encode())
@@ -144,6 +148,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, window: int) -> Iterator
         return [ids if word else [END_OF_DOCUMENT] for word, ids in zip(words, encode(words), strict=True)]
 
     lexicon = Lexicon(codes)
+    closing = np.array([ids[-1] for ids in encode([b".", b"!", b"?"])])
     sequence = TaskContext.get().partitionId() << 33
     # Tokens that lie in no finished window yet, and for each document with such tokens: id, tokens, those before.
     ids, ends = np.zeros(0, "<u4"), np.zeros(0, np.int64)
@@ -189,13 +194,12 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, window: int) -> Iterator
         split = [[*text.split(), mark] for text in texts(batch, "text")]
         found = lexicon.look_up([word for words in split for word in words])
         after = len(ids) + np.cumsum(lexicon.lengths[found])
-        words = list(lexicon.numbers)
-        closes = np.fromiter((word.endswith((b".", b"!", b"?")) for word in words), bool, len(words))
-        ends = np.concatenate([ends, after[closes[found]]])
+        fresh = lexicon.codes_of(found).astype("<u4")
+        ends = np.concatenate([ends, len(ids) + 1 + np.flatnonzero(np.isin(fresh, closing))])
         stops = after[np.cumsum([len(words) for words in split]) - 1]
         totals = np.diff(stops, prepend=len(ids))
         open_docs += [(doc, int(n), 0) for doc, n in zip(batch.column("doc_id").to_pylist(), totals, strict=True)]
-        ids = np.concatenate([ids, lexicon.codes_of(found).astype("<u4")])
+        ids = np.concatenate([ids, fresh])
         yield finish(last=False)
     if open_docs:
         yield finish(last=True)
