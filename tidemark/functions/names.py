@@ -10,14 +10,19 @@ MODES = ("schema", "full", "content")
 DEFAULT_MODE = "schema"
 
 
+def trimmed(c: Column) -> Column:
+    """Text without white space of any kind around it."""
+    return F.regexp_replace(c, r"\A\s+|\s+\z", "")
+
+
 def env_name(c: Column) -> Column:
     """Environment names compare trimmed and lower-cased."""
-    return F.lower(F.trim(c))
+    return F.lower(trimmed(c))
 
 
 def request_mode(c: Column) -> Column:
     """Trimmed, lower-cased mode; null means schema."""
-    return F.coalesce(F.lower(F.trim(c)), F.lit(DEFAULT_MODE))
+    return F.coalesce(F.lower(trimmed(c)), F.lit(DEFAULT_MODE))
 
 
 def location_key(c: Column) -> Column:

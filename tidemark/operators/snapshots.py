@@ -7,7 +7,7 @@ are exploded into long frames keyed by ``snapshot_id``; every later step
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.session import materialize
@@ -18,6 +18,17 @@ FIELD_ATTRS = ("type", "data_type", "nullable", "is_key", "default_value", "nume
                "numeric_scale", "max_length")
 
 
+def sole_value(text: Column) -> Column:
+    """The JSON value that a text consists of; null if anything but white space follows it.
+
+    The parser stops after a value, but not inside a list or an object; text
+    that closes the one early is an error in the other.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
+    return F.when(named.isNotNull() & vget(listed, "$[1]").isNull(), vget(listed, "$[0]"))
+
+
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """Validation flags per snapshot, plus the unwrapped document as a variant.
 
@@ -26,7 +37,7 @@ def parse_snapshots(snapshots: DataFrame) -> DataFrame:
     """
     text = snapshots.select("snapshot_id", "project_id", "env", "taken_at", clean_text(F.col("doc")).alias("_text"))
     parsed = text.select("snapshot_id", "project_id", "env", "taken_at",
-                         F.when(F.col("_text").startswith("{"), F.try_parse_json(F.col("_text"))).alias("_obj"))
+                         F.when(F.col("_text").startswith("{"), sole_value(F.col("_text"))).alias("_obj"))
     parsed = parsed.select("*", vget(F.col("_obj"), "$.data").alias("_data"))
     data = F.col("_data")
     wrapped = F.coalesce(data.isNotNull() & ~is_json_false_or_null(data), F.lit(False))

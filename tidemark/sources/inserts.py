@@ -24,14 +24,20 @@ def sql_text(c: Column) -> Column:
 def sql_double(c: Column) -> Column:
     """Plain decimal notation with the fewest digits that read back as the same double.
 
-    Spark prints the shortest round-trip digits (possibly with an exponent);
-    casting that text to a wide decimal and printing it plainly keeps the
-    digits and drops the exponent.
+    Spark prints the shortest digits that read back, possibly with an
+    exponent. The exponent is applied to the text, so no digit is lost.
     """
-    shortest = c.cast("string")
-    as_decimal = shortest.try_cast("decimal(38,18)")
-    text = F.regexp_replace(F.regexp_replace(as_decimal.cast("string"), r"(\.\d*?)0+\z", "$1"), r"\.\z", "")
-    return F.when(as_decimal.isNull(), shortest).otherwise(text)
+    shortest = F.regexp_replace(c.cast("string"), r"\.0(?=E|\z)", "")
+    whole = F.regexp_extract(shortest, r"\A-?(\d+)", 1)
+    digits = F.concat(whole, F.regexp_extract(shortest, r"\.(\d+)", 1))
+    point = F.length(whole) + F.regexp_extract(shortest, r"E(-?\d+)\z", 1).try_cast("int")
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= F.length(digits), F.rpad(digits, point, "0"))
+        .otherwise(F.concat(F.substring(digits, F.lit(1), point), F.lit("."), F.substring(digits, point + 1, F.length(digits))))
+    )
+    sign = F.when(shortest.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return F.when(shortest.rlike(r"\dE-?\d+\z"), F.concat(sign, plain)).otherwise(shortest)
 
 
 def sql_literal(c: Column, data_type) -> Column:

@@ -22,16 +22,17 @@ from tidemark.session import apply_defaults, new_run_dir
 from tidemark.sources import sinks
 from tidemark.sources.fleet import Fleet
 
-MAX_FILES_PER_BATCH = 1
 
-
-def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A fleet table read as a stream of its files, a few files per batch."""
+def table_stream(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """A fleet table read as a stream of its files; a batch takes all new ones unless ``files_per_batch`` limits it."""
     path = f"{root.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
     # A glob lets the stream source take a dataset stored as one file as well as a folder of files.
     pattern = f"{root.rstrip('/')}/{{{name}.parquet}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH).parquet(pattern)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(pattern)
 
 
 def batch_writer(out: str, handle: Callable[[DataFrame, int, str], None]):
