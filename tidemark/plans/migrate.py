@@ -42,11 +42,8 @@ def mode_requests(fleet: Fleet, mode: str) -> DataFrame:
 
 def _backup(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str) -> promotion.Backup:
     """Back up every target of the batch, or reuse the backup a stopped run left."""
-    dest = f"{work}/backup"
-    if sinks.read_marker(spark, f"{dest}/_BACKUP.json") is not None:
-        return promotion.Backup(dest, spark.read.parquet(f"{dest}/_manifest"))
     targets = reqs.select("project_id", F.col("target_env").alias("env")).distinct()
-    return promotion.backup_tables(spark, fleet.stored_tables(), targets, dest)
+    return promotion.backup_once(spark, fleet.stored_tables(), targets, f"{work}/backup")
 
 
 def _with_snapshots(reqs: DataFrame, latest: DataFrame) -> DataFrame:

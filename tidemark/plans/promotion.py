@@ -53,6 +53,21 @@ def backup_tables(spark: SparkSession, tables: Mapping[str, DataFrame], envs: Da
     return Backup(dest, spark.read.parquet(f"{dest}/_manifest"))
 
 
+def backup_once(spark: SparkSession, tables: Mapping[str, DataFrame], envs: DataFrame, dest: str) -> Backup:
+    """The complete backup under ``dest``, made now unless an earlier run finished it.
+
+    Each attempt has a folder of its own and the marker names the one that was
+    finished, so a run that stopped while copying can start again.
+    """
+    marker = f"{dest}/_CURRENT.json"
+    done = sinks.read_marker(spark, marker)
+    if done is not None:
+        return Backup(done["path"], spark.read.parquet(f"{done['path']}/_manifest"))
+    backup = backup_tables(spark, tables, envs, f"{dest}/attempt-{uuid.uuid4().hex}")
+    sinks.write_marker(spark, marker, {"path": backup.path})
+    return backup
+
+
 def empty_backups(backup: Backup) -> DataFrame:
     """Environments whose backup holds no rows at all; their migration must not run."""
     return backup.manifest.groupBy(*ENV).agg(F.sum("rows").alias("rows")).filter(F.col("rows") == 0).select(*ENV)
@@ -154,11 +169,8 @@ def content_promotion(spark: SparkSession, fleet: Fleet, pairs: DataFrame, pair_
     pair_cols = list(pair_cols)
     pairs = materialize(pairs)
     targets = materialize(pairs.select("project_id", F.col("target_env").alias("env")).distinct())
-    if sinks.read_marker(spark, f"{work}/backup/_BACKUP.json") is not None:
-        # A stopped run already took this backup; take it again and it would hold the changed state.
-        backup = Backup(f"{work}/backup", spark.read.parquet(f"{work}/backup/_manifest"))
-    else:
-        backup = backup_tables(spark, fleet.stored_tables(), targets, f"{work}/backup")
+    # A backup that a stopped run finished is kept: a new one could hold the changed state.
+    backup = backup_once(spark, fleet.stored_tables(), targets, f"{work}/backup")
     work = f"{work}/attempt-{uuid.uuid4().hex}"
     export_protected(spark, fleet, targets, f"{work}/before")
     if tolerant:
