@@ -21,7 +21,7 @@ FILTERS = 6
 # A word is embedded as the sum of vectors for itself and for its first letters, which inflected forms share.
 PREFIXES = (4, 5)
 # At most this many labelled documents of each class are read for training.
-TRAINING_ROWS = 3000
+TRAINING_ROWS = 2000
 THRESHOLD = 0.7
 
 # Frequent function words by which a text's language is told, for the thresholds.
@@ -86,8 +86,8 @@ class Classifier:
         self.bias = np.float32(-2)
         self.thresholds = np.zeros(5)
 
-    def pool(self, words: Words) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Greatest response of each filter in each text, and per width the places where it occurs."""
+    def pool(self, words: Words, with_places: bool = False) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Greatest response of each filter in each text and, if asked for, the places where it occurs, per width."""
         embedded = np.vstack([self.vectors[words.buckets].sum(axis=1), np.zeros((1, SIZE), np.float32)])
         pooled, where = [], []
         # Every other segment is a text; those between are blanks.
@@ -101,7 +101,8 @@ class Classifier:
             best = np.maximum.reduceat(response, cuts)[::2]
             best[empty] = 0
             pooled.append(np.maximum(best, 0))
-            where.append(response)
+            if with_places:
+                where.append(self._peaks(response, words))
         return np.hstack(pooled), where
 
     def logits(self, words: Words) -> np.ndarray:
@@ -118,15 +119,14 @@ class Classifier:
         moments = [(np.zeros_like(p), np.zeros_like(p)) for p in [*parameters, self.vectors[used]]]
         bias_moments = [0.0, 0.0]
         for step in range(1, epochs + 1):
-            pooled, responses = self.pool(words)
+            pooled, peaks = self.pool(words, with_places=True)
             logit = pooled @ self.output + self.bias
             error = ((1 / (1 + np.exp(-logit)) - toxic) * weight).astype(np.float32)
             gradients = [pooled.T @ error]
             by_vector = np.zeros_like(self.vectors)
             back = error[:, None] * self.output * (pooled > 0)
-            for k, (width, response) in enumerate(zip(WIDTHS, responses, strict=True)):
+            for k, (width, peak) in enumerate(zip(WIDTHS, peaks, strict=True)):
                 share = back[:, k * FILTERS : (k + 1) * FILTERS]
-                peak = self._peaks(response, words, pooled[:, k * FILTERS : (k + 1) * FILTERS])
                 gradient = np.zeros_like(self.filters[width])
                 for j in range(width):
                     word = words.places[np.minimum(peak + j, len(words.places) - 1)]
@@ -150,9 +150,9 @@ class Classifier:
                 rate * bias_moments[0] / (1 - 0.9**step) / (np.sqrt(bias_moments[1] / (1 - 0.99**step)) + 1e-7)
             )
 
-    def _peaks(self, response: np.ndarray, words: Words, best: np.ndarray) -> np.ndarray:
+    def _peaks(self, response: np.ndarray, words: Words) -> np.ndarray:
         """Where each filter responds most in each text."""
-        peak = np.empty(best.shape, np.int64)
+        peak = np.empty((len(words.starts), FILTERS), np.int64)
         for d, (a, b) in enumerate(zip(words.starts, words.ends, strict=True)):
             peak[d] = a + response[a:b].argmax(axis=0) if b > a else a
         return peak
