@@ -69,6 +69,17 @@ def test_linked_sets_share_a_signature():
             assert len(keys[0] & keys[1]) >= fewest
 
 
+def test_sketches_never_exceed_the_difference():
+    rng = np.random.default_rng(10)
+    for _ in range(500):
+        one = np.unique(rng.integers(0, 2**63, int(rng.integers(1, 900)), dtype=np.uint64))
+        kept = one[: int(len(one) * rng.random())]
+        two = np.unique(np.concatenate([kept, rng.integers(0, 2**63, int(rng.integers(1, 300)), dtype=np.uint64)]))
+        bound = near_duplicates.least_difference(*map(near_duplicates.parity_sketch, (one, two)))
+        assert bound <= len(np.setxor1d(one, two))
+    assert near_duplicates.least_difference(*[near_duplicates.parity_sketch(one)] * 2) == 0
+
+
 def test_odd_rows(odd_documents):
     assert near_duplicates.near_duplicates(odd_documents).count() == odd_documents.count()
     assert near_duplicates.near_duplicates(odd_documents.limit(0)).count() == 0

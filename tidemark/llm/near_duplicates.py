@@ -9,6 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
 from tidemark.llm.batches import Lexicon, slices, texts
@@ -137,10 +138,10 @@ def signatures(shingles: np.ndarray, sketch: np.ndarray, frequent_from: float) -
 
 
 def _met(keyed: DataFrame) -> DataFrame:
-    """Rows whose key belongs to two sets or more."""
+    """Rows whose key belongs to two sets or more, with the number of rows of the key."""
     key = Window.partitionBy("key")
     ends = keyed.withColumn("least", F.min("set_id").over(key)).withColumn("most", F.max("set_id").over(key))
-    return ends.where("least <> most").drop("least", "most")
+    return ends.withColumn("rows", F.count("*").over(key)).where("least <> most").drop("least", "most")
 
 
 def _similar_size(a: str, b: str):
@@ -164,37 +165,92 @@ def _chosen_pairs(shared: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
     return pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= PARTNERS).drop("count", "place")
 
 
+def _first_keys(met: DataFrame) -> DataFrame:
+    """The keys by which each set can first meet a linked one, with the two keys before each.
+
+    Keys are ordered alike for all sets, by how many rows have them. A linked
+    set has at least three quarters of the shingles, so ``least`` keys are
+    shared at the least, and the first of them has that many to follow.
+    """
+    own = Window.partitionBy("set_id")
+    ordered = own.orderBy("rows", "key")
+    least = 1 + F.floor(F.ceil(F.col("n_shingles") * ALL / SHARED) / PER_KEY)
+    return (
+        met.withColumn("keys", F.count("*").over(own)).withColumn("place", F.row_number().over(ordered))
+        .withColumn("before", F.lag("key", 1).over(ordered)).withColumn("before_that", F.lag("key", 2).over(ordered))
+        .where(F.col("place") <= F.col("keys") - least + 1)
+        .select("key", "set_id", "n_shingles", "before", "before_that")
+    )
+
+
 def _all_pairs(shared: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every pair of sets that shares enough keys and lies in different components.
+    """Every pair of sets that shares a key and lies in different components.
 
     The most frequent component of a key is never paired with itself, so only
-    the sets outside of it are joined to all.
+    the sets outside of it are joined to all. Two sets that share one of the
+    keys just before have met there already, so a pair comes up a few times
+    and not once for each key that it shares.
     """
-    placed = shared.join(labels, shared["set_id"] == labels["node"]).select("key", "set_id", "n_shingles", "component")
+    placed = shared.join(labels, shared["set_id"] == labels["node"]).drop("node")
     counts = placed.groupBy("key", "component").count()
     main = counts.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("of"))
     open_keys = placed.join(main.where("of > 1").drop("of"), "key")
     few = open_keys.where("component <> main").select(
-        "key", F.col("set_id").alias("other"), F.col("n_shingles").alias("other_n"), F.col("component").alias("b")
+        "key", F.col("set_id").alias("other"), F.col("n_shingles").alias("other_n"), F.col("component").alias("b"),
+        F.col("before").alias("other_before"), F.col("before_that").alias("other_before_that"),
     )
+    met_before = F.lit(False)
+    for one in ("before", "before_that"):
+        for two in ("other_before", "other_before_that"):
+            met_before = met_before | F.coalesce(F.col(one) == F.col(two), F.lit(False))
     return (
         open_keys.withColumnRenamed("component", "a").join(few, "key")
         .where((F.col("a") != F.col("b")) & ((F.col("a") == F.col("main")) | (F.col("set_id") < F.col("other"))))
-        .where(_similar_size("n_shingles", "other_n"))
-        .groupBy("set_id", "other", "a", "b", F.least("n_shingles", "other_n").alias("smaller")).count()
-        .where(F.col("count") > F.floor(F.col("smaller") / PER_KEY))
-        .select("set_id", "other", "a", "b")
+        .where(_similar_size("n_shingles", "other_n") & ~met_before)
+        .select("set_id", "other", "a", "b").distinct()
     )
 
 
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """Two to four bits per shingle; each tells whether an odd number of shingles falls on it."""
+    bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(one: bytes, two: bytes) -> int:
+    """A lower bound of how many shingles only one of two sets has, from their sketches."""
+    one, two = sorted((np.frombuffer(one, np.uint64), np.frombuffer(two, np.uint64)), key=len)
+    while len(two) > len(one):
+        two = two[: len(two) // 2] ^ two[len(two) // 2 :]
+    return int(np.bitwise_count(one ^ two).sum())
+
+
+@F.pandas_udf(LongType())
+def _least_differences(one: pd.Series, two: pd.Series) -> pd.Series:
+    return pd.Series([least_difference(a, b) for a, b in zip(one, two, strict=True)], dtype="int64")
+
+
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Components linked by pairs of sets that are similar enough, by their whole shingle sets."""
-    one = sets.select("set_id", F.col("shingles").alias("one"))
-    two = sets.select(F.col("set_id").alias("other"), F.col("shingles").alias("two"))
-    both = F.size(F.array_intersect("one", "two"))
-    return pairs.join(one, "set_id").join(two, "other").where(
-        SHARED * both >= ALL * (F.size("one") + F.size("two") - both)
-    ).select("a", "b")
+    """Components linked by pairs of sets that are similar enough, by their whole shingle sets.
+
+    Sketches rule out most other pairs first, so that few whole sets move.
+    """
+    def side(name: str, *columns: str) -> DataFrame:
+        return sets.select(F.col("set_id").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in columns])
+
+    both = F.size(F.array_intersect("set_id_shingles", "other_shingles"))
+    total = F.col("set_id_size") + F.col("other_size")
+    sketched = pairs.join(side("set_id", "sketch", "size"), "set_id").join(side("other", "sketch", "size"), "other")
+    # With 3/4 of all shingles shared, at most 1/7 of the two sizes' sum is not.
+    close = materialize(
+        sketched.where((SHARED + ALL) * _least_differences("set_id_sketch", "other_sketch") <= (SHARED - ALL) * total)
+        .select("set_id", "other", "a", "b", "set_id_size", "other_size")
+    )
+    return (
+        close.join(side("set_id", "shingles"), "set_id").join(side("other", "shingles"), "other")
+        .where(SHARED * both >= ALL * (total - both)).select("a", "b")
+    )
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -242,13 +298,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 ["key", "set_id", "n_shingles"],
             )
 
-    # A linked set has at least three quarters of the shingles, so this many keys are shared at the least.
-    least_keys = 1 + F.floor(F.ceil(F.col("n_shingles") * ALL / SHARED) / PER_KEY)
-    shared = materialize(_met(
-        _met(rows.select("text").mapInArrow(keys, "key long, set_id long, n_shingles int")).distinct()
-        .withColumn("keys", F.count("*").over(Window.partitionBy("set_id")))
-        .where(F.col("keys") >= least_keys).drop("keys")
-    ))
+    met = _met(rows.select("text").mapInArrow(keys, "key long, set_id long, n_shingles int")).distinct()
+    shared = materialize(_met(_first_keys(met)).drop("rows"))
     labels = materialize(shared.select(F.col("set_id").alias("node")).distinct().withColumn("component", F.col("node")))
     sets = _sets_of(rows, documents, labels)
     for turn in range(STAR_ROUNDS + 1):
@@ -289,13 +340,19 @@ def _sets_of(rows: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFr
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in slices(batches, "text"):
-            sets = pa.array([s.view(np.int64) for s in shingler(texts(batch, "text"))], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column("text_key"), sets], ["text_key", "shingles"])
+            sets = shingler(texts(batch, "text"))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("text_key"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                 pa.array([parity_sketch(s) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int32())],
+                ["text_key", "shingles", "sketch", "size"],
+            )
 
     listed = probably_in(chosen.select("text_key"), "text_key")
-    found = rows.select("text", "text_key").where(listed(F.col("text_key"))).mapInArrow(read, "text_key long, shingles array<long>")
-    once = found.join(chosen, "text_key").groupBy("set_id").agg(F.any_value("shingles").alias("shingles"))
-    return materialize(once)
+    found = rows.select("text", "text_key").where(listed(F.col("text_key"))).mapInArrow(
+        read, "text_key long, shingles array<long>, sketch binary, size int"
+    )
+    once = found.join(chosen, "text_key").groupBy("set_id").agg(F.any_value(F.struct("shingles", "sketch", "size")).alias("of"))
+    return materialize(once.select("set_id", "of.*"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
