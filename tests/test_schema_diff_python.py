@@ -68,3 +68,15 @@ def test_schema_diff_matches_python(spark, request, folder):
     got = {(r["project_id"], r["kind"], r["collection"], r["field"], r["change"])
            for r in jobs.schema_diff_job(spark, root).collect()}
     assert got == expected
+
+
+def test_changes_describe_the_sides_that_exist(spark, sf001):
+    for row in jobs.schema_diff_job(spark, sf001).collect():
+        assert (row["before"] is None) == (row["change"] == "add")
+        assert (row["after"] is None) == (row["change"] == "drop")
+
+
+def test_stored_drops_have_a_number(spark, sf001):
+    for row in jobs.withheld_drops(spark, sf001).collect():
+        if row["collection"] in ("posts", "posts_translations") and row["field"] is None:
+            assert row["values"] is not None

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import env_name
-from tidemark.operators.conform import conform
+from tidemark.operators.conform import conform, value_fails
 from tidemark.operators.snapshots import validate_snapshots
 from tidemark.sources.inserts import sql_double
 
@@ -39,3 +39,19 @@ def test_text_after_a_snapshot_makes_it_invalid(spark):
 
 def test_names_ignore_all_white_space_around_them(spark):
     assert spark.range(1).select(env_name(F.lit("\t Prod\n"))).first()[0] == "prod"
+
+
+def test_text_must_be_a_literal_of_the_declared_type(spark):
+    cases = {
+        "integer": (["7", " -7\t", "+7"], ["7.0", "7d", "3000000000", ""]),
+        "real": (["1.5", ".5e3", "2."], ["1.5f", "12d", "1e999", "1e39", "one"]),
+        "double precision": (["1e39"], ["1e999", "1e39d"]),
+        "numeric": (["99.99", "1e1"], ["100", "5d", "five"]),
+        "timestamp with time zone": (["2024-05-06", "2024-05-06T07:08:09.5Z", "2024-05-06 07:08:09+00:00"], ["12:30", "2024", "2024-13-01"]),
+        "boolean": (["TRUE", "false"], ["1", "yes"]),
+    }
+    rows = [(text, (kind, 4, 2), fails) for kind, sides in cases.items() for fails, texts in enumerate(sides) for text in texts]
+    frame = spark.createDataFrame(
+        rows, "text string, rule struct<data_type string, numeric_precision int, numeric_scale int>, fails int")
+    wrong = frame.where(value_fails(F.col("text"), True, F.col("rule")) != (F.col("fails") == 1)).collect()
+    assert wrong == []

@@ -502,3 +502,11 @@ def migration_report(spark: SparkSession, root: str) -> DataFrame:
 
 def dangling_ref_counts(spark: SparkSession, root: str) -> DataFrame:
     return refs.dangling_ref_counts(_fleet(spark, root).stored_tables())
+
+
+def reject_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """What would keep rows of staging out of prod in a content migration, per project and table."""
+    from tidemark.operators import transfer
+
+    f = _fleet(spark, root)
+    return transfer.reject_reasons(_pairs(f), f.stored_tables(), ["project_id"])

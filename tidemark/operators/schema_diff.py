@@ -47,12 +47,13 @@ def _keyed_diff(src: DataFrame, tgt: DataFrame, pair_cols: list[str], keys: list
         .when(~_same(attrs), F.lit("alter"))
     )
     opts = {"ignoreNullFields": "false"}
-    before = F.when(F.col("_t").isNotNull(), F.to_json(_attrs("t_", attrs), opts)) if attrs else F.lit(None)
-    after = F.when(F.col("_s").isNotNull(), F.to_json(_attrs("s_", attrs), opts)) if attrs else F.lit(None)
+    # An entry without attributes is described by its name.
+    before = F.when(F.col("_t").isNotNull(), F.to_json(_attrs("t_", attrs) if attrs else F.struct(*keys), opts))
+    after = F.when(F.col("_s").isNotNull(), F.to_json(_attrs("s_", attrs) if attrs else F.struct(*keys), opts))
     field = F.col("field") if "field" in keys else F.lit(None).cast("string")
     return j.select(
         *pair_cols, F.lit(kind).alias("kind"), "collection", field.alias("field"), change.alias("change"),
-        before.cast("string").alias("before"), after.cast("string").alias("after"),
+        before.alias("before"), after.alias("after"),
     ).filter(F.col("change").isNotNull())
 
 

@@ -19,7 +19,6 @@ from tidemark.functions.uuids import normalize_uuid
 from tidemark.operators.loads import TargetDefinition, judge_rows
 from tidemark.operators.policy import USER_REF_COLUMNS, protected_names
 from tidemark.operators.scrub import scrub_user_refs
-from tidemark.sources.fleet import STORED_TABLES
 
 # Per stored table: its key and the uuid columns a load checks.
 TABLE_RULES = {
@@ -138,15 +137,27 @@ def content_load(pairs: DataFrame, tables: Mapping[str, DataFrame], pair_cols: S
     return out, reject_frame
 
 
-def rows_per_pair(tables: Mapping[str, DataFrame], pair_cols: Sequence[str]) -> DataFrame:
-    """Row counts of each pair's tables."""
-    parts = [df.groupBy(*pair_cols).agg(F.count(F.lit(1)).alias("rows")).withColumn("table_name", F.lit(n))
-             for n, df in tables.items()]
+def reject_reasons(pairs: DataFrame, tables: Mapping[str, DataFrame], pair_cols: Sequence[str]) -> DataFrame:
+    """Per pair, table and reason, how many rows ``content_load`` would reject.
+
+    Only ids and references are read. Copies of an id are added up before the
+    shuffle, so a hot project or a much repeated id stays cheap. ``blocks``
+    tells whether the reason counts toward a migration's threshold.
+    """
+    parts = []
+    for name in (n for n in tables if n not in protected_names("content")):
+        rules = TABLE_RULES[name]
+        narrow = tables[name].select("project_id", "env", "id", *rules.uuid_columns)
+        judged = judge_rows(side_rows(pairs, narrow, "source", pair_cols), rules)
+        per_id = judged.groupBy(*pair_cols, "reason", F.when(F.col("reason").isNull(), F.col("id")).alias("id")).count()
+        rejected = F.when(F.col("reason").isNull(), F.col("count") - 1).otherwise(F.col("count"))
+        parts.append(
+            per_id.groupBy(*pair_cols, F.coalesce("reason", F.lit("duplicate_key")).alias("reason"))
+            .agg(F.sum(rejected).alias("rows")).where("rows > 0")
+            .select(*pair_cols, F.lit(name).alias("table_name"), "reason", "rows",
+                    (F.col("reason") != "duplicate_key").alias("blocks"))
+        )
     out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
-
-
-def stored_names() -> list[str]:
-    return list(STORED_TABLES)

@@ -86,10 +86,11 @@ def schema_plan(fleet: Fleet, reqs: DataFrame) -> tuple[DataFrame, SchemaFrames,
 
 def _write_conformed(spark: SparkSession, fleet: Fleet, plan: DataFrame, actions: DataFrame, staged: str,
                      key: list[str] = KEY) -> None:
-    """Write each applied request's posts conformed to the source schema.
+    """Write the posts of each applied request's target, conformed to the source schema.
 
-    Only the small per-request column plans come to the driver; the rows are
-    cast in one select per request by the executors.
+    Only the small column plans come to the driver. The posts table is read
+    once, whatever the number of targets: its rows are split by column plan,
+    and each plan then casts only its own.
     """
     applied = plan.filter(F.col("status") == "applied").select(*key, "project_id", "target_env")
     fields = actions.join(applied.select(*key), key, "left_semi").select(
@@ -111,41 +112,59 @@ def _write_conformed(spark: SparkSession, fleet: Fleet, plan: DataFrame, actions
             elif r["action"] == "withheld":
                 keep.append(r["field"])
         plans.setdefault((tuple(spec), tuple(keep)), []).append((request_id, targets[request_id]))
+    ordered = sorted(plans.items(), key=lambda kv: str(kv[1]))
+    chosen = [(n, *t) for n, (_, members) in enumerate(ordered) for t in sorted({t for _, t in members})]
+    if not chosen:
+        return
+    envs = spark.createDataFrame(chosen, "plan int, project_id long, env string")
+    split = join_small(fleet.posts, envs, ["project_id", "env"], size=len(chosen))
+    path = new_run_dir(spark, "frames")
+    split.write.mode("error").partitionBy("plan").parquet(path)
+    split = spark.read.schema(split.schema).parquet(path)
     tables, owners = {}, {}
-    for n, ((spec, keep), members) in enumerate(sorted(plans.items(), key=lambda kv: str(kv[1]))):
-        target_list = sorted({t for _, t in members})
-        envs = spark.createDataFrame(target_list, "project_id long, env string")
-        posts = join_small(fleet.posts, envs, ["project_id", "env"], "left_semi", size=len(target_list))
-        tables[f"plan-{n}"] = conform.conform(posts, list(spec), list(keep))
+    for n, ((spec, keep), members) in enumerate(ordered):
+        tables[f"plan-{n}"] = conform.conform(split.where(F.col("plan") == n), list(spec), list(keep))
         owners[f"plan-{n}"] = [[list(k), list(t)] for k, t in members]
     sinks.write_tables(tables, f"{staged}/posts")
     sinks.write_marker(spark, f"{staged}/_PLANS.json", owners)
 
 
 def migrate_schema(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str) -> DataFrame:
-    """Schema mode: back up and conform each target whose schema differs from its source."""
+    """Schema mode: back up and conform each target whose schema differs from its source.
+
+    All tables of a target are published together. Only posts change; the
+    others are the target's own rows. Without an applied request nothing is
+    published.
+    """
     plan, _, actions = schema_plan(fleet, reqs)
     plan = materialize(plan)
     changed = plan.filter(F.col("status").isin("applied", "failed") & F.col("has_pair"))
     if not changed.isEmpty():
         _backup(spark, fleet, changed, work)
     staged = f"{work}/attempt-{uuid.uuid4().hex}/staged"
-    _write_conformed(spark, fleet, plan, actions, staged)
-    sinks.write_marker(spark, f"{staged}/_PUBLISHED.json", {"mode": "schema"})
+    applied = plan.filter(F.col("status") == "applied")
+    if not applied.isEmpty():
+        _write_conformed(spark, fleet, plan, actions, staged)
+        targets = materialize(applied.select("project_id", F.col("target_env").alias("env")).distinct())
+        others = {n: promotion.env_rows(df, targets) for n, df in fleet.stored_tables().items() if n != "posts"}
+        sinks.write_tables(others, staged)
+        promotion.publish(spark, staged, applied.select(*KEY), "schema")
     return plan.select(*KEY, "project_id", "source_env", "target_env", "status", "changes", "withheld")
 
 
 def migrate_full(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str) -> DataFrame:
     """Full mode: schema mode, then reload content from the source, scrub users, audit references."""
-    _backup(spark, fleet, reqs, work)
+    backup = _backup(spark, fleet, reqs, work)
     plan, _, _ = schema_plan(fleet, reqs)
     plan = materialize(plan)
     export = promotion.export_content(spark, fleet, reqs.select("project_id", F.col("source_env").alias("env")).distinct(),
                                       f"{work}/attempt-{uuid.uuid4().hex}/export", "full")
     empty = promotion.empty_exports(export).select("project_id", F.col("env").alias("source_env"),
                                                   F.lit(True).alias("_empty"))
-    plan = plan.join(empty, ["project_id", "source_env"], "left")
-    failed = (F.col("status") == "failed") | F.coalesce("_empty", F.lit(False))
+    unsaved = promotion.empty_backups(backup).select("project_id", F.col("env").alias("target_env"),
+                                                     F.lit(True).alias("_unsaved"))
+    plan = plan.join(empty, ["project_id", "source_env"], "left").join(unsaved, ["project_id", "target_env"], "left")
+    failed = (F.col("status") == "failed") | F.coalesce("_empty", "_unsaved", F.lit(False))
     plan = plan.withColumn("_failed", failed)
     plan = materialize(plan)
     ok = materialize(plan.filter(~F.col("_failed")).select(*KEY, "project_id", "source_env", "target_env"))
@@ -159,14 +178,14 @@ def migrate_full(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str)
     written = sinks.write_tables(tables, staged)
     sinks.write_tables({f"rejects_{n}": df.withColumn("reason", F.lit("duplicate_key")) for n, df in skipped.items()},
                        f"{staged}/_rejects")
-    sinks.write_marker(spark, f"{staged}/_PUBLISHED.json", {"mode": "full"})
     t = {n: spark.read.parquet(p) for n, p in written.items()}
     # Users and settings must come out exactly as the target had them.
     before = {n: transfer.side_rows(ok, fleet.stored_tables()[n], "target", KEY).drop("_te")
               for n in ("sys_users", "sys_settings")}
     changed = promotion.protected_changes(before, t, KEY).withColumn("_changed", F.lit(True))
-    plan = plan.join(changed, KEY, "left").withColumn(
-        "_failed", F.col("_failed") | F.coalesce(F.col("_changed"), F.lit(False))).drop("_changed")
+    plan = materialize(plan.join(changed, KEY, "left").withColumn(
+        "_failed", F.col("_failed") | F.coalesce(F.col("_changed"), F.lit(False))).drop("_changed"))
+    promotion.publish(spark, staged, plan.filter(~F.col("_failed")).select(*KEY), "full")
     counts = {n: promotion.count_by(df, KEY, n) for n, df in t.items()}
     refs = t["posts_translations"].filter(F.col("image").isNotNull())
     files = t["sys_files"].select(*KEY, normalize_uuid(F.col("id")).alias("_u")).filter(F.col("_u").isNotNull()).distinct()
@@ -195,15 +214,7 @@ def migrate_content(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: st
     run = promotion.content_promotion(spark, fleet, reqs.select(*KEY, "project_id", "source_env", "target_env"),
                                       KEY, work, threshold=threshold, tolerant=True)
     t = run.tables
-    # The before image of users and settings must equal what was published for them.
-    before = {n: spark.read.parquet(f"{run.before}/{n}") for n in ("sys_users", "sys_settings")}
-    pairs = run.counts.filter(~F.col("failed")).select(*KEY, "project_id", F.col("target_env").alias("env"))
-    before = {n: df.join(pairs, ["project_id", "env"]).select(*KEY, *df.columns) for n, df in before.items()}
-    staged = {n: spark.read.parquet(f"{run.staged}/{n}") for n in before}
-    staged = {n: df.select(*before[n].columns) for n, df in staged.items()}
-    changed = promotion.protected_changes(before, staged, KEY).withColumn("_changed", F.lit(True))
-    out = run.counts.join(changed, KEY, "left").select(
-        *KEY, "project_id", "rejects", (F.col("failed") | F.coalesce("_changed", F.lit(False))).alias("failed"))
+    out = run.counts.select(*KEY, "project_id", "rejects", "failed")
     out = out.join(promotion.count_by(t["sys_users"], KEY, "users"), KEY, "left")
     out = out.join(promotion.count_by(t["sys_settings"], KEY, "settings"), KEY, "left")
     out = out.join(promotion.count_by(t["sys_files"], KEY, "files"), KEY, "left")

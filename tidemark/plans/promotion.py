@@ -145,6 +145,12 @@ def protected_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataF
     return out.distinct()
 
 
+def publish(spark: SparkSession, staged: str, pairs: DataFrame, mode: str) -> None:
+    """Make staged tables count for the listed pairs, and for no others. The marker comes last."""
+    sinks.write_table(pairs, f"{staged}/_pairs")
+    sinks.write_marker(spark, f"{staged}/_PUBLISHED.json", {"mode": mode})
+
+
 @dataclass
 class ContentPromotion:
     """A content-mode promotion of many pairs: tables, rejects and where they went."""
@@ -163,8 +169,10 @@ def content_promotion(spark: SparkSession, fleet: Fleet, pairs: DataFrame, pair_
     """Back up each target, keep its protected rows, replace the rest from the source.
 
     With ``tolerant`` rows are judged on the way in and the pair fails when
-    null and invalid rejects exceed ``threshold``; failed pairs publish
-    nothing. Without it every source row loads, each id once.
+    null and invalid rejects exceed ``threshold``. Without it every source
+    row loads, each id once. A pair also fails when its backup is empty or
+    its staged users or settings differ from the before image. Failed pairs
+    publish nothing.
     """
     pair_cols = list(pair_cols)
     pairs = materialize(pairs)
@@ -194,12 +202,19 @@ def content_promotion(spark: SparkSession, fleet: Fleet, pairs: DataFrame, pair_
         F.coalesce("_empty", F.lit(False)).alias("empty_backup"),
     )
     counts = materialize(counts.withColumn("failed", F.col("over_threshold") | F.col("empty_backup")))
-    ok = counts.filter(~F.col("failed")).select(*pair_cols)
+    going = counts.filter(~F.col("failed"))
+    ok = going.select(*pair_cols)
     staged = f"{work}/staged"
     sinks.write_tables({n: join_small(df, ok, pair_cols, "left_semi") for n, df in tables.items()}, staged)
     if rejects is not None:
         sinks.write_table(rejects, f"{work}/rejects")
-    sinks.write_marker(spark, f"{staged}/_PUBLISHED.json", {"mode": "content"})
+    owners = going.select(*pair_cols, *[c for c in ("project_id",) if c not in pair_cols], F.col("target_env").alias("env"))
+    kept = {n: spark.read.parquet(f"{staged}/{n}") for n in protected_names("content") if n in tables}
+    before = {n: spark.read.parquet(f"{work}/before/{n}").join(owners, ENV).select(*df.columns) for n, df in kept.items()}
+    changed = protected_changes(before, kept, pair_cols).withColumn("_changed", F.lit(True))
+    counts = materialize(counts.join(changed, pair_cols, "left").withColumn(
+        "failed", F.col("failed") | F.coalesce("_changed", F.lit(False))).drop("_changed"))
+    publish(spark, staged, counts.filter(~F.col("failed")).select(*pair_cols), "content")
     return ContentPromotion(pair_cols, tables, rejects, counts, backup, f"{work}/before", staged)
 
 
