@@ -15,9 +15,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import REMEMBERED_WORDS, Lexicon, slices, texts, tokenizer_file
+from tidemark.llm.batches import Lexicon, slices, texts, tokenizer_file
 
 WINDOW = 2048
+# Words, and parts of words, whose ids a worker remembers. More of them save time and take memory.
+REMEMBERED = 100_000
 END_OF_DOCUMENT = 1
 # What a cut costs, in padding tokens: none at a document's end, little at a sentence's, most inside a sentence.
 SENTENCE_PENALTY = 1
@@ -55,7 +57,7 @@ def word_encoder(path: str):
     known: dict[str, list[int]] = {}
 
     def encode(words: list[bytes]) -> list[list[int]]:
-        if len(known) > REMEMBERED_WORDS:
+        if len(known) > REMEMBERED:
             known.clear()
         out = []
         for raw in words:
@@ -147,7 +149,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, window: int) -> Iterator
     def codes(words: list[bytes]) -> list[list[int]]:
         return [ids if word else [END_OF_DOCUMENT] for word, ids in zip(words, encode(words), strict=True)]
 
-    lexicon = Lexicon(codes)
+    lexicon = Lexicon(codes, REMEMBERED)
     closing = np.array([ids[-1] for ids in encode([b".", b"!", b"?"])])
     sequence = TaskContext.get().partitionId() << 33
     # Tokens that lie in no finished window yet, and for each document with such tokens: id, tokens, those before.
