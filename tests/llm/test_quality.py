@@ -35,5 +35,24 @@ def test_prose_is_kept_and_symbol_soup_is_not(spark):
     assert kept == {1: True, 2: False}
 
 
+def test_symbol_riddled_words_and_tables_are_dropped(spark):
+    """Texts made up for the test: the same words plain, each with symbols after it, and as cells of a table."""
+    words = {
+        "en": "people often wonder whether longer evenings make better readers although nobody measured that properly before"
+              " yesterday when several libraries finally published their numbers for every season",
+        "de": "viele Leute fragen sich ob lange Abende bessere Leser machen obwohl das bisher niemand richtig gemessen hat"
+              " bis gestern mehrere Büchereien endlich ihre Zahlen für jede Jahreszeit nannten",
+    }
+    rows = []
+    for lang, text in words.items():
+        plain = text.split()
+        marked = " ".join(word + "#$%&*"[k % 5] * 3 + "$#&%*"[k % 5] * 3 for k, word in enumerate(plain))
+        rows += [(f"{lang} prose", f"{text}.", lang), (f"{lang} symbols", marked, lang), (f"{lang} table", " | ".join(plain), lang)]
+    frame = spark.createDataFrame([(k, *row[1:]) for k, row in enumerate(rows)], "doc_id long, text string, lang string")
+    found = {rows[r.doc_id][0]: r for r in quality.measure_quality(frame).collect()}
+    assert not any(r.base_failed for r in found.values())
+    assert {name for name, r in found.items() if r.kept} == {"en prose", "de prose"}
+
+
 def test_empty_table(odd_documents):
     assert quality.measure_quality(odd_documents.limit(0)).count() == 0

@@ -16,21 +16,25 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 
-# Rejection bands by language: characters per token at least, share of byte-fallback tokens at most, and
-# entropy of the text's tokens at least, as a share of the greatest entropy that as many tokens can have.
+# Rejection bands by language: characters per token at least, share of byte-fallback tokens at most, entropy of the
+# text's tokens at least, as a share of the greatest entropy that as many tokens can have, tokens per word at most, and
+# share of the most frequent token at most. The limits lie just outside of what labelled good prose has. Entropy falls
+# with a text's length, so its limit leaves room for texts longer than those measured.
 BANDS = {
-    "en": (1.6, 0.2, 0.30),
-    "de": (1.6, 0.2, 0.30),
-    "fr": (1.4, 0.2, 0.30),
-    "es": (1.4, 0.2, 0.30),
+    "en": (1.6, 0.1, 0.30, 3.3, 0.14),
+    "de": (1.6, 0.1, 0.30, 3.4, 0.14),
+    "fr": (1.5, 0.1, 0.30, 3.6, 0.14),
+    "es": (1.6, 0.1, 0.30, 3.5, 0.14),
 }
-# Scripts that the vocabulary covers letter by letter, or only by bytes, need a band of their own.
-OTHER_LANGUAGES = (0.25, 0.95, 0.25)
+# Scripts that the vocabulary covers letter by letter, or only by bytes, need a band of their own. Some don't part words.
+OTHER_LANGUAGES = (0.25, 0.95, 0.25, np.inf, 0.5)
+# Tokens that don't count as a text's most frequent one: many short sentences are no table.
+SENTENCE_MARKS = [".", ","]
 
 SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " base_failed boolean, chars_per_token double, byte_share double, entropy double, symbols_per_word double,"
-    " kept boolean"
+    " base_failed boolean, chars_per_token double, byte_share double, entropy double, tokens_per_word double,"
+    " top_token_share double, symbols_per_word double, kept boolean"
 )
 
 
@@ -59,17 +63,26 @@ def repeated_words(numbers: np.ndarray, document: np.ndarray, window: int = WIND
     return np.cumsum(edge[:-1]) > 0
 
 
-def token_entropy(tokens: np.ndarray, document: np.ndarray, documents: int, vocabulary: int) -> np.ndarray:
-    """Entropy of each document's tokens over the greatest that as many tokens can have; 1 below two tokens."""
+def token_spread(
+    tokens: np.ndarray, document: np.ndarray, documents: int, counted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How each document's tokens spread over the vocabulary.
+
+    First their entropy over the greatest that as many tokens can have, 1 below
+    two tokens. Then the share of the most frequent token among those that
+    ``counted``, with a flag for each of the vocabulary, admits.
+    """
     total = np.bincount(document, minlength=documents)
-    pair = np.sort(document * vocabulary + tokens)
+    pair = np.sort(document * len(counted) + tokens)
     first = np.flatnonzero(np.diff(pair, prepend=-1))
     times = np.diff(first, append=len(pair))
-    owner = pair[first] // vocabulary
+    owner, token = np.divmod(pair[first], len(counted))
     spread = np.bincount(owner, weights=times * np.log(times), minlength=documents)
     with np.errstate(divide="ignore", invalid="ignore"):
         entropy = 1 - spread / (total * np.log(total))
-    return np.where(total > 1, entropy, 1.0)
+    most = np.zeros(documents, np.int64)
+    np.maximum.at(most, owner, times * counted[token])
+    return np.where(total > 1, entropy, 1.0), most / np.maximum(1, total)
 
 
 def _judged(
@@ -81,6 +94,8 @@ def _judged(
     model = sentencepiece.SentencePieceProcessor(model_file=model_file)
     vocabulary = model.get_piece_size()
     by_bytes = np.array([model.is_byte(i) or model.is_unknown(i) for i in range(vocabulary)])
+    counted = np.ones(vocabulary, bool)
+    counted[[model.piece_to_id(start + mark) for mark in SENTENCE_MARKS for start in ("", "\u2581")]] = False
     lexicon = Lexicon(lambda words: model.encode([w.decode() for w in words], num_threads=1))
     other = np.ones(256, bool)
     other[list(SYMBOLS)] = False
@@ -101,14 +116,16 @@ def _judged(
         doubled = np.array([len(x) - len(set(x)) for x in lines], np.int64)
         fertility = chars / n_tokens
         byte_share = np.bincount(of_token, weights=by_bytes[tokens], minlength=len(split)) / n_tokens
-        entropy = token_entropy(tokens, of_token, len(split), vocabulary)
+        entropy, top_share = token_spread(tokens, of_token, len(split), counted)
+        per_word = n_tokens / np.maximum(1, n_words)
         failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
-        band = np.array([bands.get(lang, OTHER_LANGUAGES) for lang in batch.column("lang").to_pylist()]).reshape(-1, 3)
+        band = np.array([bands.get(lang, OTHER_LANGUAGES) for lang in batch.column("lang").to_pylist()]).reshape(-1, 5)
         fits = (fertility >= band[:, 0]) & (byte_share <= band[:, 1]) & (entropy >= band[:, 2])
+        fits &= (per_word <= band[:, 3]) & (top_share <= band[:, 4])
         yield batch, pa.RecordBatch.from_arrays(
             [batch.column("doc_id").cast(pa.int64()), *map(pa.array, (
                 n_words, chars, symbols, doubled, repeated, failed, fertility, byte_share, entropy,
-                symbols / np.maximum(1, n_words), ~failed & fits,
+                per_word, top_share, symbols / np.maximum(1, n_words), ~failed & fits,
             ))],
             names=[field.split()[0] for field in SCHEMA.split(", ")],
         )
@@ -120,9 +137,10 @@ def measure_quality(docs: DataFrame, model_file: str | None = None, bands: dict
     A word is a run of anything but ASCII white space. A text fails the base
     rules with fewer than 20 words, or when more than 30 % of its words lie in
     8-word windows that it repeats. The others are kept if characters per
-    token, the share of byte-fallback tokens and the entropy of the tokens
-    lie within the band of their language. Shouting, tables and runs of
-    symbols break into many short tokens, so they fall below the band.
+    token, the share of byte-fallback tokens, the entropy of the tokens, tokens
+    per word and the share of the most frequent token lie within the band of
+    their language. Words with runs of symbols have too many tokens, and in
+    tables the separator is too frequent. Full stops and commas don't count there.
 
     A null or empty text has no words and fails. A null or unknown language
     gets the widest band. Repeated rows are judged one by one, an empty table
