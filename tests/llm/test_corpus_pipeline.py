@@ -8,6 +8,20 @@ import corpus_pipeline
 from tests.llm.conftest import prose
 
 
+def test_repeated_rows_keep_their_text_once(spark):
+    """Rows delivered twice, copies without ids, and one id on two texts: each text is left once, and whole."""
+    rng = random.Random(13)
+    twice, nameless, copied, one, two = (prose(rng, 80) for _ in range(5))
+    rows = [(1, twice), (1, twice), (1, twice), (None, nameless), (None, nameless), (None, copied), (7, copied), (8, copied),
+            (9, one), (9, two), (10, two), (11, ""), (11, "")]
+    docs = spark.createDataFrame([(k, text, "en", "src", len(text)) for k, text in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    after = [(r.doc_id, r.text) for r in corpus_pipeline.cut_repeats(spark, kept.cache(), "").collect() if r.text]
+    assert sorted(after, key=str) == sorted([(1, twice), (None, nameless), (7, copied), (9, one), (9, two)], key=str)
+
+
 def test_each_stage_takes_effect(spark, tmp_path):
     rng = random.Random(12)
     good = [prose(rng, 150) for _ in range(260)]

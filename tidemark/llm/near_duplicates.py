@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
@@ -272,6 +272,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     rows come back each, an empty table gives an empty result, and further
     columns are ignored.
     """
+    return _grouped(docs).select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
+
+
+def _grouped(docs: DataFrame) -> DataFrame:
+    """Every row's id, text key and number of shingles, with the first row of its group and the group's number of rows.
+
+    ``first`` has the smallest id, or none if the whole group lacks ids. It is null for texts without shingles.
+    """
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     summaries = materialize(rows.mapInArrow(
         _summaries, "doc_id long, text_key long, n_shingles long, set_id long, part int, counts binary"
@@ -305,29 +313,40 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     for turn in range(STAR_ROUNDS + 1):
         pairs = _chosen_pairs(shared, labels, turn) if turn < STAR_ROUNDS else _all_pairs(shared, labels)
         labels = merge_components(labels, _links(pairs, sets))
-    first = documents.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
+    first = documents.where("set_id is not null").groupBy("set_id").agg(F.min(row).alias("first"), F.count("*").alias("rows"))
     placed = first.join(labels, first["set_id"] == labels["node"], "left").select(
-        "set_id", "doc_id", F.coalesce("component", "set_id").alias("component")
+        "set_id", "first", "rows", F.coalesce("component", "set_id").alias("component")
     )
     smallest = materialize(
-        placed.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-        .join(placed.select("component", "set_id"), "component").select("set_id", "component_id")
-    )
-    return documents.join(smallest, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
+        placed.groupBy("component").agg(F.min("first").alias("first"), F.sum("rows").alias("rows"))
+        .join(placed.select("component", "set_id"), "component").select("set_id", "first", "rows")
     )
+    return documents.join(smallest, "set_id", "left").select("doc_id", "text_key", "n_shingles", "first", "rows")
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, without those whose group has a smaller id.
+    """One row of each group of ``docs``, with all its columns: the one with the smallest id.
 
-    Rows that share an id stay or go together, and rows without an id stay.
+    Rows without an id come last. Of rows that share both id and text, any one
+    stays. Texts without shingles are in no group, so all of them stay.
     """
-    repeated = materialize(near_duplicates(docs).where("doc_id <> component_id").select("doc_id").distinct())
-    listed = probably_in(repeated.select(F.xxhash64("doc_id").alias("id_key")), "id_key")(
-        F.xxhash64(F.col("doc_id").cast("long"))
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_key") == F.col("first.text_key"))
+    # Rows that go, and first rows that came more than once.
+    listed = materialize(
+        _grouped(docs).where("rows > 1").groupBy("doc_id", "text_key", stays.alias("stays")).agg(F.count("*").alias("times"))
+        .where("not stays or times > 1").select(F.col("doc_id").alias("id"), F.col("text_key").alias("key"), "stays")
     )
-    return docs.where(~listed).unionAll(docs.where(listed).join(repeated, "doc_id", "left_anti").select(*docs.columns))
+    keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
+
+    def probably(rows: DataFrame) -> Column:
+        return probably_in(rows.select(F.xxhash64("id", "key").alias("row_key")), "row_key")(F.xxhash64("doc_id", "text_key"))
+
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    some, again = probably(listed), listed.where("stays")
+    others = keyed.where(~some).unionAll(keyed.where(some).join(listed, same, "left_anti")).select("row")
+    once = keyed.where(probably(again)).join(again, same, "left_semi").groupBy("doc_id", "text_key").agg(F.any_value("row").alias("row"))
+    return others.unionAll(once.select("row")).select("row.*")
 
 
 def _sets_of(rows: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
