@@ -47,6 +47,26 @@ def test_shared_lines_go_between_neighbours(spark):
     assert html_text.extract_text(frame.limit(0)).count() == 0
 
 
+def test_long_menus_go_and_copied_articles_stay(spark):
+    menu = [f"<div>Section {k} of the site</div>" for k in range(12)]
+    own = {k: [f"Report {k} opens.", f"It goes on with {k}.", f"So ends {k}."] for k in range(8)}
+    own[5] = [*own[4][:2], "Printed."]
+    rows = [(k, f"http://a.example/{k}", "".join([*menu[:6], *(f"<div>{x}</div>" for x in lines), *menu[6:]])) for k, lines in own.items()]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    assert {r.page_id: r.text for r in html_text.extract_text(frame).collect()} == {k: " ".join(x) for k, x in own.items()}
+
+
+def test_copies_alone_on_their_host_stay():
+    lines = [f"Line {k} of a long report." for k in range(20)]
+    pages = [html_text.Page(k, None, "a.example", f"/{k}", [*lines, f"Copy {k}"], [False] * 21) for k in range(4)]
+    assert html_text.main_text(pages[0], pages[1:]) == " ".join(pages[0].lines)
+
+
+def test_wrappers_named_after_their_layout_stay():
+    for name in ("no-sidebar", "with-sidebar", "has_sidebar"):
+        assert text_of(f'<div class="{name}"><p>Text</p><div class="left-sidebar">Links</div></div>') == "Text"
+
+
 def test_alignment_is_longest():
     rng = random.Random(4)
     for _ in range(200):

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import chain, zip_longest
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -31,6 +33,8 @@ ASIDE_NAMES = frozenset(
     " notice notices pager pagination popup promo promoted promotion related replies reply search share sharing"
     " sidebar signup social sponsor sponsored subscribe toolbar widget complementary alert".split()
 )
+# A name that begins so tells how a wrapper is laid out, as "no-sidebar" does, and not what it holds.
+LAYOUT_NAMES = frozenset("no not with without has have".split())
 MAIN = frozenset(["article", "main"])
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements inside a line of text; every other one begins a new line.
@@ -38,8 +42,12 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike"
     " strong sub sup time tt u var wbr".split()
 )
-# Pages that share more than this part of their lines are copies: what they share says nothing about the site.
+# Pages on either side that tell which lines are the site's: those that most of them have.
+NEARBY = 8
+# Two pages that share more than this part of their text, beyond the site's lines, are copies and keep it.
 COPY_SHARE = 0.5
+# If most nearby pages have more than this part of a page's text, they are copies of it, and none of it is the site's.
+SITE_SHARE = 0.9
 
 
 @dataclass
@@ -94,7 +102,7 @@ def read_lines(html: str) -> tuple[list[str], list[bool]]:
                 _, left_out, inside = stack[-1]
             aside = name in ASIDE or name not in ("html", "body") and _is_aside(name, found[3])
             if name in MAIN and not aside and not any(main) and not any(e[0] in ASIDE for e in stack):
-                left_out = False  # a wrapper's name, such as "no-sidebar", doesn't hide the article
+                left_out = False  # a wrapper's name, such as "sidebar-left", doesn't hide the article
             stack.append((name, left_out or aside, inside or name in MAIN and not aside))
     if not stack[-1][1]:
         words.append(unescape(html[at:]))
@@ -106,7 +114,10 @@ def _is_aside(name: str, attributes: str) -> bool:
     if "=" not in attributes:
         return False
     names = " ".join(a or b or c for a, b, c in NAMED.findall(attributes)).lower()
-    return any(not ASIDE_NAMES.isdisjoint((parts := re.split("[-_:]", word))[:1] + parts[-1:]) for word in names.split())
+    return any(
+        (parts := re.split("[-_:]", word))[0] not in LAYOUT_NAMES and not ASIDE_NAMES.isdisjoint(parts[:1] + parts[-1:])
+        for word in names.split()
+    )
 
 
 def shared_lines(one: list[str], other: list[str]) -> set[int]:
@@ -136,19 +147,36 @@ def shared_lines(one: list[str], other: list[str]) -> set[int]:
     return found
 
 
+def repeated_lines(page: Page, near: list[Page]) -> set[int]:
+    """Indexes of the page's lines that belong to its site, from pages of the same host, the closest first.
+
+    Lines that most of the further pages have are the site's. What the page
+    shares with its nearest neighbour beyond them is a menu of their section,
+    or, if it is most of the page's remaining text, an article that both hold.
+    """
+    nearest = max(near, key=lambda other: len(commonprefix([other.path, page.path])))
+    further = [other for other in near if other is not nearest]
+    own = set(page.lines)
+    times = Counter(line for other in further for line in own.intersection(other.lines))
+    site = {k for k, line in enumerate(page.lines) if 2 * times[line] > len(further)}
+
+    def size(found: set[int]) -> int:
+        return sum(len(page.lines[k]) for k in found)
+
+    total = sum(map(len, page.lines))
+    if size(site) > SITE_SHARE * total:
+        site = set()
+    beyond = shared_lines(page.lines, nearest.lines) - site
+    return site if size(beyond) > COPY_SHARE * (total - size(site)) else site | beyond
+
+
 def main_text(page: Page, neighbours: list[Page]) -> str:
-    """The page's article; lines that it shares with its nearest neighbour go, unless they are declared article text."""
+    """The page's declared article, or else its lines without those that belong to its site."""
+    if any(page.main):
+        return " ".join(line for line, main in zip(page.lines, page.main, strict=True) if main)
     near = [other for other in neighbours if other.host == page.host and page.host]
-    shared: set[int] = set()
-    if near:
-        nearest = max(near, key=lambda other: len(commonprefix([other.path, page.path])))
-        shared = shared_lines(page.lines, nearest.lines)
-        if len(shared) > COPY_SHARE * len(page.lines):
-            shared = set()
-    declared = any(page.main)
-    return " ".join(
-        line for k, line in enumerate(page.lines) if page.main[k] or not declared and k not in shared
-    )
+    repeated = repeated_lines(page, near) if near else set()
+    return " ".join(line for k, line in enumerate(page.lines) if k not in repeated)
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,14 +187,14 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield Page(row["page_id"], row["url"], row["host"], row["path"], lines, main)
 
     def rows() -> Iterator[tuple]:
-        before = page = None
-        for after in pages():
-            if page:
-                text = main_text(page, [other for other in (before, after) if other])
-                yield page.page_id, page.url, text
-            before, page = page, after
-        if page:
-            yield page.page_id, page.url, main_text(page, [before] if before else [])
+        before: deque[Page] = deque(maxlen=NEARBY)
+        after: deque[Page] = deque()
+        for page in chain(pages(), [None] * NEARBY):
+            after.append(page)
+            if len(after) > NEARBY and (current := after.popleft()):
+                pairs = zip_longest(reversed(before), after)
+                yield current.page_id, current.url, main_text(current, [other for pair in pairs for other in pair if other])
+                before.append(current)
 
     ready: list[tuple] = []
     size = 0
@@ -193,12 +221,12 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Main text of every row of ``pages`` (page_id, url, html).
 
     Pages are sorted by host and path, so that neighbours by URL meet in one
-    task and a large host spreads over many. Each page is aligned with the
-    nearer of its two neighbours by the longest common subsequence of their
-    lines, and the lines they share are deleted: menus and notices repeat from
-    page to page. Text inside a declared article or main element stays even if
-    shared, since pages quote and copy each other, and then nothing outside of
-    it counts. Menus, headers, footers, sidebars, notices, adverts, forms,
+    task and a large host spreads over many. A page that declares an article or
+    main element gives the text inside, even if other pages have it too. From
+    others, lines that most nearby pages of the host have are deleted. Then the
+    page is aligned with the nearer of its two neighbours by the longest common
+    subsequence of their lines, and the lines they share are deleted, unless
+    they are most of what is left: then the pages are copies. Menus, headers, footers, sidebars, notices, adverts, forms,
     scripts, styles and reader comments go by their element or name.
 
     White space in a line becomes one space, and lines are joined by one. Null
