@@ -67,5 +67,15 @@ def test_cuts_have_the_least_cost():
         assert sum(cost(position[b] - position[a], penalty[b]) for a, b in itertools.pairwise(cuts)) == min(every)
 
 
+def test_sequences_fill_up(spark):
+    text = "A few plain words make a sentence. " * 40
+    frame = spark.createDataFrame([(k, text[k:]) for k in range(100)], "doc_id long, text string").coalesce(1)
+    length = defaultdict(int)
+    for r in packing.pack_documents(frame).collect():
+        length[r.sequence_id] += r.length
+    *others, _ = (length[k] for k in sorted(length))
+    assert min(others) > 0.8 * packing.WINDOW
+
+
 def test_empty_table(odd_documents):
     assert packing.pack_documents(odd_documents.limit(0)).count() == 0

@@ -91,21 +91,23 @@ def byte_letters() -> list[str]:
     return [chr(b if b in plain else next(rest)) for b in range(256)]
 
 
-def choose_cuts(position: np.ndarray, penalty: np.ndarray, window: int = WINDOW) -> np.ndarray:
+def choose_cuts(position: np.ndarray, penalty: np.ndarray, window: int = WINDOW, last_only: bool = False) -> np.ndarray:
     """Indexes of the chosen cuts, the first and last candidate included.
 
     ``position`` ascends from 0 and has no gap over ``window``. A window from i
     to j costs ``window - length`` of padding, none if its length is a power of
-    two, plus j's penalty. Without the powers the best i is the one with the
+    two, plus j's penalty. With ``last_only`` no window but the last gets short
+    for free, so that the others fill up. Without the powers the best i is the one with the
     least cost(i) + position(i) within reach, which a monotone queue keeps in
     front, so each candidate is handled once.
     """
     exact: dict[int, list[int]] = {}
-    size = 1
+    size, first = 1, len(position) - 1 if last_only else 0
     while size < window:
-        at = np.searchsorted(position, position - size)
-        for j in np.flatnonzero(position[at] == position - size).tolist():
-            exact.setdefault(j, []).append(int(at[j]))
+        begins = position[first:] - size
+        at = np.searchsorted(position, begins)
+        for j in np.flatnonzero(position[at] == begins).tolist():
+            exact.setdefault(first + j, []).append(int(at[j]))
         size *= 2
     places, penalties = position.tolist(), penalty.tolist()
     cost, before = [0] * len(places), [0] * len(places)
@@ -161,7 +163,7 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, window: int) -> Iterator
         length = np.array([total - start for _, total, start in open_docs], np.int64)
         stops = np.cumsum(length)
         position, penalty = candidates(ends, stops)
-        cuts = position[choose_cuts(position, penalty, window)]
+        cuts = position[choose_cuts(position, penalty, window, last_only=True)]
         if not last:
             cuts = cuts[: max(1, len(cuts) - 2)]  # the last windows wait for the documents that follow
         done = cuts[-1]
