@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from tests.llm.conftest import prose
 from tidemark.llm import near_duplicates
@@ -80,6 +81,19 @@ def test_sketches_never_exceed_the_difference():
     assert near_duplicates.least_difference(*[near_duplicates.parity_sketch(one)] * 2) == 0
 
 
+def test_copies_send_each_key_once(spark):
+    def keys(batches):
+        for batch in batches:
+            size = [len(text) for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array([1] * len(size), pa.int64()), pa.array(size, pa.int64()), pa.array(size, pa.int32())],
+                                             ["key", "set_id", "n_shingles"])
+
+    texts = ["same"] * 50 + ["SAME", "other", "a third"]
+    frame = spark.createDataFrame([(text, hash(text) % 10**9, len(text)) for text in texts], "text string, text_key long, set_id long")
+    index = near_duplicates._index(frame.repartition(4), near_duplicates._copied(frame), keys)
+    assert sorted(r.set_id for r in index.collect()) == [4, 5, 7]
+
+
 def test_odd_rows(odd_documents):
     assert near_duplicates.near_duplicates(odd_documents).count() == odd_documents.count()
     assert near_duplicates.near_duplicates(odd_documents.limit(0)).count() == 0

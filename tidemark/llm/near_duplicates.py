@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -137,8 +137,24 @@ def signatures(shingles: np.ndarray, sketch: np.ndarray, frequent_from: float) -
     return np.concatenate(keys)
 
 
+def _copied(documents: DataFrame) -> DataFrame:
+    """Text keys of the sets that several rows have."""
+    texts_of = documents.where("set_id is not null").groupBy("set_id", "text_key").count()
+    rows = F.sum("count").over(Window.partitionBy("set_id"))
+    return texts_of.withColumn("rows", rows).where("rows > 1").select("text_key")
+
+
+def _index(rows: DataFrame, copied: DataFrame, keys: Callable) -> DataFrame:
+    """The index keys of every set, once each. Only those of copied texts are compared for that."""
+    listed = probably_in(copied, "text_key")(F.col("text_key"))
+    single, several = (
+        rows.where(which).select("text").mapInArrow(keys, "key long, set_id long, n_shingles int") for which in (~listed, listed)
+    )
+    return single.unionAll(several.distinct())
+
+
 def _met(keyed: DataFrame) -> DataFrame:
-    """Rows whose key belongs to two sets or more, with the number of rows of the key."""
+    """Rows whose key belongs to two sets or more, with the number of sets of the key."""
     key = Window.partitionBy("key")
     ends = keyed.withColumn("least", F.min("set_id").over(key)).withColumn("most", F.max("set_id").over(key))
     return ends.withColumn("rows", F.count("*").over(key)).where("least <> most").drop("least", "most")
@@ -306,7 +322,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
                 ["key", "set_id", "n_shingles"],
             )
 
-    met = _met(rows.select("text").mapInArrow(keys, "key long, set_id long, n_shingles int")).distinct()
+    met = _met(_index(rows, _copied(documents), keys))
     shared = materialize(_met(_first_keys(met)).drop("rows"))
     labels = materialize(shared.select(F.col("set_id").alias("node")).distinct().withColumn("component", F.col("node")))
     sets = _sets_of(rows, documents, labels)
