@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-import glob
-import os
-
 from tests.test_schema_diff_python import py_current, py_diff
 from tidemark import jobs
 from tidemark.plans import migrate
-from tidemark.session import new_run_dir
-from tidemark.sources.fleet import Fleet
 
 
 def test_changes_and_withheld(spark, sf001):
@@ -29,25 +24,3 @@ def test_changes_and_withheld(spark, sf001):
         assert row["changes"] == len(diff)
         assert row["withheld"] == (0 if req["allow_drop"] else drops)
         assert (row["status"] == "unchanged") == (len(diff) == 0)
-
-
-def test_all_tables_of_a_target_are_published_together(spark, sf001):
-    fleet, work = Fleet(spark, sf001), new_run_dir(spark, "schema")
-    reqs = migrate.mode_requests(fleet, "schema")
-    result = migrate.migrate_schema(spark, fleet, reqs, work)
-    applied = {r["request_id"]: (r["project_id"], r["target_env"]) for r in result.collect() if r["status"] == "applied"}
-    (staged,) = glob.glob(f"{work.removeprefix('file:')}/attempt-*/staged")
-    assert os.path.exists(f"{staged}/_PUBLISHED.json")
-    assert {r[0] for r in spark.read.parquet(f"{staged}/_pairs").collect()} == set(applied)
-    targets = spark.createDataFrame(sorted(set(applied.values())), "project_id long, env string")
-    for name, table in fleet.stored_tables().items():
-        if name != "posts":
-            expected = table.join(targets, ["project_id", "env"], "left_semi")
-            written = spark.read.parquet(f"{staged}/{name}").select(*expected.columns)
-            assert written.exceptAll(expected).isEmpty() and expected.exceptAll(written).isEmpty()
-    ids = {(r[0], r[1]): r[2] for r in fleet.posts.groupBy("project_id", "env").count().collect()}
-    written = {}
-    for path in glob.glob(f"{staged}/posts/plan-*"):
-        for r in spark.read.parquet(path).groupBy("project_id", "env").count().collect():
-            written.setdefault((r[0], r[1]), set()).add(r[2])
-    assert written == {t: {ids[t]} for t in applied.values() if t in ids}

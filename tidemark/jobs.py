@@ -234,20 +234,23 @@ def apply_schema(spark: SparkSession, root: str, allow_drop: bool = False) -> Da
     folder (withheld columns kept); a pair with any failing value is left
     untouched.
     """
+    from tidemark.functions.joins import join_small
     from tidemark.operators import conform
     from tidemark.operators.schema_diff import FleetSchemas
-    from tidemark.plans.migrate import _write_conformed
     from tidemark.session import new_run_dir
 
     f = _fleet(spark, root)
     fleet = FleetSchemas(f.snapshots)
-    pairs = fleet.pairs.withColumn("target_env", F.lit("prod"))
-    plan = materialize(conform.apply_schema_plan(fleet.frames, pairs, f.posts, ["project_id"], allow_drop))
-    status = plan.groupBy("project_id").agg(F.sum("failing").alias("_failing")).select(
-        "project_id", F.lit("prod").alias("target_env"),
-        F.when(F.col("_failing") > 0, F.lit("failed")).otherwise(F.lit("applied")).alias("status"))
-    dest = new_run_dir(spark, "conformed")
-    _write_conformed(spark, f, status, plan, dest, key=["project_id"])
+    key = ["project_id"]
+    pairs = materialize(fleet.pairs.withColumn("target_env", F.lit("prod")))
+    plan = materialize(conform.apply_schema_plan(fleet.frames, pairs, f.posts, key, allow_drop))
+    failed = plan.where("failing > 0").select(*key).distinct()
+    rules = conform.definition_rules(fleet.frames, pairs.join(failed, key, "left_anti"), key, "posts", F.lit(not allow_drop))
+    rows = join_small(f.posts.where("env = 'prod'"), materialize(rules), key)
+    conformed = rows.select(*[
+        F.col(c.name) if c.name in ("id", "project_id", "env") else conform.conformed_value(c.name, c.dataType, F.col("_rules"))
+        for c in f.posts.schema])
+    conformed.write.mode("error").parquet(new_run_dir(spark, "conformed"))
     return plan.select("project_id", "field", "action", "failing")
 
 
@@ -510,3 +513,29 @@ def reject_reasons(spark: SparkSession, root: str) -> DataFrame:
 
     f = _fleet(spark, root)
     return transfer.reject_reasons(_pairs(f), f.stored_tables(), ["project_id"])
+
+
+# Previews of a promotion.
+
+def content_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Every post, translation and file that staging would add to, change in or remove from prod."""
+    from tidemark.operators import compare
+
+    f = _fleet(spark, root)
+    return compare.content_diff(_pairs(f), f.stored_tables())
+
+
+def lost_edits(spark: SparkSession, root: str) -> DataFrame:
+    """Work on prod's posts that promoting staging would destroy."""
+    from tidemark.operators import compare
+
+    f = _fleet(spark, root)
+    return compare.lost_edits(_pairs(f), f.posts)
+
+
+def assets_to_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Stored files to copy from staging's storage to prod's after a content migration."""
+    from tidemark.operators import compare
+
+    f = _fleet(spark, root)
+    return compare.assets_to_copy(_pairs(f), f.files)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.session import materialize
+from tidemark.session import in_parallel, materialize
 from tidemark.functions.docs import clean_text, has_key, is_json_false_or_null, is_object, json_text, vget
 
 SNAPSHOT_KEY = ["snapshot_id", "project_id", "env"]
@@ -18,15 +18,20 @@ FIELD_ATTRS = ("type", "data_type", "nullable", "is_key", "default_value", "nume
                "numeric_scale", "max_length")
 
 
+# Closes the list that a document is parsed in; no document holds it.
+LIST_END = "end of the document"
+
+
 def sole_value(text: Column) -> Column:
     """The JSON value that a text consists of; null if anything but white space follows it.
 
-    The parser stops after a value, but not inside a list or an object; text
-    that closes the one early is an error in the other.
+    The parser stops after a value, so the text is read as the first of two list
+    elements. Text that ends the list early, or adds elements, leaves the
+    second one different.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    named = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(named.isNotNull() & vget(listed, "$[1]").isNull(), vget(listed, "$[0]"))
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{LIST_END}"]')))
+    alone = vget(listed, "$[1]", "string").eqNullSafe(F.lit(LIST_END)) & vget(listed, "$[2]").isNull()
+    return F.when(alone, vget(listed, "$[0]"))
 
 
 def parse_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -177,9 +182,11 @@ class SchemaFrames:
     def __init__(self, snapshots: DataFrame, parsed: DataFrame | None = None):
         self.parsed = parsed_once(snapshots) if parsed is None else parsed
         docs = usable_documents(snapshots, self.parsed)
-        self.collections = materialize(snapshot_collections(docs))
-        self.fields = materialize(snapshot_fields(docs))
-        self.relations = materialize(snapshot_relations(docs))
+        self.collections, self.fields, self.relations = in_parallel([
+            lambda: materialize(snapshot_collections(docs)),
+            lambda: materialize(snapshot_fields(docs)),
+            lambda: materialize(snapshot_relations(docs)),
+        ])
 
     def latest(self) -> DataFrame:
         return latest_snapshot(None, self.parsed)

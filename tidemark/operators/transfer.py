@@ -39,13 +39,13 @@ def registry_pairs(registry: DataFrame, source_env: str = "staging", target_env:
     )
 
 
-def side_rows(pairs: DataFrame, df: DataFrame, side: str, pair_cols: Sequence[str]) -> DataFrame:
+def side_rows(pairs: DataFrame, df: DataFrame, side: str, pair_cols: Sequence[str], size: int | None = None) -> DataFrame:
     """Rows of each pair's source or target environment, tagged with the pair."""
     extra = [c for c in pair_cols if c != "project_id"]
     p = pairs.select(*extra, F.col("project_id").alias("_pp"), F.col(f"{side}_env").alias("_pe"),
                      F.col("target_env").alias("_te"))
     joined = join_small(df, p, (F.col("project_id") == F.col("_pp")) & (F.col("env") == F.col("_pe")),
-                        size=small_size(pairs))
+                        size=small_size(pairs) if size is None else size)
     return joined.drop("_pp", "_pe")
 
 

@@ -1,49 +1,68 @@
-"""The three migration modes, the request queue and its restart.
-
-Requests of one mode run as one batch of Spark jobs, whatever their
-number: every step joins the request frame with the fleet's tables, so the
-work grows with the data, not with a driver loop. Each request is judged
-on the given tables, independently of the others. A batch writes its
-backup first, stages its tables, and publishes them with one marker file
-written last, so a target is never half-published.
+"""The three migration modes, the request queue, its restart and its replay.
+
+Requests run in batches, whatever their number and modes: every step joins the
+request frame with the fleet's tables, so the work grows with the data, not with
+a driver loop. A batch backs its targets up, decides per request, and stages the
+new tables in a folder of its own. Commits of the ledger then publish them, each
+target's tables at once. Tables that a migration leaves to the target are not
+copied; they stay where they are.
 """
 
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from tidemark.functions.joins import join_small
+from tidemark.functions.joins import join_small, small_size
 from tidemark.functions.uuids import normalize_uuid
 from tidemark.operators import conform, transfer
+from tidemark.operators.loads import judge_rows
+from tidemark.operators.policy import SYSTEM_PREFIX, USER_REF_COLUMNS, protected_names
 from tidemark.operators.requests import judge_requests, normalize_requests
-from tidemark.operators.schema_diff import diff_pairs
-from tidemark.operators.snapshots import SchemaFrames
+from tidemark.operators.schema_diff import RELATION_ATTRS, _side, diff_pairs
+from tidemark.operators.snapshots import FIELD_ATTRS, SchemaFrames
 from tidemark.plans import promotion
-from tidemark.session import apply_defaults, materialize, new_run_dir, work_root
+from tidemark.plans.ledger import REWRITTEN, SUCCESS, Ledger
+from tidemark.session import apply_defaults, in_parallel, materialize, new_run_dir, work_root
 from tidemark.sources import sinks
 from tidemark.sources.fleet import Fleet
 
 KEY = ["request_id"]
 QUEUE_COLUMNS = ("request_id", "project_id", "mode", "verdict", "status")
+REQUEST = ["request_id", "project_id", "source_env", "target_env", "mode", "allow_drop", "requested_at"]
+LOADED_TABLES = ("posts", "posts_translations", "sys_files")
+REJECT_SCHEMA = "request_id long, table_name string, id string, reason string, copies long, row string"
 
 
-def judged_requests(fleet: Fleet) -> DataFrame:
-    return judge_requests(normalize_requests(fleet.requests), fleet.registry)
+@dataclass(frozen=True)
+class Environments:
+    """What every environment holds at one moment: its tables and its current definition."""
+
+    tables: dict[str, DataFrame]
+    frames: SchemaFrames
+    latest: DataFrame
 
+    @classmethod
+    def given(cls, fleet: Fleet) -> Environments:
+        frames = SchemaFrames(fleet.snapshots)
+        latest = materialize(frames.latest().select("project_id", "env", "snapshot_id"))
+        return cls(fleet.stored_tables(), frames, latest)
 
-def mode_requests(fleet: Fleet, mode: str) -> DataFrame:
-    """Distinct requests with verdict ok that ask for ``mode``."""
-    reqs = judged_requests(fleet).filter((F.col("verdict") == "ok") & (F.col("mode") == mode))
-    return materialize(reqs.select("request_id", "project_id", "source_env", "target_env", "allow_drop", "requested_at"))
 
+def judged_requests(fleet: Fleet) -> DataFrame:
+    return judge_requests(normalize_requests(fleet.requests), fleet.registry)
 
-def _backup(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str) -> promotion.Backup:
-    """Back up every target of the batch, or reuse the backup a stopped run left."""
-    targets = reqs.select("project_id", F.col("target_env").alias("env")).distinct()
-    return promotion.backup_once(spark, fleet.stored_tables(), targets, f"{work}/backup")
+
+def accepted_requests(judged: DataFrame, mode: str | None = None) -> DataFrame:
+    """Requests with verdict ok, of one mode or of all, each with its turn among those for the same target."""
+    order = Window.partitionBy("project_id", "target_env").orderBy("requested_at", "request_id")
+    ok = judged.where((F.col("verdict") == "ok") & (F.lit(mode is None) | (F.col("mode") == mode)))
+    return ok.select(*REQUEST).withColumn("turn", F.row_number().over(order))
 
 
 def _with_snapshots(reqs: DataFrame, latest: DataFrame) -> DataFrame:
@@ -52,235 +71,344 @@ def _with_snapshots(reqs: DataFrame, latest: DataFrame) -> DataFrame:
     return reqs.join(s, ["project_id", "source_env"], "left").join(t, ["project_id", "target_env"], "left")
 
 
-def schema_plan(fleet: Fleet, reqs: DataFrame) -> tuple[DataFrame, SchemaFrames, DataFrame]:
-    """Per request: changes, withheld drops and cast failures of applying the source schema."""
-    frames = SchemaFrames(fleet.snapshots)
-    latest = frames.latest()
-    pairs = _with_snapshots(reqs, latest)
-    both = pairs.filter(F.col("source_snapshot").isNotNull() & F.col("target_snapshot").isNotNull())
-    diff = diff_pairs(frames, both, KEY)
-    allow = F.col("allow_drop")
+def schema_plan(now: Environments, pairs: DataFrame, size: int) -> DataFrame:
+    """Per request of the schema and full modes: changes, withheld drops, cast failures and the status they lead to."""
+    pairs = pairs.where("mode != 'content'")
+    has_pair = F.col("source_snapshot").isNotNull() & F.col("target_snapshot").isNotNull()
+    both = pairs.where(has_pair)
+    diff = diff_pairs(now.frames, both, KEY)
     changes = diff.join(both.select(*KEY, "allow_drop"), KEY).groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("changes"),
-        F.count_if((F.col("change") == "drop") & ~allow).alias("withheld"),
-    )
-    actions = conform.apply_schema_plan(frames, both, fleet.posts, KEY, allow)
-    failing = actions.groupBy(*KEY).agg(F.sum("failing").alias("failing"))
-    plan = pairs.join(changes, KEY, "left").join(failing, KEY, "left")
-    has_pair = F.col("source_snapshot").isNotNull() & F.col("target_snapshot").isNotNull()
-    plan = plan.select(
-        *KEY, "project_id", "source_env", "target_env", "allow_drop",
-        F.when(has_pair, F.coalesce("changes", F.lit(0))).alias("changes"),
-        F.when(has_pair, F.coalesce("withheld", F.lit(0))).alias("withheld"),
-        F.coalesce("failing", F.lit(0)).alias("failing"),
-        has_pair.alias("has_pair"),
+        F.count_if((F.col("change") == "drop") & ~F.col("allow_drop")).alias("withheld"),
     )
+    target_rows = transfer.side_rows(both, now.tables["posts"], "target", KEY, size).drop("_te")
+    failures = conform.cast_failures(now.frames, both, target_rows, KEY, size=size).groupBy(*KEY).agg(F.sum("failing").alias("failing"))
+    plan = pairs.join(changes, KEY, "left").join(failures, KEY, "left")
     status = (
-        F.when(~F.col("has_pair"), F.lit("failed"))
-        .when(F.col("changes") == 0, F.lit("unchanged"))
-        .when(F.col("failing") > 0, F.lit("failed"))
-        .otherwise(F.lit("applied"))
+        F.when(~has_pair, "failed").when(F.col("changes").isNull(), "unchanged")
+        .when(F.col("failing") > 0, "failed").otherwise("applied")
     )
-    return plan.withColumn("status", status), frames, actions
+    return plan.select(*KEY, F.when(has_pair, F.coalesce("changes", F.lit(0))).alias("changes"),
+                       F.when(has_pair, F.coalesce("withheld", F.lit(0))).alias("withheld"), status.alias("schema_status"))
 
 
-def _write_conformed(spark: SparkSession, fleet: Fleet, plan: DataFrame, actions: DataFrame, staged: str,
-                     key: list[str] = KEY) -> None:
-    """Write the posts of each applied request's target, conformed to the source schema.
+def _load(pairs: DataFrame, size: int, name: str, df: DataFrame, rules: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The new rows of one stored table for every request that rewrites it, and the rows left out.
 
-    Only the small column plans come to the driver. The posts table is read
-    once, whatever the number of targets: its rows are split by column plan,
-    and each plan then casts only its own.
+    Schema mode conforms the target's own rows. The other modes take the
+    source's, each id once; content mode also turns away rows without an id or
+    with malformed references. Rows whose id occurs once, nearly all, are never
+    shuffled; a first pass over the ids alone finds the others.
     """
-    applied = plan.filter(F.col("status") == "applied").select(*key, "project_id", "target_env")
-    fields = actions.join(applied.select(*key), key, "left_semi").select(
-        *key, "field", "action", "s_data_type", "s_numeric_precision", "s_numeric_scale", "s_default_value"
+    key, columns = [*KEY, "id"], df.columns
+    own = F.col("mode") == "schema"
+    pairs = pairs.select(*KEY, "mode", F.col("project_id").alias("_p"), F.when(own, F.col("target_env")).otherwise(
+        F.col("source_env")).alias("_from"), F.col("target_env").alias("_te"))
+    if rules is not None:
+        pairs = materialize(pairs.join(rules, KEY, "left"))
+    here = (F.col("project_id") == F.col("_p")) & (F.col("env") == F.col("_from"))
+    sources = pairs.where(~own).select("_p", "_from").distinct()
+    ids = join_small(df.select("project_id", "env", "id"), sources, here, "left_semi", size=size)
+    repeated = materialize(ids.where("id is not null").groupBy("project_id", "env", "id").count().where("count > 1"))
+    marks = repeated.select("project_id", "env", "id", F.lit(True).alias("_repeated"))
+    marked = join_small(df, marks, ["project_id", "env", "id"], "left", size=small_size(repeated)).select(*columns, "_repeated")
+    rows = judge_rows(join_small(marked, pairs, here, size=size).withColumn("env", F.col("_te")), transfer.TABLE_RULES[name])
+    rows = rows.withColumn("reason", F.when(F.col("mode") == "content", F.col("reason")))
+    special = F.col("reason").isNotNull() | (F.col("_repeated").isNotNull() & ~own)
+    rest = [c for c in columns if c != "id"]
+    # Exact copies are added up before the shuffle; then the least version of each id is loaded.
+    versions = materialize(rows.where(special).groupBy(*key, *rest, "reason").agg(F.count(F.lit(1)).alias("copies")))
+    version = F.struct(*rest)
+    valid = versions.where("reason is null")
+    chosen = valid.groupBy(*key).agg(F.min(version).alias("_row"))
+    loaded = join_small(chosen.select(*key, "_row.*"), pairs, KEY, size=size)
+    left = valid.join(chosen, key).withColumn("copies", F.col("copies") - version.eqNullSafe(F.col("_row")).cast("int"))
+    rejects = versions.where("reason is not null").unionByName(
+        left.where("copies > 0").drop("_row").withColumn("reason", F.lit("duplicate_key")))
+    rejects = rejects.select(*KEY, F.lit(name).alias("table_name"), F.col("id").cast("string").alias("id"), "reason", "copies",
+                             F.to_json(F.struct(*columns)).alias("row"))
+    kept = [*columns, *KEY, "mode", *(["_rules"] if rules is not None else [])]
+    out = rows.where(~special).select(*kept).unionByName(loaded.select(*kept))
+    references = transfer.TABLE_RULES[name].uuid_columns
+    out = out.withColumns({c: F.when(F.col("mode") == "content", normalize_uuid(c)).otherwise(F.col(c)) for c in references})
+    if rules is not None:
+        fixed = {"id", "project_id", "env"}
+        out = out.select(*KEY, "mode", *[
+            F.col(f.name) if f.name in fixed else conform.conformed_value(f.name, f.dataType, F.col("_rules"))
+            for f in df.schema])
+    if name == "posts":
+        out = out.withColumns({c: F.when(F.col("mode") != "full", F.col(c)) for c in USER_REF_COLUMNS})
+    return out.select(*KEY, *columns), rejects
+
+
+def _rows_held(now: Environments, pairs: DataFrame, size: int) -> DataFrame:
+    """Per environment that the requests name, the rows of each of its tables."""
+    envs = pairs.select("project_id", F.explode(F.array("source_env", "target_env")).alias("env")).distinct()
+    counts = [
+        join_small(df.select("project_id", "env"), envs, ["project_id", "env"], "left_semi", size=2 * size)
+        .groupBy("project_id", "env").count().withColumn("name", F.lit(name))
+        for name, df in now.tables.items()
+    ]
+    return materialize(reduce(DataFrame.unionByName, counts).groupBy("project_id", "env").agg(
+        F.sum("count").alias("total"),
+        *[F.coalesce(F.sum(F.when(F.col("name") == name, F.col("count"))), F.lit(0)).alias(name) for name in now.tables]))
+
+
+def _decide(now: Environments, pairs: DataFrame, size: int) -> DataFrame:
+    """Each request with its plan, its target's row counts, and ``failed`` as far as known before the load."""
+    held, planned = in_parallel([lambda: _rows_held(now, pairs, size), lambda: materialize(schema_plan(now, pairs, size))])
+    exported = held.select("project_id", F.col("env").alias("source_env"),
+                           (F.col("posts") + F.col("posts_translations")).alias("exported"))
+    target = held.select("project_id", F.col("env").alias("target_env"), "total", "sys_users", "sys_settings", "sys_files")
+    plan = pairs.join(planned, KEY, "left").join(exported, ["project_id", "source_env"], "left").join(
+        target, ["project_id", "target_env"], "left")
+    # An empty backup or export stops a migration; an unchanged schema needs neither.
+    empty = F.coalesce("total", F.lit(0)) == 0
+    changing = F.coalesce(F.col("schema_status") != "unchanged", F.lit(True))
+    failed = (
+        F.when(F.col("mode") == "schema", (F.col("schema_status") == "failed") | (changing & empty))
+        .when(F.col("mode") == "full", (F.col("schema_status") == "failed") | empty | (F.coalesce("exported", F.lit(0)) == 0))
+        .otherwise(empty)
     )
-    by_request: dict = {}
-    for r in fields.collect():
-        by_request.setdefault(tuple(r[k] for k in key), []).append(r)
-    targets = {tuple(r[k] for k in key): (r["project_id"], r["target_env"]) for r in applied.collect()}
-    # Targets that share a column plan are conformed by one scan; plans are bounded by the schema
-    # variants in the fleet, not by the number of requests.
-    plans: dict = {}
-    for request_id, rows in sorted(by_request.items()):
-        spec, keep = [(c, None, None) for c in ("project_id", "env")], []
-        for r in sorted(rows, key=lambda r: r["field"]):
-            if r["action"] in ("keep", "cast", "add_default", "add_null"):
-                spec.append((r["field"], conform.spark_type(r["s_data_type"], r["s_numeric_precision"],
-                                                            r["s_numeric_scale"]), r["s_default_value"]))
-            elif r["action"] == "withheld":
-                keep.append(r["field"])
-        plans.setdefault((tuple(spec), tuple(keep)), []).append((request_id, targets[request_id]))
-    ordered = sorted(plans.items(), key=lambda kv: str(kv[1]))
-    chosen = [(n, *t) for n, (_, members) in enumerate(ordered) for t in sorted({t for _, t in members})]
-    if not chosen:
-        return
-    envs = spark.createDataFrame(chosen, "plan int, project_id long, env string")
-    split = join_small(fleet.posts, envs, ["project_id", "env"], size=len(chosen))
-    path = new_run_dir(spark, "frames")
-    split.write.mode("error").partitionBy("plan").parquet(path)
-    split = spark.read.schema(split.schema).parquet(path)
-    tables, owners = {}, {}
-    for n, ((spec, keep), members) in enumerate(ordered):
-        tables[f"plan-{n}"] = conform.conform(split.where(F.col("plan") == n), list(spec), list(keep))
-        owners[f"plan-{n}"] = [[list(k), list(t)] for k, t in members]
-    sinks.write_tables(tables, f"{staged}/posts")
-    sinks.write_marker(spark, f"{staged}/_PLANS.json", owners)
-
-
-def migrate_schema(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str) -> DataFrame:
-    """Schema mode: back up and conform each target whose schema differs from its source.
-
-    All tables of a target are published together. Only posts change; the
-    others are the target's own rows. Without an applied request nothing is
-    published.
+    return materialize(plan.withColumn("failed", failed))
+
+
+def _images(now: Environments, going: DataFrame, staged: dict[str, DataFrame], size: int) -> DataFrame:
+    """Per request, loaded image references that name a file the target has afterwards, and those that don't."""
+    refs = staged["posts_translations"].where("image is not null").groupBy(*KEY, normalize_uuid("image").alias("uuid")).count()
+    kept = transfer.side_rows(going.where("mode = 'full'"), now.tables["sys_files"].select("project_id", "env", "id"), "target", KEY, size)
+    files = kept.select(*KEY, "id").unionByName(staged["sys_files"].select(*KEY, "id"))
+    files = files.select(*KEY, normalize_uuid("id").alias("uuid")).where("uuid is not null").distinct().withColumn("found", F.lit(True))
+    return refs.join(files, [*KEY, "uuid"], "left").groupBy(*KEY).agg(
+        F.sum(F.when(F.col("found"), F.col("count"))).alias("working"),
+        F.sum(F.when(F.col("found").isNull(), F.col("count"))).alias("dangling"))
+
+
+def _definitions(frames: SchemaFrames, going: DataFrame) -> dict[str, DataFrame]:
+    """The schemas that targets have once their migration succeeds, numbered by the negated request.
+
+    The source's definition replaces the target's, but for system tables,
+    content mode's protected tables, and what a withheld drop keeps. Relations
+    to tables that are gone go with them.
     """
-    plan, _, actions = schema_plan(fleet, reqs)
-    plan = materialize(plan)
-    changed = plan.filter(F.col("status").isin("applied", "failed") & F.col("has_pair"))
-    if not changed.isEmpty():
-        _backup(spark, fleet, changed, work)
-    staged = f"{work}/attempt-{uuid.uuid4().hex}/staged"
-    applied = plan.filter(F.col("status") == "applied")
-    if not applied.isEmpty():
-        _write_conformed(spark, fleet, plan, actions, staged)
-        targets = materialize(applied.select("project_id", F.col("target_env").alias("env")).distinct())
-        others = {n: promotion.env_rows(df, targets) for n, df in fleet.stored_tables().items() if n != "posts"}
-        sinks.write_tables(others, staged)
-        promotion.publish(spark, staged, applied.select(*KEY), "schema")
-    return plan.select(*KEY, "project_id", "source_env", "target_env", "status", "changes", "withheld")
-
-
-def migrate_full(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str) -> DataFrame:
-    """Full mode: schema mode, then reload content from the source, scrub users, audit references."""
-    backup = _backup(spark, fleet, reqs, work)
-    plan, _, _ = schema_plan(fleet, reqs)
-    plan = materialize(plan)
-    export = promotion.export_content(spark, fleet, reqs.select("project_id", F.col("source_env").alias("env")).distinct(),
-                                      f"{work}/attempt-{uuid.uuid4().hex}/export", "full")
-    empty = promotion.empty_exports(export).select("project_id", F.col("env").alias("source_env"),
-                                                  F.lit(True).alias("_empty"))
-    unsaved = promotion.empty_backups(backup).select("project_id", F.col("env").alias("target_env"),
-                                                     F.lit(True).alias("_unsaved"))
-    plan = plan.join(empty, ["project_id", "source_env"], "left").join(unsaved, ["project_id", "target_env"], "left")
-    failed = (F.col("status") == "failed") | F.coalesce("_empty", "_unsaved", F.lit(False))
-    plan = plan.withColumn("_failed", failed)
-    plan = materialize(plan)
-    ok = materialize(plan.filter(~F.col("_failed")).select(*KEY, "project_id", "source_env", "target_env"))
-    tables = transfer.refresh_tables(ok, fleet.stored_tables(), KEY, scrub=True)
-    staged = f"{work}/attempt-{uuid.uuid4().hex}/staged"
-    # Repeated ids load once; the copies left out are kept as duplicate_key rejects.
-    skipped = {}
-    for n in ("posts", "posts_translations"):
-        loaded = transfer.as_target(transfer.side_rows(ok, fleet.stored_tables()[n], "source", KEY))
-        skipped[n] = loaded.exceptAll(transfer.first_per_key(loaded, KEY + ["id"]))
-    written = sinks.write_tables(tables, staged)
-    sinks.write_tables({f"rejects_{n}": df.withColumn("reason", F.lit("duplicate_key")) for n, df in skipped.items()},
-                       f"{staged}/_rejects")
-    t = {n: spark.read.parquet(p) for n, p in written.items()}
-    # Users and settings must come out exactly as the target had them.
-    before = {n: transfer.side_rows(ok, fleet.stored_tables()[n], "target", KEY).drop("_te")
-              for n in ("sys_users", "sys_settings")}
-    changed = promotion.protected_changes(before, t, KEY).withColumn("_changed", F.lit(True))
-    plan = materialize(plan.join(changed, KEY, "left").withColumn(
-        "_failed", F.col("_failed") | F.coalesce(F.col("_changed"), F.lit(False))).drop("_changed"))
-    promotion.publish(spark, staged, plan.filter(~F.col("_failed")).select(*KEY), "full")
-    counts = {n: promotion.count_by(df, KEY, n) for n, df in t.items()}
-    refs = t["posts_translations"].filter(F.col("image").isNotNull())
-    files = t["sys_files"].select(*KEY, normalize_uuid(F.col("id")).alias("_u")).filter(F.col("_u").isNotNull()).distinct()
-    per_ref = refs.groupBy(*KEY, normalize_uuid(F.col("image")).alias("_u")).agg(F.count(F.lit(1)).alias("_n"))
-    matched = per_ref.join(files.withColumn("_f", F.lit(True)), KEY + ["_u"], "left")
-    audit = matched.groupBy(*KEY).agg(
-        F.coalesce(F.sum(F.when(F.col("_f"), F.col("_n"))), F.lit(0)).alias("working"),
-        F.coalesce(F.sum(F.when(F.col("_f").isNull(), F.col("_n"))), F.lit(0)).alias("dangling"),
-    )
-    out = plan.select(*KEY, "project_id", "_failed")
-    names = {"posts": "posts", "posts_translations": "translations", "sys_users": "users",
-             "sys_settings": "settings", "sys_files": "files"}
-    for table, alias in names.items():
-        out = out.join(counts[table].withColumnRenamed(table, alias), KEY, "left")
-    out = out.join(audit, KEY, "left")
-    figures = ["posts", "translations", "users", "settings", "files", "working", "dangling"]
-    return out.select(
-        *KEY, "project_id",
-        F.when(F.col("_failed"), F.lit("failed")).otherwise(F.lit("done")).alias("status"),
-        *[F.when(~F.col("_failed"), F.coalesce(c, F.lit(0))).cast("long").alias(c) for c in figures],
+    done = going.where("source_snapshot is not null and target_snapshot is not null")
+    content = F.col("mode") == "content"
+    protected = F.when(content, F.col("collection").isin(*protected_names("content"))).otherwise(
+        F.col("collection").startswith(SYSTEM_PREFIX))
+    by = [*KEY, "project_id", "target_env", "mode", "allow_drop"]
+    kinds = {"collections": (["collection"], []), "fields": (["collection", "field"], ["ordinal", *FIELD_ATTRS]),
+             "relations": (["collection", "field"], list(RELATION_ATTRS))}
+    out = {}
+    for kind, (entry, attrs) in kinds.items():
+        frame = getattr(frames, kind)
+        source = _side(frame, done, by, "source_snapshot", [*entry, *attrs]).where(~protected)
+        target = _side(frame, done, by, "target_snapshot", [*entry, *attrs])
+        kept = target.where(protected | (~content & ~F.col("allow_drop"))).join(source.select(*KEY, *entry), [*KEY, *entry], "left_anti")
+        out[kind] = source.unionByName(kept.select(*source.columns))
+    before = _side(frames.collections, done, by, "target_snapshot", ["collection"]).select(*KEY, "collection")
+    gone = before.join(out["collections"], [*KEY, "collection"], "left_anti").withColumnRenamed("collection", "related_collection")
+    out["relations"] = out["relations"].join(gone, [*KEY, "related_collection"], "left_anti")
+    return {kind: df.select((-F.col("request_id")).alias("snapshot_id"), "project_id", F.col("target_env").alias("env"),
+                            *kinds[kind][0], *kinds[kind][1]) for kind, df in out.items()}
+
+
+def run_batch(spark: SparkSession, now: Environments, reqs: DataFrame, dest: str, threshold: int = 0) -> None:
+    """Judge every request on ``now`` and write what it would change: new tables, definitions, rejects, outcomes.
+
+    Nothing here changes a target; a commit does. Content mode fails when rows
+    without an id or with malformed values exceed ``threshold``.
+    """
+    pairs = materialize(_with_snapshots(reqs, now.latest))
+    size, modes = small_size(pairs), {r.mode for r in pairs.select("mode").distinct().collect()}
+    plan = _decide(now, pairs, size)
+    content, not_failed = F.col("mode") == "content", ~F.col("failed")
+    # Content mode is judged by its rejects, so it loads in any case.
+    going = plan.where(content | (not_failed & ((F.col("mode") == "full") | (F.col("schema_status") == "applied"))))
+    own = going.where("mode != 'schema'").select("project_id", F.col("target_env").alias("env")).distinct()
+    guarded = {n: promotion.env_rows(now.tables[n], own, size) for n in ("sys_users", "sys_settings")}
+
+    def stage(name: str) -> None:
+        mine = going.where(F.col("mode").isin(*[m for m, names in REWRITTEN.items() if name in names]))
+        rules = None
+        if not name.startswith(SYSTEM_PREFIX):
+            keep = (F.col("mode") == "schema") & ~F.col("allow_drop")
+            rules = conform.definition_rules(now.frames, mine, KEY, name, keep)
+        new, rejects = _load(mine, size, name, now.tables[name], rules)
+        sinks.write_tables({name: new, f"rejects/{name}": rejects}, dest)
+
+    names = [n for n in LOADED_TABLES if any(n in REWRITTEN[m] for m in modes)]
+    definitions = {f"definitions/{kind}": df for kind, df in _definitions(now.frames, going).items()}
+    # Users and settings are exported as they are before the migration, which has to leave them alone.
+    in_parallel([*[lambda n=n: stage(n) for n in names], lambda: sinks.write_tables(guarded, f"{dest}/before"),
+                 lambda: sinks.write_tables(definitions, dest)])
+    new_row = {n: StructType([StructField("request_id", LongType()), *now.tables[n].schema]) for n in LOADED_TABLES}
+    staged = {n: spark.read.schema(new_row[n]).parquet(f"{dest}/{n}") if n in names else spark.createDataFrame([], new_row[n])
+              for n in LOADED_TABLES}
+    rejected = spark.read.schema(REJECT_SCHEMA).parquet(*[f"{dest}/rejects/{n}" for n in names])
+    refused = rejected.groupBy(*KEY).agg(
+        F.sum("copies").alias("rejects"), F.sum(F.when(F.col("reason") != "duplicate_key", F.col("copies"))).alias("refused"))
+    counts = [df.groupBy(*KEY).agg(F.count(F.lit(1)).alias(n), *([F.max("id").alias(f"last_{n}")] if n in ("posts", "posts_translations") else []))
+              for n, df in staged.items()]
+    out = reduce(lambda a, b: a.join(b, KEY, "left"), [plan.withColumnRenamed("sys_files", "own_files"), *counts, refused, _images(now, going, staged, size)])
+    # Users and settings have to be what they were when the migration began.
+    changed = promotion.changed_environments(f"{dest}/before", guarded, own).select(
+        "project_id", F.col("env").alias("target_env"), F.lit(True).alias("changed"))
+    out = out.join(changed, ["project_id", "target_env"], "left")
+    failed = F.col("failed") | F.coalesce("changed", F.lit(False)) | (content & (F.coalesce("refused", F.lit(0)) > threshold))
+    status = F.when(failed, "failed").when(F.col("mode") == "schema", F.col("schema_status")).otherwise("done")
+    shown = content | ((F.col("mode") == "full") & ~failed)
+
+    def figure(c):
+        return F.when(shown, F.coalesce(c, F.lit(0))).cast("long")
+
+    outcomes = out.select(
+        *REQUEST, "turn", status.alias("status"), F.col("changes").cast("long").alias("changes"),
+        F.col("withheld").cast("long").alias("withheld"), figure("posts").alias("posts"),
+        figure("posts_translations").alias("translations"), figure("sys_users").alias("users"),
+        figure("sys_settings").alias("settings"), figure(F.when(content, F.col("sys_files")).otherwise(F.col("own_files"))).alias("files"),
+        figure("working").alias("working"), figure("dangling").alias("dangling"), figure("rejects").alias("rejects"),
+        # New rows get ids above all loaded ones; the counters switch together with the tables.
+        *[F.when(status.isin("applied", "done") & F.col(n).isNotNull(), F.coalesce(f"last_{n}", F.lit(0)) + 1).alias(f"next_{n}_id")
+          for n in ("posts", "posts_translations")],
+        "source_snapshot", "target_snapshot",
     )
+    sinks.write_table(outcomes, f"{dest}/outcomes")
 
 
-def migrate_content(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str, threshold: int = 0) -> DataFrame:
-    """Content mode: keep the target's users and settings, replace the rest through a tolerant load."""
-    run = promotion.content_promotion(spark, fleet, reqs.select(*KEY, "project_id", "source_env", "target_env"),
-                                      KEY, work, threshold=threshold, tolerant=True)
-    t = run.tables
-    out = run.counts.select(*KEY, "project_id", "rejects", "failed")
-    out = out.join(promotion.count_by(t["sys_users"], KEY, "users"), KEY, "left")
-    out = out.join(promotion.count_by(t["sys_settings"], KEY, "settings"), KEY, "left")
-    out = out.join(promotion.count_by(t["sys_files"], KEY, "files"), KEY, "left")
-    out = out.join(promotion.working_images(t["posts_translations"], t["sys_files"], KEY), KEY, "left")
-    report = out.select(
-        *KEY, "project_id",
-        F.when(F.col("failed"), F.lit("failed")).otherwise(F.lit("done")).alias("status"),
-        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("users", "settings", "files", "working")],
-        F.col("rejects").cast("long").alias("rejects"),
-    )
-    # The migration report is kept beside the run, with where each target's backup went.
-    path = f"{work}/report-{uuid.uuid4().hex}"
-    report.withColumn("backup", F.lit(run.backup.path)).write.mode("error").parquet(path)
-    return spark.read.parquet(path).drop("backup")
+def batch_once(spark: SparkSession, now: Environments, reqs: DataFrame, work: str) -> str:
+    """The folder of a finished batch under ``work``: that of an earlier run if there is one, else a new one."""
+    marker = f"{work}/_BATCH.json"
+    finished = sinks.read_marker(spark, marker)
+    if finished is None:
+        finished = {"path": f"{work}/attempt-{uuid.uuid4().hex}"}
+        run_batch(spark, now, reqs, finished["path"])
+        sinks.write_marker(spark, marker, finished)
+    return finished["path"]
+
 
+def _backup(spark: SparkSession, now: Environments, reqs: DataFrame, work: str) -> promotion.Backup:
+    """Every target's tables before any change. A backup that a stopped run finished is kept."""
+    targets = materialize(reqs.select("project_id", F.col("target_env").alias("env")).distinct())
+    return promotion.backup_once(spark, now.tables, targets, f"{work}/backup")
 
-MODE_RUNNERS = {"schema": migrate_schema, "full": migrate_full, "content": migrate_content}
+
+def run_mode(spark: SparkSession, fleet: Fleet, mode: str, work: str) -> DataFrame:
+    """Run all requests of one mode, each judged on the given tables, and publish them. Returns their outcomes."""
+    return _published(spark, fleet, materialize(accepted_requests(judged_requests(fleet), mode)), work)
 
 
 class StopRequested(RuntimeError):
-    """Raised to stop a queue run between batches, as a lost driver would."""
+    """Raised to stop a queue run between two commits, as a lost driver would."""
+
+
+def _published(spark: SparkSession, fleet: Fleet, reqs: DataFrame, work: str, stop_after: int | None = None) -> DataFrame:
+    """Compute one batch and commit it turn by turn, so that requests for one target take effect in their order."""
+    now = Environments.given(fleet)
+    _backup(spark, now, reqs, work)
+    batch = batch_once(spark, now, reqs, work)
+    ledger = Ledger(spark, f"{work}/ledger")
+    turns = reqs.agg(F.max("turn")).first()[0] or 0
+    for turn in range(len(ledger.commits()) + 1, turns + 1):
+        ledger.commit(turn - 1, batch, turn)
+        if turn == stop_after:
+            raise StopRequested(f"stopped after {turn} commit(s)")
+    return spark.read.parquet(f"{batch}/outcomes")
 
 
 def run_queue(spark: SparkSession, fleet: Fleet, work: str, stop_after: int | None = None) -> DataFrame:
-    """Judge every request, run each mode's batch, and record each batch's outcome durably.
+    """Judge every request, run the good ones, and record each outcome durably.
 
-    A batch whose outcome is recorded is never run again, so a restarted run
-    over the same ``work`` folder finishes what the stopped one left.
-    Requests sharing a target are published in requested_at, then
-    request_id order.
+    A run over the same ``work`` folder goes on where a stopped one ended:
+    its backup and staged tables are taken as they are, and what it published
+    is not published again.
     """
     judged = materialize(judged_requests(fleet))
-    done = 0
-    outcomes = []
-    for mode in ("schema", "full", "content"):
-        record = f"{work}/outcomes/{mode}"
-        if sinks.read_marker(spark, f"{record}/_DONE.json") is None:
-            reqs = materialize(judged.filter((F.col("verdict") == "ok") & (F.col("mode") == mode)).select(
-                "request_id", "project_id", "source_env", "target_env", "allow_drop", "requested_at"))
-            result = MODE_RUNNERS[mode](spark, fleet, reqs, f"{work}/{mode}")
-            attempt = f"{record}/attempt-{uuid.uuid4().hex}"
-            sinks.write_table(result.select(*KEY, "status"), attempt)
-            sinks.write_marker(spark, f"{record}/_DONE.json", {"path": attempt})
-            done += 1
-            if stop_after is not None and done >= stop_after:
-                raise StopRequested(f"stopped after {done} batch(es)")
-        path = sinks.read_marker(spark, f"{record}/_DONE.json")["path"]
-        outcomes.append(spark.read.parquet(path))
-    statuses = outcomes[0].unionByName(outcomes[1]).unionByName(outcomes[2])
-    order = judged.filter(F.col("verdict") == "ok").select(*KEY, "project_id", "target_env", "requested_at")
-    _publish_order(spark, order, f"{work}/publish_order")
-    out = judged.join(statuses, KEY, "left")
-    status = F.when(F.col("verdict") != "ok", F.lit("rejected")).otherwise(F.col("status"))
+    outcomes = _published(spark, fleet, materialize(accepted_requests(judged)), work, stop_after)
+    out = judged.join(outcomes.select(*KEY, "status"), KEY, "left")
+    status = F.when(F.col("verdict") != "ok", "rejected").otherwise(F.col("status"))
     return out.select("request_id", "project_id", "mode", "verdict", status.alias("status"))
 
 
-def _publish_order(spark: SparkSession, order: DataFrame, dest: str) -> None:
-    """Record, per target, the order in which its requests take effect."""
-    if sinks.read_marker(spark, f"{dest}/_DONE.json") is not None:
-        return
-    from pyspark.sql import Window
+def next_wave(pending: DataFrame) -> DataFrame:
+    """Requests that no earlier pending one stands in the way of.
 
-    w = Window.partitionBy("project_id", "target_env").orderBy("requested_at", "request_id")
-    attempt = f"{dest}/attempt-{uuid.uuid4().hex}"
-    sinks.write_table(order.withColumn("sequence", F.row_number().over(w)), attempt)
-    sinks.write_marker(spark, f"{dest}/_DONE.json", {"path": attempt})
+    A request waits for earlier ones that write its source or its target, or
+    that still have to read its target. Only the first writer and reader of
+    each environment matter, so the work is linear in the queue.
+    """
+    place = F.struct("requested_at", "request_id")
+    writers = pending.groupBy("project_id", F.col("target_env").alias("env")).agg(F.min(place).alias("writer"))
+    readers = pending.groupBy("project_id", F.col("source_env").alias("env")).agg(F.min(place).alias("reader"))
+    of_source = writers.select("project_id", F.col("env").alias("source_env"), F.col("writer").alias("source_writer"))
+    of_target = writers.select("project_id", F.col("env").alias("target_env"), "writer")
+    reads = readers.select("project_id", F.col("env").alias("target_env"), "reader")
+    out = pending.join(of_source, ["project_id", "source_env"], "left").join(of_target, ["project_id", "target_env"]).join(
+        reads, ["project_id", "target_env"], "left")
+    free = reduce(lambda a, b: a & b, [F.coalesce(place <= F.col(c), F.lit(True)) for c in ("source_writer", "writer", "reader")])
+    return out.where(free).select(*pending.columns)
+
+
+def _after(now: Environments, batch: str) -> Environments:
+    """All environments' definitions once a batch is committed."""
+    spark = now.latest.sparkSession
+    frames = object.__new__(SchemaFrames)
+    frames.parsed = now.frames.parsed
+    kinds = ("collections", "fields", "relations")
+    done = spark.read.parquet(f"{batch}/outcomes").where(
+        "status in ('applied', 'done') and source_snapshot is not null and target_snapshot is not null")
+    moved = done.select("project_id", F.col("target_env").alias("env"), (-F.col("request_id")).alias("snapshot_id"))
+
+    def grown(kind: str) -> DataFrame:
+        old = getattr(now.frames, kind)
+        return materialize(old.unionByName(spark.read.schema(old.schema).parquet(f"{batch}/definitions/{kind}")))
+
+    *new, latest = in_parallel([*[lambda k=k: grown(k) for k in kinds], lambda: materialize(
+        now.latest.join(F.broadcast(moved), ["project_id", "env"], "left_anti").unionByName(moved))])
+    for kind, frame in zip(kinds, new, strict=True):
+        setattr(frames, kind, frame)
+    return Environments(now.tables, frames, latest)
+
+
+def replay_queue(spark: SparkSession, fleet: Fleet, work: str) -> Ledger:
+    """Run the queue in order, each migration on what earlier ones left.
+
+    Requests that don't depend on each other run together in a wave, so there
+    are as many waves as the longest chain of dependent requests. Each wave is
+    one commit; a restarted run takes finished waves as they are.
+    """
+    now = Environments.given(fleet)
+    given = dict(now.tables)
+    pending = materialize(accepted_requests(judged_requests(fleet)))
+    _backup(spark, now, pending, work)
+    ledger = Ledger(spark, f"{work}/ledger")
+    committed, wave = len(ledger.commits()), 0
+    while not pending.isEmpty():
+        ready = materialize(next_wave(pending).withColumn("turn", F.lit(wave)))
+        if wave >= committed:
+            envs = ready.select("project_id", F.explode(F.array("source_env", "target_env")).alias("env"))
+            tables = ledger.current_tables(given, envs) if wave else given
+            batch = batch_once(spark, replace(now, tables=tables), ready, f"{work}/wave-{wave}")
+            ledger.commit(wave, batch, wave)
+        now = _after(now, ledger.commits()[wave]["batch"])
+        pending = materialize(pending.join(ready, KEY, "left_anti"))
+        wave += 1
+    return ledger
+
+
+def stale_targets(judged: DataFrame, records: DataFrame, as_of=None) -> DataFrame:
+    """Per target with a good request, when its last successful promotion was requested and how long ago.
+
+    ``as_of`` is a timestamp, by default that of the newest request; later
+    requests don't count.
+    """
+    newest = judged.agg(F.max("requested_at")).first()[0] if as_of is None else as_of
+    moment = F.lit(newest).cast("timestamp")
+    asked = judged.where((F.col("verdict") == "ok") & (F.col("requested_at") <= moment))
+    success = F.when(F.col("status").isin(*SUCCESS), F.col("requested_at"))
+    last = asked.join(records.select(*KEY, "status"), KEY, "left").groupBy("project_id", F.col("target_env").alias("env")).agg(
+        F.max(success).alias("last_success"))
+    age = F.floor((F.unix_micros(moment) - F.unix_micros("last_success")) / 1_000_000).cast("long")
+    return last.select("project_id", "env", "last_success", age.alias("age_seconds"))
 
 
 # Jobs of (spark, root).
@@ -292,28 +420,30 @@ def _fleet(spark: SparkSession, root: str) -> Fleet:
 
 
 def migrate_schema_job(spark: SparkSession, root: str) -> DataFrame:
-    f = _fleet(spark, root)
-    out = migrate_schema(spark, f, mode_requests(f, "schema"), new_run_dir(spark, "schema"))
+    """Schema mode for every request that asks for it: changes to the target's schema, and drops held back."""
+    out = run_mode(spark, _fleet(spark, root), "schema", new_run_dir(spark, "schema"))
     return out.select("request_id", "project_id", "source_env", "target_env", "status", "changes", "withheld")
 
 
 def migrate_full_job(spark: SparkSession, root: str) -> DataFrame:
-    f = _fleet(spark, root)
-    return migrate_full(spark, f, mode_requests(f, "full"), new_run_dir(spark, "full"))
+    """Full mode for every request that asks for it: what the target holds afterwards."""
+    out = run_mode(spark, _fleet(spark, root), "full", new_run_dir(spark, "full"))
+    return out.select("request_id", "project_id", "status", "posts", "translations", "users", "settings", "files",
+                      "working", "dangling")
 
 
 def migrate_content_job(spark: SparkSession, root: str) -> DataFrame:
-    f = _fleet(spark, root)
-    return migrate_content(spark, f, mode_requests(f, "content"), new_run_dir(spark, "content"))
+    """Content mode for every request that asks for it: kept, loaded and rejected rows."""
+    out = run_mode(spark, _fleet(spark, root), "content", new_run_dir(spark, "content"))
+    return out.select("request_id", "project_id", "status", "users", "settings", "files", "working", "rejects")
 
 
 def run_migration_queue_job(spark: SparkSession, root: str) -> DataFrame:
-    f = _fleet(spark, root)
-    return run_queue(spark, f, new_run_dir(spark, "queue"))
+    return run_queue(spark, _fleet(spark, root), new_run_dir(spark, "queue"))
 
 
 def resume_migration_job(spark: SparkSession, root: str, stop_after: int = 1) -> DataFrame:
-    """Stop a queue run after ``stop_after`` batches, then restart it on the same folder."""
+    """Stop a queue run after ``stop_after`` commits, then restart it on the same folder."""
     f = _fleet(spark, root)
     work = new_run_dir(spark, "queue")
     try:
@@ -323,6 +453,29 @@ def resume_migration_job(spark: SparkSession, root: str, stop_after: int = 1) ->
     return run_queue(spark, f, work)
 
 
+def replay_queue_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every environment's tables after the whole queue ran in order: rows, and the request that last wrote them."""
+    from tidemark.operators.counts import table_row_counts
+
+    f = _fleet(spark, root)
+    ledger = replay_queue(spark, f, new_run_dir(spark, "replay"))
+    rows = table_row_counts(f.registry, ledger.current_tables(f.stored_tables()))
+    versions = ledger.versions()
+    if versions is None:
+        return rows.withColumn("request_id", F.lit(None).cast("long"))
+    return rows.join(versions.drop("batch"), ["project_id", "env", "table_name"], "left")
+
+
+def stale_targets_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run the queue, then read from its records how long ago each target last had a successful promotion."""
+    f = _fleet(spark, root)
+    work = new_run_dir(spark, "queue")
+    run_queue(spark, f, work)
+    records = Ledger(spark, f"{work}/ledger").records()
+    judged = materialize(judged_requests(f))
+    return stale_targets(judged, judged.select(*KEY, F.lit(None).cast("string").alias("status")) if records is None else records)
+
+
 def promotion_readiness_job(spark: SparkSession, root: str) -> DataFrame:
     """One go/no-go line per project for promoting staging to prod."""
     from tidemark.operators import loads, refs, requests, schema_diff

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.joins import join_small
+from tidemark.functions.joins import join_small, small_size
 from tidemark.functions.uuids import normalize_uuid
 from tidemark.operators.policy import protected_names
 from tidemark.operators.transfer import content_load, replace_tables, side_rows
@@ -25,9 +25,9 @@ from tidemark.sources.fleet import STORED_TABLES, Fleet
 ENV = ["project_id", "env"]
 
 
-def env_rows(df: DataFrame, envs: DataFrame) -> DataFrame:
+def env_rows(df: DataFrame, envs: DataFrame, size: int | None = None) -> DataFrame:
     """Rows of the given environments; the environment list is broadcast after a size check."""
-    return join_small(df, envs.select(*ENV).distinct(), ENV, "left_semi")
+    return join_small(df, envs.select(*ENV).distinct(), ENV, "left_semi", size=small_size(envs) if size is None else size)
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ def backup_tables(spark: SparkSession, tables: Mapping[str, DataFrame], envs: Da
     marker that names it; a backup without the marker does not exist.
     """
     written = sinks.write_tables({n: env_rows(df, envs) for n, df in tables.items()}, dest)
-    copy = {n: spark.read.parquet(p) for n, p in written.items()}
+    copy = {n: spark.read.schema(tables[n].schema).parquet(p) for n, p in written.items()}
     manifest = sinks.manifest(envs, copy)
     sinks.write_table(manifest, f"{dest}/_manifest")
     sinks.write_marker(spark, f"{dest}/_BACKUP.json", {"tables": sorted(written)})
@@ -145,6 +145,15 @@ def protected_changes(before: Mapping[str, DataFrame], after: Mapping[str, DataF
     return out.distinct()
 
 
+def changed_environments(copy: str, tables: Mapping[str, DataFrame], envs: DataFrame) -> DataFrame:
+    """Environments whose rows differ from the copy written before, by count and checksum."""
+    keys = [*ENV, "table_name"]
+    written = {n: df.sparkSession.read.schema(df.schema).parquet(f"{copy}/{n}") for n, df in tables.items()}
+    then = sinks.manifest(envs, written).select(*keys, "rows", "checksum")
+    now = sinks.manifest(envs, tables).select(*keys, F.col("rows").alias("rows_now"), F.col("checksum").alias("checksum_now"))
+    return then.join(now, keys).where("rows != rows_now or checksum != checksum_now").select(*ENV).distinct()
+
+
 def publish(spark: SparkSession, staged: str, pairs: DataFrame, mode: str) -> None:
     """Make staged tables count for the listed pairs, and for no others. The marker comes last."""
     sinks.write_table(pairs, f"{staged}/_pairs")

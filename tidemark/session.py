@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+T = TypeVar("T")
+
 # Settings every job relies on: UTC timestamps and runtime re-planning.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -65,4 +70,15 @@ def materialize(df: DataFrame, kind: str = "frames") -> DataFrame:
     """
     path = new_run_dir(df.sparkSession, kind)
     df.write.mode("error").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is known, so no file has to be opened to find it.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+# Independent steps that run side by side; each is one or more Spark jobs.
+PARALLEL_STEPS = 6
+
+
+def in_parallel(steps: Sequence[Callable[[], T]]) -> list[T]:
+    """Results of independent steps, submitted together so that small jobs don't wait for each other."""
+    with ThreadPoolExecutor(max_workers=PARALLEL_STEPS) as pool:
+        return [f.result() for f in [pool.submit(step) for step in steps]]

@@ -7,7 +7,7 @@ tables of all environments share a dataset and are told apart by
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,9 +30,12 @@ class Fleet:
 
     spark: SparkSession
     root: str
+    _read: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def dataset(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+        if name not in self._read:
+            self._read[name] = self.spark.read.parquet(f"{self.root.rstrip('/')}/{name}.parquet")
+        return self._read[name]
 
     def stored(self, table_name: str) -> DataFrame:
         """The fleet-wide rows of one logical table, e.g. ``posts``."""
@@ -81,6 +84,3 @@ class Fleet:
     def stored_tables(self) -> dict[str, DataFrame]:
         return {name: self.stored(name) for name in STORED_TABLES}
 
-
-def open_fleet(spark: SparkSession, root: str) -> Fleet:
-    return Fleet(spark, root)
