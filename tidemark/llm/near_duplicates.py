@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
-from tidemark.llm.batches import Lexicon, slices, texts
+from tidemark.llm.batches import slices, texts
 from tidemark.llm.components import merge_components
 from tidemark.llm.key_filter import probably_in
+from tidemark.llm.words import WHITE_SPACE, alphabet, find_words
 from tidemark.session import materialize
 
 SHINGLE = 5
@@ -43,20 +44,14 @@ def mix(value: np.ndarray) -> np.ndarray:
 class Shingler:
     """Distinct shingle hashes of whole texts, A-Z in lower case."""
 
-    def __init__(self):
-        import xxhash
-
-        self.lexicon = Lexicon(lambda words: [[xxhash.xxh64_intdigest(word)] for word in words], kind=np.uint64)
+    letters = alphabet(WHITE_SPACE, fold_case=True)
 
     def __call__(self, whole: list[bytes]) -> list[np.ndarray]:
-        split = [text.lower().split() for text in whole]
-        found = self.lexicon.look_up([word for words in split for word in words])
-        hashes, out, at = self.lexicon.codes[found], [], 0
-        for words in split:
-            own = hashes[at : at + len(words)]
-            at += len(words)
-            width = min(SHINGLE, len(words))
-            shingles = np.full(len(words) - width + 1 if words else 0, width, np.uint64)
+        words, out = find_words(whole, self.letters), []
+        for a, b in zip(words.first[:-1], words.first[1:], strict=True):
+            own = words.hashes[a:b]
+            width = min(SHINGLE, len(own))
+            shingles = np.full(len(own) - width + 1 if len(own) else 0, width, np.uint64)
             for k in range(width):
                 shingles = mix(shingles + own[k : k + len(shingles)])
             out.append(np.unique(shingles))

@@ -15,11 +15,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import Lexicon, slices, texts, tokenizer_file
+from tidemark.llm.batches import slices, texts, tokenizer_file
+from tidemark.llm.words import WHITE_SPACE, WordCodes, alphabet, find_words
 
 WINDOW = 2048
-# Words, and parts of words, whose ids a worker remembers. More of them save time and take memory.
-REMEMBERED = 100_000
+# A worker remembers the ids of about 1 << REMEMBERED_BITS words, and of so many parts of words.
+REMEMBERED_BITS = 20
+REMEMBERED = 50_000
 END_OF_DOCUMENT = 1
 # What a cut costs, in padding tokens: none at a document's end, little at a sentence's, most inside a sentence.
 SENTENCE_PENALTY = 1
@@ -146,12 +148,7 @@ def candidates(ends: np.ndarray, document_ends: np.ndarray, step: int = INNER_ST
 
 def _pack(batches: Iterator[pa.RecordBatch], path: str, window: int) -> Iterator[pa.RecordBatch]:
     encode = word_encoder(path)
-    mark = b""  # never a word, so it can stand for the end of a document
-
-    def codes(words: list[bytes]) -> list[list[int]]:
-        return [ids if word else [END_OF_DOCUMENT] for word, ids in zip(words, encode(words), strict=True)]
-
-    lexicon = Lexicon(codes, REMEMBERED)
+    letters, lexicon = alphabet(WHITE_SPACE), WordCodes(encode, REMEMBERED_BITS)
     closing = np.array([ids[-1] for ids in encode([b".", b"!", b"?"])])
     sequence = TaskContext.get().partitionId() << 33
     # Tokens that lie in no finished window yet, and for each document with such tokens: id, tokens, those before.
@@ -195,12 +192,13 @@ def _pack(batches: Iterator[pa.RecordBatch], path: str, window: int) -> Iterator
         return batch
 
     for batch in slices(batches, "text"):
-        split = [[*text.split(), mark] for text in texts(batch, "text")]
-        found = lexicon.look_up([word for words in split for word in words])
-        after = len(ids) + np.cumsum(lexicon.lengths[found])
-        fresh = lexicon.codes_of(found).astype("<u4")
+        words = find_words(texts(batch, "text"), letters)
+        found = lexicon.look_up(words)
+        before_word = np.concatenate([[0], np.cumsum(lexicon.lengths[found])])
+        closes = before_word[words.first[1:]]
+        fresh = np.insert(lexicon.codes_of(found), closes, END_OF_DOCUMENT).astype("<u4")
         ends = np.concatenate([ends, len(ids) + 1 + np.flatnonzero(np.isin(fresh, closing))])
-        stops = after[np.cumsum([len(words) for words in split]) - 1]
+        stops = len(ids) + closes + np.arange(1, len(closes) + 1)
         totals = np.diff(stops, prepend=len(ids))
         open_docs += [(doc, int(n), 0) for doc, n in zip(batch.column("doc_id").to_pylist(), totals, strict=True)]
         ids = np.concatenate([ids, fresh])

@@ -9,7 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import Lexicon, slices, texts, tokenizer_file
+from tidemark.llm.batches import slices, texts, tokenizer_file
+from tidemark.llm.words import WHITE_SPACE, WordCodes, alphabet, find_words
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 8
@@ -31,6 +32,9 @@ OTHER_LANGUAGES = (0.25, 0.95, 0.25, np.inf, 0.5)
 # Tokens that don't count as a text's most frequent one: many short sentences are no table.
 SENTENCE_MARKS = [".", ","]
 
+# White space, and the bytes of UTF-8 that only continue a character.
+NOT_COUNTED = WHITE_SPACE + bytes(range(0x80, 0xC0))
+
 SCHEMA = (
     "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
     " base_failed boolean, chars_per_token double, byte_share double, entropy double, tokens_per_word double,"
@@ -96,27 +100,27 @@ def _judged(
     by_bytes = np.array([model.is_byte(i) or model.is_unknown(i) for i in range(vocabulary)])
     counted = np.ones(vocabulary, bool)
     counted[[model.piece_to_id(start + mark) for mark in SENTENCE_MARKS for start in ("", "\u2581")]] = False
-    lexicon = Lexicon(lambda words: model.encode([w.decode() for w in words], num_threads=1))
+    lexicon = WordCodes(lambda words: model.encode([w.decode() for w in words], num_threads=1))
+    letters = alphabet(WHITE_SPACE)
     other = np.ones(256, bool)
     other[list(SYMBOLS)] = False
     drop = bytes(np.flatnonzero(other).astype(np.uint8))
     for batch in slices(batches, "text"):
         whole = texts(batch, "text")
-        split = [text.split() for text in whole]
-        n_words = np.fromiter(map(len, split), np.int64, len(split))
-        document = np.repeat(np.arange(len(split)), n_words)
-        found = lexicon.look_up([word for words in split for word in words])
-        repeated = np.bincount(document, weights=repeated_words(found, document), minlength=len(split)).astype(np.int64)
+        words = find_words(whole, letters)
+        n_words, document = np.diff(words.first), words.owners()
+        found = lexicon.look_up(words)
+        repeated = np.bincount(document, weights=repeated_words(found, document), minlength=len(whole)).astype(np.int64)
         tokens = lexicon.codes_of(found).astype(np.int64)
         of_token = np.repeat(document, lexicon.lengths[found])
-        n_tokens = np.maximum(1, np.bincount(of_token, minlength=len(split)))
-        chars = np.array([len(b"".join(words).decode()) for words in split], np.int64)
+        n_tokens = np.maximum(1, np.bincount(of_token, minlength=len(whole)))
+        chars = np.array([len(text.translate(None, NOT_COUNTED)) for text in whole], np.int64)
         symbols = np.array([len(text.translate(None, drop)) for text in whole], np.int64)
         lines = [[line for line in text.split(b"\n") if line.strip()] for text in whole]
         doubled = np.array([len(x) - len(set(x)) for x in lines], np.int64)
         fertility = chars / n_tokens
-        byte_share = np.bincount(of_token, weights=by_bytes[tokens], minlength=len(split)) / n_tokens
-        entropy, top_share = token_spread(tokens, of_token, len(split), counted)
+        byte_share = np.bincount(of_token, weights=by_bytes[tokens], minlength=len(whole)) / n_tokens
+        entropy, top_share = token_spread(tokens, of_token, len(whole), counted)
         per_word = n_tokens / np.maximum(1, n_words)
         failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
         band = np.array([bands.get(lang, OTHER_LANGUAGES) for lang in batch.column("lang").to_pylist()]).reshape(-1, 5)

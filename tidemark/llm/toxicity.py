@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import Lexicon, slices, texts
+from tidemark.llm import words as text_words
+from tidemark.llm.batches import slices, texts
 
 BUCKETS = 1 << 16
 SIZE = 8
@@ -58,19 +59,19 @@ class Words:
     language: np.ndarray
 
 
-def read_words(whole: list[bytes], lexicon: Lexicon) -> Words:
+def read_words(whole: list[bytes], lexicon: text_words.WordCodes) -> Words:
     """Look up the words of whole texts. Two blanks after each text keep filters from reaching into the next."""
-    split = [text.split() for text in whole]
-    found = lexicon.look_up([word for words in split for word in words])
+    read = text_words.find_words(whole, text_words.alphabet(text_words.WHITE_SPACE))
+    found = lexicon.look_up(read)
     present, where = np.unique(found, return_inverse=True)
     codes = lexicon.codes.reshape(-1, len(PREFIXES) + 2)[present]
-    counts = np.fromiter(map(len, split), np.int64, len(split))
+    counts = np.diff(read.first)
     gap = max(WIDTHS) - 1
     starts = np.cumsum(counts + gap) - counts - gap
     places = np.full(int((counts + gap).sum()) + 1, len(present))
-    owner = np.repeat(np.arange(len(split)), counts)
+    owner = read.owners()
     places[np.arange(len(found)) + owner * gap] = where
-    votes = np.bincount(owner * 5 + codes[where, -1], minlength=5 * len(split)).reshape(-1, 5)
+    votes = np.bincount(owner * 5 + codes[where, -1], minlength=5 * len(whole)).reshape(-1, 5)
     votes[:, 0] = 0
     return Words(codes[:, :-1], places, starts, starts + counts, votes.argmax(axis=1))
 
@@ -199,19 +200,23 @@ def _best_cut(logit: np.ndarray, toxic: np.ndarray) -> float:
     return float(value[cut] + value[cut + 1]) / 2
 
 
-def train_classifier(labelled: DataFrame, rows: int = TRAINING_ROWS) -> Classifier:
-    """Fit a classifier on ``labelled`` (doc_id, text, toxic), on at most ``rows`` documents of each class.
+def train_classifier(docs: DataFrame, known: DataFrame, rows: int = TRAINING_ROWS) -> Classifier:
+    """Fit a classifier on at most ``rows`` documents (doc_id, text) of each class in ``known`` (doc_id, toxic).
 
     The sample is the rows with the least hash of doc_id, so it is the same
-    every time. Four fifths train the filters and the rest set the thresholds.
-    Without any row, every text scores alike.
+    every time. It is chosen by ids alone, and only its texts are read. Rows
+    that share an id count once. Four fifths train the filters and the rest set
+    the thresholds. Without any row, every text scores alike.
     """
-    known = labelled.where("toxic in (0, 1)").select(
-        F.xxhash64("doc_id").alias("key"), F.coalesce("text", F.lit("")).alias("text"), "toxic"
-    )
-    sample = [r for label in (0, 1) for r in known.where(F.col("toxic") == label).orderBy("key").limit(rows).collect()]
+    present = known.where("toxic in (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
+    present = present.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).withColumn("key", F.xxhash64("doc_id"))
+    chosen = [r for label in (0, 1) for r in present.where(F.col("toxic") == label).orderBy("key").limit(rows).collect()]
+    ids = docs.sparkSession.createDataFrame(chosen, "doc_id long, toxic int, key long")
+    sample = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(ids), "doc_id").groupBy("toxic", "key").agg(
+        F.coalesce(F.max("text"), F.lit("")).alias("text")).collect()
+    sample.sort(key=lambda r: (r.toxic, r.key))
     classifier = Classifier()
-    lexicon = Lexicon(_codes)
+    lexicon = text_words.WordCodes(_codes)
     aside = np.array([r.key % 5 == 0 for r in sample], bool)
     toxic = np.array([r.toxic == 1 for r in sample], bool)
     if toxic.any() and not toxic.all():
@@ -235,7 +240,7 @@ def score_toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(_codes)
+        lexicon = text_words.WordCodes(_codes)
         for batch in slices(batches, "text"):
             score = classifier.scores(read_words(texts(batch, "text"), lexicon)).astype(np.float64)
             yield pa.RecordBatch.from_arrays(
@@ -248,10 +253,13 @@ def score_toxicity(docs: DataFrame, classifier: Classifier) -> DataFrame:
 
 
 def keep_civil(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that the classifier doesn't call toxic."""
+    """The rows of ``docs``, with all their columns, that the classifier doesn't call toxic.
+
+    Null and empty texts stay, since they score low. An empty table gives an empty result.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lexicon = Lexicon(_codes)
+        lexicon = text_words.WordCodes(_codes)
         for batch in slices(batches, "text"):
             yield batch.filter(pa.array(classifier.scores(read_words(texts(batch, "text"), lexicon)) < THRESHOLD))
 
@@ -261,7 +269,7 @@ def keep_civil(docs: DataFrame, classifier: Classifier) -> DataFrame:
 def classifier_for(docs: DataFrame, labels: DataFrame) -> Classifier:
     """Train on the labelled documents that aren't held out."""
     known = labels.select(F.col("doc_id"), "toxic").where(~held_out())
-    return train_classifier(docs.select("doc_id", "text").join(known, "doc_id"))
+    return train_classifier(docs, known)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 
+from tidemark.llm.batches import ragged
+
 # Bytes whose running sums are held at a time. A longer word makes a stretch of its own.
 STRETCH = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
@@ -83,3 +87,73 @@ def find_words(texts: list[bytes], letters: bytes) -> Words:
         hashes[begin:stop] = (sums[b] - sums[a]) * down[a]
         begin = stop
     return Words(data, starts, ends, mixed(hashes), np.searchsorted(starts, np.concatenate([[0], text_ends])))
+
+
+class Growing:
+    """An array that takes more values at its end without being copied each time."""
+
+    def __init__(self, kind):
+        self._room, self.size = np.zeros(1024, kind), 0
+
+    def add(self, values: np.ndarray) -> None:
+        size = self.size + len(values)
+        if size > len(self._room):
+            room = np.zeros(2 * size, self._room.dtype)
+            room[: self.size] = self._room[: self.size]
+            self._room = room
+        self._room[self.size : size] = values
+        self.size = size
+
+    @property
+    def values(self) -> np.ndarray:
+        return self._room[: self.size]
+
+
+class WordCodes:
+    """Codes of words, kept by the words' hashes, so that frequent words are encoded once.
+
+    ``encode`` maps a list of words to one list of integers each. A word whose
+    place another one has taken is encoded again; past ``1 << bits`` words all
+    are forgotten. Neither changes a result.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], list[list[int]]], bits: int = 18):
+        self.encode, self.bits = encode, bits
+        self._clear()
+
+    def _clear(self) -> None:
+        self._hashes = np.zeros(1 << self.bits, np.uint64)
+        self._numbers = np.zeros(1 << self.bits, np.int32)
+        self._lengths, self._starts, self._codes = Growing(np.int32), Growing(np.int64), Growing(np.int32)
+
+    @property
+    def lengths(self) -> np.ndarray:
+        return self._lengths.values
+
+    @property
+    def codes(self) -> np.ndarray:
+        return self._codes.values
+
+    def look_up(self, words: Words) -> np.ndarray:
+        """A number for each word, equal for equal words; they index ``lengths`` until the next call."""
+        if self._lengths.size > 1 << self.bits:
+            self._clear()
+        place = (words.hashes >> np.uint64(64 - self.bits)).astype(np.int64)
+        found = self._numbers[place].astype(np.int64)
+        missing = np.flatnonzero(self._hashes[place] != words.hashes)
+        if len(missing):
+            fresh, first, which = np.unique(words.hashes[missing], return_index=True, return_inverse=True)
+            at = missing[first]
+            coded = self.encode([words.data[a:b] for a, b in zip(words.starts[at].tolist(), words.ends[at].tolist(), strict=True)])
+            lengths = np.fromiter(map(len, coded), np.int64, len(coded))
+            numbers = self._lengths.size + np.arange(len(fresh))
+            self._starts.add(self._codes.size + np.cumsum(lengths) - lengths)
+            self._lengths.add(lengths)
+            self._codes.add(np.fromiter(chain.from_iterable(coded), np.int32, int(lengths.sum())))
+            self._hashes[place[at]], self._numbers[place[at]] = fresh, numbers
+            found[missing] = numbers[which]
+        return found
+
+    def codes_of(self, found: np.ndarray) -> np.ndarray:
+        """Codes of the looked-up words, one word after the other."""
+        return self.codes[ragged(self._starts.values[found], self.lengths[found])]
