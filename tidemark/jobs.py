@@ -539,3 +539,23 @@ def assets_to_copy(spark: SparkSession, root: str) -> DataFrame:
 
     f = _fleet(spark, root)
     return compare.assets_to_copy(_pairs(f), f.files)
+
+
+# Partial promotions.
+
+def selective_transfer(spark: SparkSession, root: str) -> DataFrame:
+    """Move staging's published posts to prod with their translations and files."""
+    from tidemark.plans import selective
+    from tidemark.session import new_run_dir
+
+    f = _fleet(spark, root)
+    return selective.selective_transfer(spark, _pairs(f), f.stored_tables(), new_run_dir(spark, "selective"))
+
+
+def restore_environment(spark: SparkSession, root: str, env_key: str | None = None) -> DataFrame:
+    """Undo the refresh of one prod environment while all others keep theirs."""
+    from tidemark.plans import selective
+    from tidemark.session import new_run_dir
+
+    f = _fleet(spark, root)
+    return selective.undo_one_migration(spark, f.registry, f.stored_tables(), new_run_dir(spark, "undo"), env_key)

@@ -45,7 +45,8 @@ def backup_tables(spark: SparkSession, tables: Mapping[str, DataFrame], envs: Da
     The manifest is computed from the written copy and written last, with a
     marker that names it; a backup without the marker does not exist.
     """
-    written = sinks.write_tables({n: env_rows(df, envs) for n, df in tables.items()}, dest)
+    # Rows lie sorted by environment, so one environment can be read back without the others.
+    written = sinks.write_tables({n: env_rows(df, envs).sortWithinPartitions(*ENV) for n, df in tables.items()}, dest)
     copy = {n: spark.read.schema(tables[n].schema).parquet(p) for n, p in written.items()}
     manifest = sinks.manifest(envs, copy)
     sinks.write_table(manifest, f"{dest}/_manifest")
