@@ -44,3 +44,10 @@ def test_odd_tables(odd_documents):
     assert repeats.repeat_digests(odd_documents).count() == odd_documents.count()
     assert repeats.repeat_digests(odd_documents.limit(0)).count() == 0
     assert set(repeats.with_repeats(odd_documents).columns) == {*odd_documents.columns, "repeats"}
+
+
+def test_clashing_columns_stay(spark):
+    text = " ".join(f"word{k}" for k in range(60))
+    docs = spark.createDataFrame([(1, text, "a", 1), (2, text + " end", "b", 2)], "doc_id long, text string, text_key string, repeats int")
+    rows = repeats.cut_repeats(docs).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.text.strip(), r.text_key, r.repeats) for r in rows] == [(1, "", "a", 1), (2, "end", "b", 2)]

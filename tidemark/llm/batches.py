@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import os
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 # Bytes of text that a task holds as separate words at a time; one longer text makes a slice of its own.
 SLICE_BYTES = 2 << 20
@@ -20,6 +22,25 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+# Rows that a Python worker receives at a time; Spark's default of 10,000 whole texts can take 100 MB per worker.
+ROWS_PER_BATCH = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let the session hand whole texts to Python workers a thousand at a time, if it doesn't take fewer already."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= ROWS_PER_BATCH:
+        spark.conf.set(setting, str(ROWS_PER_BATCH))
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers outlive their tasks, and later stages need the room."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that the texts of one slice stay near ``limit`` bytes. No row is left out."""
     for batch in batches:
@@ -28,6 +49,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
         starts = np.flatnonzero(np.diff(group, prepend=-1))
         for start, stop in zip(starts, [*starts[1:], len(size)], strict=True):
             yield batch.slice(start, stop - start)
+    release_memory()
 
 
 def texts(batch: pa.RecordBatch, column: str) -> list[bytes]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
 
-from tidemark.llm.batches import slices, texts
+from tidemark.llm.batches import slices, small_batches, texts
 from tidemark.llm.components import merge_components
 from tidemark.llm.key_filter import probably_in
 from tidemark.llm.words import WHITE_SPACE, alphabet, find_words
@@ -291,6 +291,7 @@ def _grouped(docs: DataFrame) -> DataFrame:
 
     ``first`` has the smallest id, or none if the whole group lacks ids. It is null for texts without shingles.
     """
+    small_batches(docs.sparkSession)
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_key"))
     summaries = materialize(rows.mapInArrow(
         _summaries, "doc_id long, text_key long, n_shingles long, set_id long, part int, counts binary"

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import slices, texts, tokenizer_file
+from tidemark.llm.batches import slices, small_batches, texts, tokenizer_file
 from tidemark.llm.words import WHITE_SPACE, WordCodes, alphabet, find_words
 
 WINDOW = 2048
@@ -221,6 +221,7 @@ def pack_documents(docs: DataFrame, path: str | None = None, window: int = WINDO
     an empty table gives an empty result, and further columns are ignored.
     """
     path = path or tokenizer_file("word_bpe_49k.json")
+    small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         lambda batches: _pack(batches, path, window), SCHEMA
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tidemark.llm.batches import ragged, slices, texts
+from tidemark.llm.batches import ragged, slices, small_batches, texts
 from tidemark.llm.key_filter import probably_in
 from tidemark.llm.near_duplicates import mix
 from tidemark.session import materialize
@@ -189,6 +189,7 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     empty table gives an empty result, and all columns of ``docs`` are kept but
     for ``text_key`` and ``repeats``, which are replaced.
     """
+    small_batches(docs.sparkSession)
     rows = docs.drop("text_key", "repeats").withColumn("text_key", F.xxhash64("text"))
     repeats = repeated_strings(rows.where("text is not null"))
     listed = probably_in(repeats.select("text_key"), "text_key")(F.col("text_key"))
@@ -220,6 +221,9 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
 
     A character of which only a part is repeated goes as a whole. Null texts stay null.
     """
+    own_names = docs.columns
+    # Columns named like those that the search adds step aside meanwhile.
+    docs = docs.withColumnsRenamed({name: f"own {name}" for name in ("text_key", "repeats")})
     names = docs.columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,7 +240,7 @@ def cut_repeats(docs: DataFrame) -> DataFrame:
                 columns["n_chars"] = pa.array(lengths, columns["n_chars"].type)
             yield pa.RecordBatch.from_pydict(columns)
 
-    return with_repeats(docs).mapInArrow(run, docs.schema)
+    return with_repeats(docs).mapInArrow(run, docs.schema).toDF(*own_names)
 
 
 def document_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
