@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,6 +130,9 @@ def test_written_definitions_and_rejects(spark, whole_run):
     rejects = spark.read.parquet(f"{batch}/rejects/posts").collect()
     assert {(r.request_id, r.reason) for r in rejects} == {(1, "duplicate_key")} and sum(r.copies for r in rejects) == 2
     posts = spark.read.parquet(f"{batch}/posts")
+    frames = SimpleNamespace(fields=spark.read.parquet(f"{batch}/definitions/fields"))
+    typed = migrate.typed_table(frames, -2, "posts", posts.where("request_id = 2"))
+    assert dict(typed.dtypes) == {"id": "bigint", "title": "string", "price": "decimal(12,2)", "legacy_code": "string"}
     kept = posts.where("request_id = 3").select("priority", "price").distinct().collect()
     assert {r.priority for r in kept} == {"high"}
 

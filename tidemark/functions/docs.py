@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HEADER_KEYS = ("version", "server", "vendor")
-
 
 def clean_text(doc: Column) -> Column:
     """Strip surrounding white space and one leading U+FEFF."""
@@ -19,12 +17,6 @@ def clean_text(doc: Column) -> Column:
     return F.regexp_replace(stripped, r"\s+\z", "")
 
 
-def parse_object(doc: Column) -> Column:
-    """The document as a variant when it is a JSON object, else null."""
-    text = clean_text(doc)
-    return F.when(text.startswith("{"), F.try_parse_json(text))
-
-
 def vget(v: Column, path: str, type_: str | None = None) -> Column:
     """A value at a JSON path; null when absent (or not castable to ``type_``)."""
     if type_ is None:

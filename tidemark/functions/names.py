@@ -28,8 +28,3 @@ def request_mode(c: Column) -> Column:
 def location_key(c: Column) -> Column:
     """Database locations compare lower-cased without trailing slashes."""
     return F.regexp_replace(F.lower(c), r"/+\z", "")
-
-
-def env_key(project_id: Column, env: Column) -> Column:
-    """The fleet-wide name of an environment, p<project_id>/<env>."""
-    return F.concat(F.lit("p"), project_id.cast("string"), F.lit("/"), env)

@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from tidemark.functions.uuids import normalize_uuid
 from tidemark.operators.policy import USER_REF_COLUMNS
 
-REJECT_REASONS = ("null_violation", "invalid_value", "duplicate_key")
-
 
 def bulk_load(posts: DataFrame, source_env: str = "staging", target_env: str = "prod") -> DataFrame:
     """The target table after appending the source's rows by column name.

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 # Prefix of the CMS's system tables.
 SYSTEM_PREFIX = "sys_"
 
@@ -45,19 +43,3 @@ def system_tables(prefix: str = SYSTEM_PREFIX) -> tuple[str, ...]:
 def scrub_exempt(prefix: str = SYSTEM_PREFIX) -> tuple[str, ...]:
     """Collections never scrubbed: the full list without roles."""
     return tuple(n for n in protected_names("full", prefix) if n != prefix + SCRUBBED_SYSTEM_TABLE)
-
-
-@dataclass(frozen=True)
-class Policy:
-    """What a migration protects, scrubs and checks."""
-
-    mode: str = "content"
-    prefix: str = SYSTEM_PREFIX
-    user_columns: tuple[str, ...] = USER_REF_COLUMNS
-    allow_drop: bool = False
-    reject_threshold: int = 0
-    extra_protected: tuple[str, ...] = field(default_factory=tuple)
-
-    @property
-    def protected(self) -> tuple[str, ...]:
-        return tuple(sorted(set(protected_names(self.mode, self.prefix)) | set(self.extra_protected)))

@@ -38,10 +38,6 @@ STORED_RELATIONS = (
 )
 
 
-def with_normalized(df: DataFrame, column: str, out: str = "uuid") -> DataFrame:
-    return df.withColumn(out, normalize_uuid(F.col(column)))
-
-
 def normalize_image(translations: DataFrame) -> DataFrame:
     """Translations with their image text and its canonical uuid."""
     return translations.select(*ENV, "id", "image", normalize_uuid(F.col("image")).alias("image_uuid"))

@@ -33,7 +33,6 @@ from tidemark.sources import sinks
 from tidemark.sources.fleet import Fleet
 
 KEY = ["request_id"]
-QUEUE_COLUMNS = ("request_id", "project_id", "mode", "verdict", "status")
 REQUEST = ["request_id", "project_id", "source_env", "target_env", "mode", "allow_drop", "requested_at"]
 LOADED_TABLES = ("posts", "posts_translations", "sys_files")
 REJECT_SCHEMA = "request_id long, table_name string, id string, reason string, copies long, row string"
@@ -395,6 +394,18 @@ def replay_queue(spark: SparkSession, fleet: Fleet, work: str) -> Ledger:
     return ledger
 
 
+def typed_table(frames: SchemaFrames, snapshot_id: int, name: str, rows: DataFrame) -> DataFrame:
+    """One environment's rows of a table with the columns, order and types that its definition declares.
+
+    All environments share a table's folder, so stored columns have the fleet's
+    types; their values already fit the declared ones.
+    """
+    declared = frames.fields.where((F.col("snapshot_id") == snapshot_id) & (F.col("collection") == name)).orderBy("ordinal")
+    spec = [(f.field, conform.spark_type(f.data_type, f.numeric_precision, f.numeric_scale), f.default_value)
+            for f in declared.collect()]
+    return conform.conform(rows, spec, [])
+
+
 def stale_targets(judged: DataFrame, records: DataFrame, as_of=None) -> DataFrame:
     """Per target with a good request, when its last successful promotion was requested and how long ago.
 

@@ -116,9 +116,3 @@ def read_marker(spark: SparkSession, path: str) -> dict | None:
     finally:
         stream.close()
     return json.loads("\n".join(lines))
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
