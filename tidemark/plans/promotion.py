@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.joins import join_small, small_size
 from tidemark.functions.uuids import normalize_uuid
 from tidemark.operators.policy import protected_names
-from tidemark.operators.transfer import content_load, replace_tables, side_rows
+from tidemark.operators.transfer import content_load, replace_tables
 from tidemark.session import materialize
 from tidemark.sources import sinks
 from tidemark.sources.fleet import STORED_TABLES, Fleet
