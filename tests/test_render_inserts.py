@@ -48,6 +48,9 @@ def test_odd_values(spark):
         (1, 1, "dev", "it's", "a\nb", "s", "«Größe» 価格", 0.1, None, None, -3, t, None, None, None),
         (2, 1, "dev", None, "", "s", None, 1e-7, "x", "y", None, t, t, "u", "v"),
         (3, 1, "dev", "d", "t", "s", None, 123456789012.5, None, None, 0, t, None, None, None),
+        (4, 1, "dev", "d", "t", "s", None, 2e23, None, None, 0, t, None, None, None),
+        (5, 1, "dev", "d", "t", "s", None, 122996968160548016.0, None, None, 0, t, None, None, None),
+        (6, 1, "dev", "d", "t", "s", None, 5e-324, None, None, 0, t, None, None, None),
     ]
     df = spark.createDataFrame(rows, schema)
     from tidemark.sources.inserts import insert_statements

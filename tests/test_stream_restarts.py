@@ -7,6 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.compare import norm_rows, spark_rows
+from tidemark.functions.uuids import is_canonical_uuid
 from tidemark.operators import loadlog, loads
 from tidemark.streaming import streams
 
@@ -42,3 +43,31 @@ def test_tolerant_load_survives_restart(spark, odd):
     result = streams.stream_tolerant_load(spark, _stream(spark, landing, posts.schema), f"{work}/a")
     expected = loads.tolerant_load_counts(posts)
     assert norm_rows(spark_rows(result, expected.columns)) == norm_rows(spark_rows(expected, expected.columns))
+    # A third start finds nothing new and writes nothing again.
+    streams.stream_tolerant_load(spark, _stream(spark, landing, posts.schema), f"{work}/a")
+    target, rejects = (spark.read.parquet(f"{work}/a/{n}") for n in ("target", "rejects"))
+    totals = expected.agg(*[F.sum(c) for c in ("accepted", "duplicate_key", "invalid_value", "null_violation")]).first()
+    reasons = {r.reason: r["count"] for r in rejects.groupBy("reason").count().collect()}
+    assert (target.count(), *[reasons.get(k, 0) for k in ("duplicate_key", "invalid_value", "null_violation")]) == tuple(totals)
+    assert {r.env for r in target.select("env").distinct().collect()} == {"prod"}
+    for c in ("user_created", "user_updated"):
+        assert target.where(F.col(c).isNotNull() & ~is_canonical_uuid(c)).isEmpty()
+
+
+def test_current_posts_survive_late_and_repeated_versions(spark, odd):
+    posts = spark.read.parquet(f"{odd}/cms_posts.parquet")
+    landing, work = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
+    last = {}
+    for r in posts.collect():
+        rank = (max(t for t in (r.date_created, r.date_updated) if t), r.title.encode())
+        last[r.project_id, r.env, r.id] = max(rank, last.get((r.project_id, r.env, r.id), rank))
+    _deliver(posts, landing, 1)
+    streams.stream_current_posts(spark, _stream(spark, landing, posts.schema), work)
+    _deliver(posts, landing, 0)
+    posts.write.mode("error").parquet(f"{landing}/delivery=again")
+    for _ in range(2):
+        current = streams.stream_current_posts(spark, _stream(spark, landing, posts.schema), work)
+        found = {(r.project_id, r.env, r.id): (max(t for t in (r.date_created, r.date_updated) if t), r.title.encode())
+                 for r in current.collect()}
+        assert found == last and current.count() == len(last)
+    assert current.exceptAll(posts.distinct()).isEmpty()

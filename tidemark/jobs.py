@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.functions.joins import join_small
 from tidemark.operators import counts, exports, loadlog, loads, refs, requests, schema_diff, scrub, snapshots
 from tidemark.sources.fleet import Fleet
 from tidemark.session import apply_defaults, materialize, work_root
@@ -54,6 +55,12 @@ def export_manifest(spark: SparkSession, root: str) -> DataFrame:
     return exports.export_manifest(_fleet(spark, root).archive_listing)
 
 
+def emptied_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Tables that a past load cleared, and whether it filled them again."""
+    f = _fleet(spark, root)
+    return loadlog.emptied_tables(f.archive_listing, f.load_log)
+
+
 # Counts and scans.
 
 def read_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -134,6 +141,19 @@ def user_ref_counts(spark: SparkSession, root: str) -> DataFrame:
     return scrub.user_ref_counts(_fleet(spark, root).posts)
 
 
+def remap_user_refs(spark: SparkSession, root: str) -> DataFrame:
+    """Write staging's posts for prod with every author pointed at their account there; return the new references."""
+    from tidemark.operators import transfer
+    from tidemark.session import new_run_dir
+
+    f = _fleet(spark, root)
+    pairs = _pairs(f)
+    incoming = transfer.side_rows(pairs, f.posts, "source", ["project_id"]).drop("_te")
+    dest = new_run_dir(spark, "remapped")
+    scrub.remap_user_refs(incoming, materialize(scrub.matching_accounts(pairs, f.users))).write.mode("error").parquet(dest)
+    return spark.read.schema(f.posts.schema).parquet(dest).select("project_id", "id", "user_created", "user_updated")
+
+
 # Loads.
 
 def bulk_load(spark: SparkSession, root: str) -> DataFrame:
@@ -167,7 +187,7 @@ def skip_duplicates(spark: SparkSession, root: str) -> DataFrame:
     posts = _fleet(spark, root).posts
     incoming = posts.filter(F.col("env") == "staging")
     projects = incoming.select("project_id").distinct()
-    existing = posts.filter(F.col("env") == "prod").join(projects, "project_id", "left_semi").select(*posts.columns)
+    existing = join_small(posts.filter(F.col("env") == "prod"), projects, "project_id", "left_semi")
     new_prod = loads.skip_duplicates(incoming.withColumn("env", F.lit("prod")), existing)
     new_prod.write.mode("error").parquet(new_run_dir(spark, "skip-duplicates"))
     return loads.skip_duplicates_counts(incoming, existing)
@@ -234,7 +254,6 @@ def apply_schema(spark: SparkSession, root: str, allow_drop: bool = False) -> Da
     folder (withheld columns kept); a pair with any failing value is left
     untouched.
     """
-    from tidemark.functions.joins import join_small
     from tidemark.operators import conform
     from tidemark.operators.schema_diff import FleetSchemas
     from tidemark.session import new_run_dir
@@ -281,6 +300,13 @@ def reference_closure(spark: SparkSession, root: str) -> DataFrame:
     return closure.reference_closure(_fleet(spark, root).snapshots)
 
 
+def load_order(spark: SparkSession, root: str) -> DataFrame:
+    """The wave in which each collection loads when foreign-key checks stay on."""
+    from tidemark.operators import load_order as order
+
+    return order.load_order(_fleet(spark, root).snapshots)
+
+
 def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return counts.body_length_quantiles(_fleet(spark, root).posts)
 
@@ -301,7 +327,8 @@ def _envs(f: Fleet, env: str) -> DataFrame:
 
 def refresh_tables(spark: SparkSession, root: str) -> DataFrame:
     """Full-mode refresh of prod from staging, per project and stored table."""
-    from tidemark.operators import transfer
+    from tidemark.operators import conform, transfer
+    from tidemark.operators.schema_diff import FleetSchemas
     from tidemark.plans.promotion import count_by
     from tidemark.session import new_run_dir
     from tidemark.sources import sinks
@@ -309,6 +336,12 @@ def refresh_tables(spark: SparkSession, root: str) -> DataFrame:
     f = _fleet(spark, root)
     pairs = _pairs(f)
     new = transfer.refresh_tables(pairs, f.stored_tables(), ["project_id"])
+    # Prod keeps its own definition, so that is the form loaded rows take.
+    schemas = FleetSchemas(f.snapshots)
+    own = schemas.latest.join(pairs, "project_id").where(F.col("env") == F.col("target_env")).select(
+        "project_id", F.col("snapshot_id").alias("source_snapshot"), F.col("snapshot_id").alias("target_snapshot"))
+    loaded = {n: new[n] for n in transfer.exported_tables(new, "full")}
+    new.update(conform.conform_loaded(loaded, schemas.frames, materialize(own), ["project_id"]))
     dest = new_run_dir(spark, "refresh")
     written = sinks.write_tables(new, dest)
     sinks.write_marker(spark, f"{dest}/_PUBLISHED.json", {"mode": "full"})
@@ -328,7 +361,7 @@ def refresh_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def replace_tables(spark: SparkSession, root: str) -> DataFrame:
     """Content-mode replace of prod from staging: the fate and row count of every table."""
-    from tidemark.operators import scope, transfer
+    from tidemark.operators import conform, scope, transfer
     from tidemark.operators.policy import protected_names
     from tidemark.operators.schema_diff import FleetSchemas
     from tidemark.plans.promotion import count_by
@@ -357,6 +390,8 @@ def replace_tables(spark: SparkSession, root: str) -> DataFrame:
     )
     actions = both.select("project_id", F.col("collection").alias("table_name"), action.alias("action"))
     new = transfer.replace_tables(pairs, f.stored_tables(), ["project_id"])
+    recreated = {n: new[n] for n in transfer.exported_tables(new, "content")}
+    new.update(conform.conform_loaded(recreated, fleet_schemas.frames, materialize(snap), ["project_id"]))
     dest = new_run_dir(spark, "replace")
     # The new target keeps staging's relations; any relation left pointing at a dropped table goes too.
     dropped = actions.filter(F.col("action") == "dropped").select("project_id", F.col("table_name").alias("_dropped"))
@@ -559,3 +594,24 @@ def restore_environment(spark: SparkSession, root: str, env_key: str | None = No
 
     f = _fleet(spark, root)
     return selective.undo_one_migration(spark, f.registry, f.stored_tables(), new_run_dir(spark, "undo"), env_key)
+
+
+def merge_content(spark: SparkSession, root: str) -> DataFrame:
+    """Bring staging's newer posts into prod and keep what was edited there since."""
+    from tidemark.plans import merge
+    from tidemark.session import new_run_dir
+
+    f = _fleet(spark, root)
+    return merge.merge_content(spark, _pairs(f), f.stored_tables(), new_run_dir(spark, "merge"))
+
+
+def incremental_backup(spark: SparkSession, root: str) -> DataFrame:
+    """Back up prod, scrub its posts' user references, and store only that change."""
+    from tidemark.plans import increments
+    from tidemark.session import new_run_dir
+
+    def scrubbed(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        return {**tables, "posts": scrub.scrub_user_refs(tables["posts"])}
+
+    f = _fleet(spark, root)
+    return increments.back_up_change(spark, f.stored_tables(), _envs(f, "prod"), scrubbed, new_run_dir(spark, "increments"))

@@ -69,13 +69,22 @@ def content_diff(pairs: DataFrame, tables: Mapping[str, DataFrame], names: Seque
     return reduce(DataFrame.unionByName, [_table_diff(tables[n], pairs, n) for n in names])
 
 
-def lost_edits(pairs: DataFrame, posts: DataFrame) -> DataFrame:
-    """Target posts edited after the source's copy, or unknown to the source: what a promotion would destroy."""
-    edited = F.greatest("date_created", "date_updated")  # ignores nulls
-    last = _of_pairs(posts.select("project_id", "env", "id", edited.alias("edited")), pairs).groupBy("project_id", "id").agg(
+def edit_time() -> Column:
+    """When a post's row was last touched. A missing update doesn't count."""
+    return F.greatest("date_created", "date_updated")
+
+
+def last_edits(pairs: DataFrame, posts: DataFrame) -> DataFrame:
+    """Per post id of either side, its last edit on both and how many rows each holds."""
+    return _of_pairs(posts.select("project_id", "env", "id", edit_time().alias("edited")), pairs).groupBy("project_id", "id").agg(
         F.max(F.when(~F.col("incoming"), F.col("edited"))).alias("prod_edited"),
         F.max(F.when(F.col("incoming"), F.col("edited"))).alias("staging_edited"),
         F.count_if(~F.col("incoming")).alias("held"), F.count_if("incoming").alias("known"))
+
+
+def lost_edits(pairs: DataFrame, posts: DataFrame) -> DataFrame:
+    """Target posts edited after the source's copy, or unknown to the source: what a promotion would destroy."""
+    last = last_edits(pairs, posts)
     lost = (F.col("known") == 0) | (F.col("prod_edited") > F.col("staging_edited"))
     return last.where((F.col("held") > 0) & lost).select("project_id", "id", "prod_edited", "staging_edited")
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.joins import join_small
 from tidemark.functions.uuids import normalize_uuid
 from tidemark.operators.policy import USER_REF_COLUMNS
 
@@ -26,7 +27,7 @@ def bulk_load(posts: DataFrame, source_env: str = "staging", target_env: str = "
     """
     incoming = posts.filter(F.col("env") == source_env)
     projects = incoming.select("project_id").distinct()
-    existing = posts.filter(F.col("env") == target_env).join(projects, "project_id", "left_semi")
+    existing = join_small(posts.filter(F.col("env") == target_env), projects, "project_id", "left_semi")
     loaded = incoming.withColumn("env", F.lit(target_env))
     return existing.unionByName(loaded).select(*posts.columns)
 

@@ -151,14 +151,14 @@ def _dangling_rows(children: DataFrame, rel: Relation, parents: DataFrame) -> Da
         *ENV,
         F.col("id").alias("row_id"),
         value.cast("string").alias("value"),
-        (normalize_uuid(value) if rel.uuid else value).alias("_key"),
+        # No parent has a malformed value's key. The row's id is in it to spread a frequent one over all tasks.
+        (F.coalesce(normalize_uuid(value), F.concat_ws("#", value, "id")) if rel.uuid else value).alias("_key"),
     )
     if rel.uuid:
         keys = parents.select(*ENV, normalize_uuid(F.col(rel.parent_key)).alias("_key"))
     else:
         keys = parents.select(*ENV, F.col(rel.parent_key).alias("_key"))
     keys = keys.filter(F.col("_key").isNotNull()).distinct()
-    # Malformed values never match, so they stay in the anti-join's output.
     missing = child.join(keys, ENV + ["_key"], "left_anti")
     return missing.select(
         *ENV, F.lit(rel.table_name).alias("table_name"), F.lit(rel.column_name).alias("column_name"),

@@ -19,6 +19,7 @@ from tidemark.functions.uuids import normalize_uuid
 from tidemark.operators.loads import TargetDefinition, judge_rows
 from tidemark.operators.policy import USER_REF_COLUMNS, protected_names
 from tidemark.operators.scrub import scrub_user_refs
+from tidemark.session import materialize
 
 # Per stored table: its key and the uuid columns a load checks.
 TABLE_RULES = {
@@ -52,17 +53,18 @@ def side_rows(pairs: DataFrame, df: DataFrame, side: str, pair_cols: Sequence[st
 def first_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row per key, chosen the same way on every run: the least row.
 
-    ``min`` of a struct combines map-side, so a key with a billion copies
-    is reduced before the shuffle; rows with a null key part never conflict.
+    A first pass over the keys alone finds those that repeat. Only their rows
+    are compared whole, and ``min`` of a struct combines before the shuffle;
+    all others stay where they are. Rows with a null key part never conflict.
     """
     key = list(key)
     rest = [c for c in df.columns if c not in key]
-    null_key = F.lit(False)
-    for k in key:
-        null_key = null_key | F.col(k).isNull()
-    keyed = df.filter(~null_key).groupBy(*key).agg(F.min(F.struct(*rest)).alias("_row"))
-    flat = keyed.select(*key, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)
-    return flat.unionByName(df.filter(null_key))
+    known = df.select(*key).dropna()
+    repeated = materialize(known.groupBy(*key).count().where("count > 1").select(*key, F.lit(True).alias("_repeated")))
+    marked = join_small(df, repeated, key, "left")
+    chosen = marked.where("_repeated").groupBy(*key).agg(F.min(F.struct(*rest)).alias("_row"))
+    flat = chosen.select(*key, *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*df.columns)
+    return marked.where("_repeated is null").select(*df.columns).unionByName(flat)
 
 
 def as_target(rows: DataFrame) -> DataFrame:
@@ -89,19 +91,21 @@ def reload_tables(pairs: DataFrame, tables: Mapping[str, DataFrame], export: Seq
     return out
 
 
+def exported_tables(tables: Mapping[str, DataFrame], mode: str) -> list[str]:
+    """The tables that a migration of this mode takes from the source."""
+    protected = set(protected_names(mode))
+    return [n for n in tables if n not in protected]
+
+
 def refresh_tables(pairs: DataFrame, tables: Mapping[str, DataFrame], pair_cols: Sequence[str],
                    scrub: bool = False) -> dict[str, DataFrame]:
     """Full mode: posts and translations reloaded, every system table kept."""
-    protected = set(protected_names("full"))
-    export = [n for n in tables if n not in protected]
-    return reload_tables(pairs, tables, export, pair_cols, ["posts"] if scrub else ())
+    return reload_tables(pairs, tables, exported_tables(tables, "full"), pair_cols, ["posts"] if scrub else ())
 
 
 def replace_tables(pairs: DataFrame, tables: Mapping[str, DataFrame], pair_cols: Sequence[str]) -> dict[str, DataFrame]:
     """Content mode: every unprotected table recreated from the source."""
-    protected = set(protected_names("content"))
-    export = [n for n in tables if n not in protected]
-    return reload_tables(pairs, tables, export, pair_cols)
+    return reload_tables(pairs, tables, exported_tables(tables, "content"), pair_cols)
 
 
 def content_load(pairs: DataFrame, tables: Mapping[str, DataFrame], pair_cols: Sequence[str],

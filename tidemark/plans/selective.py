@@ -22,6 +22,14 @@ def _once(rows: DataFrame) -> DataFrame:
     return materialize(transfer.first_per_key(transfer.as_target(rows), [*PROJECT, "id"]))
 
 
+def files_to_add(shown: DataFrame, source_files: DataFrame, own_files: DataFrame) -> DataFrame:
+    """The source's files that these translations show and the target lacks."""
+    images = shown.select("project_id", normalize_uuid("image").alias("uuid")).where("uuid is not null").distinct()
+    held = own_files.select("project_id", normalize_uuid("id").alias("uuid")).distinct()
+    return source_files.withColumn("uuid", normalize_uuid("id")).join(images, [*PROJECT, "uuid"], "left_semi").join(
+        held, [*PROJECT, "uuid"], "left_anti").select(*source_files.columns)
+
+
 def selective_transfer(spark: SparkSession, pairs: DataFrame, tables: dict[str, DataFrame], dest: str,
                        chosen: Column | None = None) -> DataFrame:
     """Move the source's posts that meet ``chosen`` to the target, with their translations and the files these show.
@@ -42,10 +50,7 @@ def selective_transfer(spark: SparkSession, pairs: DataFrame, tables: dict[str,
     posts = scrub_user_refs(_once(source["posts"].where(chosen)))
     ids = posts.select("project_id", F.col("id").alias("posts_id"))
     shown = materialize(source["posts_translations"].join(ids, [*PROJECT, "posts_id"], "left_semi").select(*source["posts_translations"].columns))
-    images = shown.select("project_id", normalize_uuid("image").alias("uuid")).where("uuid is not null").distinct()
-    held = own["sys_files"].select("project_id", normalize_uuid("id").alias("uuid")).distinct()
-    files = source["sys_files"].withColumn("uuid", normalize_uuid("id")).join(images, [*PROJECT, "uuid"], "left_semi").join(
-        held, [*PROJECT, "uuid"], "left_anti").select(*source["sys_files"].columns)
+    files = files_to_add(shown, source["sys_files"], own["sys_files"])
     moved = {"posts": posts, "posts_translations": _once(shown), "sys_files": _once(files)}
     after = {n: own[n].join(moved[n].select(*PROJECT, "id"), [*PROJECT, "id"], "left_anti").select(*tables[n].columns)
              .unionByName(moved[n].select(*tables[n].columns)) for n in moved}

@@ -15,19 +15,37 @@ POSTS_COLUMNS = (
     "date_created", "date_updated", "user_created", "user_updated",
 )
 
+# Doubles nearer to zero than this have fewer than 15 digits of precision.
+SMALLEST_NORMAL = 2.2250738585072014e-308
+
 
 def sql_text(c: Column) -> Column:
     """A quoted SQL string literal, quotes doubled; everything else verbatim."""
     return F.concat(F.lit("'"), F.replace(c, F.lit("'"), F.lit("''")), F.lit("'"))
 
 
+def shortest_digits(c: Column) -> Column:
+    """A double as text, possibly with an exponent, with the fewest digits that read back as the same number.
+
+    Spark's own text can have more digits than needed, but only where it has
+    16 or more of them, or for numbers so small that they have lost precision:
+    no two numbers of up to 15 digits share a double otherwise.
+    """
+    own = c.cast("string")
+    long = F.length(F.regexp_replace(own, r"E.*|[^0-9]", "")) > 15
+    tiny = F.abs(c) < SMALLEST_NORMAL
+    tries = [F.format_string(f"%.{n - 1}e", c) for n in range(1, 18)]
+    shorter = [F.when((tiny if n < 15 else long | tiny) & (t.try_cast("double") == c), t) for n, t in enumerate(tries, 1)]
+    digits = F.regexp_replace(F.upper(F.coalesce(*shorter, own)), r"E\+?(-?)0*(?=\d)", "E$1")
+    return F.regexp_replace(digits, r"(?:\.0+|(\.\d*[1-9])0+)(?=E|\z)", "$1")
+
+
 def sql_double(c: Column) -> Column:
     """Plain decimal notation with the fewest digits that read back as the same double.
 
-    Spark prints the shortest digits that read back, possibly with an
-    exponent. The exponent is applied to the text, so no digit is lost.
+    An exponent is applied to the text, so no digit is lost.
     """
-    shortest = F.regexp_replace(c.cast("string"), r"\.0(?=E|\z)", "")
+    shortest = shortest_digits(c)
     whole = F.regexp_extract(shortest, r"\A-?(\d+)", 1)
     digits = F.concat(whole, F.regexp_extract(shortest, r"\.(\d+)", 1))
     point = F.length(whole) + F.regexp_extract(shortest, r"E(-?\d+)\z", 1).try_cast("int")

@@ -24,6 +24,12 @@ def row_json(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[F.col(c) for c in df.columns]), JSON_OPTS)
 
 
+def row_digest(df: DataFrame) -> Column:
+    """A digest of a row's values that is equal for equal rows only, times to the microsecond and nulls included."""
+    exact = {**JSON_OPTS, "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), exact), 256)
+
+
 def table_fingerprint(df: DataFrame, keys: list[str] = ENV) -> DataFrame:
     """Rows, bytes and an order-free checksum per key group.
 

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.uuids import normalize_uuid
 from tidemark.operators import loadlog, loads, requests
+from tidemark.operators.compare import edit_time
 from tidemark.operators.scrub import scrub_user_refs
-from tidemark.session import apply_defaults, new_run_dir
+from tidemark.operators.transfer import first_per_key
+from tidemark.session import apply_defaults, materialize, new_run_dir
 from tidemark.sources import sinks
 from tidemark.sources.fleet import Fleet
 
@@ -77,6 +79,14 @@ def batch_outputs(spark: SparkSession, out: str, name: str, schema) -> DataFrame
     return result
 
 
+def batch_ids(spark: SparkSession, out: str, kind: str, marker: str) -> list[int]:
+    """Numbers of the finished folders ``<kind>=<number>`` under ``out``: those with their marker."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{out}/{kind}=*/{marker}")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return sorted(int(s.getPath().getParent().getName().removeprefix(f"{kind}=")) for s in found or [])
+
+
 def run_available(query_builder, checkpoint: str) -> None:
     """Process everything that has arrived, then stop; restarts resume from the checkpoint."""
     q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
@@ -140,28 +150,31 @@ def normalize_requests_stream(reqs: DataFrame) -> DataFrame:
 # Tolerant load.
 
 def stream_tolerant_load(spark: SparkSession, incoming: DataFrame, work: str,
-                         target: loads.TargetDefinition = loads.TargetDefinition(), threshold: int = 0) -> DataFrame:
+                         target: loads.TargetDefinition = loads.TargetDefinition(), threshold: int = 0,
+                         target_env: str = "prod") -> DataFrame:
     """Accepted rows and rejects appended as rows arrive; accepted keys live in the stream's state.
 
-    Two queries share the input. One appends every row with its verdict
-    (null for valid rows). The other drops repeated keys of valid rows, so
-    Spark's state store remembers every accepted key across batches and
-    restarts, and appends only the first row of each key to the target.
-    Both use the exactly-once file sink. Valid rows that were not accepted
-    are the duplicate_key rejects.
+    One query judges every row and gives it a ``load_id``. A second one reads
+    those rows and drops repeated keys of valid ones, so Spark's state store
+    remembers every accepted key across batches and restarts; it appends the
+    first row of each key to the target, as one of ``target_env`` with
+    canonical uuids. What was judged but not accepted is a reject. Rejects are
+    told by their ``load_id``, so none is written again after a restart.
     """
-    key = ["project_id", *target.key]
-    judged = loads.judge_rows(incoming, target)
+    judged = loads.judge_rows(incoming, target).withColumn("load_id", F.expr("uuid()"))
     run_available(judged.writeStream.format("parquet").option("path", f"{work}/judged"), f"{work}/checkpoint-judged")
-    accepted = judged.filter(F.col("reason").isNull()).drop("reason").dropDuplicates(key)
-    run_available(accepted.writeStream.format("parquet").option("path", f"{work}/target"),
-                  f"{work}/checkpoint-target")
+    valid = spark.readStream.schema(judged.schema).parquet(f"{work}/judged").where("reason is null").drop("reason")
+    accepted = valid.dropDuplicates(["project_id", *target.key]).withColumns(
+        {"env": F.lit(target_env), **{c: normalize_uuid(c) for c in target.uuid_columns}})
+    run_available(accepted.writeStream.format("parquet").option("path", f"{work}/target"), f"{work}/checkpoint-target")
     judged_rows = spark.read.schema(judged.schema).parquet(f"{work}/judged")
     target_rows = spark.read.schema(accepted.schema).parquet(f"{work}/target")
-    valid = judged_rows.filter(F.col("reason").isNull()).drop("reason")
-    duplicates = valid.exceptAll(target_rows.select(*valid.columns)).withColumn("reason", F.lit("duplicate_key"))
-    rejects = judged_rows.filter(F.col("reason").isNotNull()).unionByName(duplicates)
-    rejects.write.mode("error").parquet(f"{work}/rejects-{uuid.uuid4().hex}")
+    rejects = judged_rows.join(target_rows.select("load_id"), "load_id", "left_anti").select(*judged.columns).withColumn(
+        "reason", F.coalesce("reason", F.lit("duplicate_key")))
+    if sinks.path_exists(spark, f"{work}/rejects"):
+        known = spark.read.schema(rejects.schema).parquet(f"{work}/rejects").select("load_id")
+        rejects = rejects.join(known, "load_id", "left_anti").select(*judged.columns)
+    rejects.write.mode("append").parquet(f"{work}/rejects")
     counts = judged_rows.groupBy("project_id").agg(
         F.count(F.lit(1)).alias("incoming"),
         F.count_if(F.col("reason") == "invalid_value").alias("invalid_value"),
@@ -176,6 +189,54 @@ def stream_tolerant_load(spark: SparkSession, incoming: DataFrame, work: str,
     )
 
 
+# Current posts.
+
+POST_KEY = ["project_id", "env", "id"]
+
+
+def latest_versions(versions: DataFrame) -> DataFrame:
+    """The last edited version of every post, whole; among equal edit times the one with the greatest title.
+
+    A first pass finds each post's last edit and title, and how many versions
+    share them. Only those that do are compared whole.
+    """
+    rank = F.struct(edit_time().alias("edited"), "title")
+    last = versions.select(*POST_KEY, rank.alias("_rank")).groupBy(*POST_KEY).agg(F.max("_rank").alias("_last"))
+    held = versions.withColumn("_rank", rank).join(last, POST_KEY).where(F.col("_rank").eqNullSafe(F.col("_last")))
+    return first_per_key(held.select(*versions.columns), POST_KEY)
+
+
+def stream_current_posts(spark: SparkSession, versions: DataFrame, work: str) -> DataFrame:
+    """Keep a current copy of all posts from versions that arrive repeated, late and out of order.
+
+    Every batch leaves its latest versions. They are then merged with the copy
+    of the run before, which is read as it was: the new copy has a folder of
+    its own, and counts once the marker with its last batch is there. A run
+    that stops at any point is made up for by the next one.
+    """
+    out = f"{work}/batches"
+
+    def handle(batch: DataFrame, _batch_id: int, folder: str) -> None:
+        latest_versions(materialize(batch)).write.mode("error").parquet(f"{folder}/versions")
+
+    run_available(versions.writeStream.foreachBatch(batch_writer(out, handle)), f"{work}/checkpoint")
+    copies = batch_ids(spark, f"{work}/current", "copy", "_CURRENT.json")
+    before = sinks.read_marker(spark, f"{work}/current/copy={max(copies)}/_CURRENT.json") if copies else None
+    arrived = [b for b in batch_ids(spark, out, "batch", "_DONE.json") if before is None or b > before["batch"]]
+    if arrived:
+        folders = [f"{sinks.read_marker(spark, f'{out}/batch={b}/_DONE.json')['path']}/versions" for b in arrived]
+        folders += [] if before is None else [before["path"]]
+        # Numbered after its last batch, so a copy never takes the place of another one.
+        home = f"{work}/current/copy={max(arrived)}"
+        path = f"{home}/attempt-{uuid.uuid4().hex}"
+        latest_versions(spark.read.schema(versions.schema).parquet(*folders)).write.mode("error").parquet(path)
+        before = {"batch": max(arrived), "path": path}
+        sinks.write_marker(spark, f"{home}/_CURRENT.json", before)
+    if before is None:
+        return spark.createDataFrame([], versions.schema)
+    return spark.read.schema(versions.schema).parquet(before["path"])
+
+
 # Scrub while loading.
 
 def stream_scrub_load(spark: SparkSession, rows: DataFrame, work: str) -> DataFrame:
@@ -226,6 +287,13 @@ def stream_tolerant_load_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_tolerant_load(spark, staging, work)
 
 
+def stream_current_posts_job(spark: SparkSession, root: str) -> DataFrame:
+    """The title and edit time of every post's current version."""
+    _, work = _setup(spark, root, "stream-current-posts")
+    current = stream_current_posts(spark, table_stream(spark, root, "cms_posts"), work)
+    return current.select(*POST_KEY, "title", edit_time().alias("edited"))
+
+
 def stream_scrub_load_job(spark: SparkSession, root: str) -> DataFrame:
     _, work = _setup(spark, root, "stream-scrub")
     return stream_scrub_load(spark, table_stream(spark, root, "cms_posts"), work)
