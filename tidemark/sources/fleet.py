@@ -84,3 +84,16 @@ class Fleet:
     def stored_tables(self) -> dict[str, DataFrame]:
         return {name: self.stored(name) for name in STORED_TABLES}
 
+
+
+@dataclass(frozen=True)
+class CatalogFleet(Fleet):
+    """The fleet's tables as named tables of one catalog database; ``root`` is the database's name."""
+
+    def table_name(self, name: str) -> str:
+        return f"`{self.root}`.`{name}`"
+
+    def dataset(self, name: str) -> DataFrame:
+        if name not in self._read:
+            self._read[name] = self.spark.table(self.table_name(name))
+        return self._read[name]
