@@ -51,3 +51,9 @@ def test_clashing_columns_stay(spark):
     docs = spark.createDataFrame([(1, text, "a", 1), (2, text + " end", "b", 2)], "doc_id long, text string, text_key string, repeats int")
     rows = repeats.cut_repeats(docs).orderBy("doc_id").collect()
     assert [(r.doc_id, r.text.strip(), r.text_key, r.repeats) for r in rows] == [(1, "", "a", 1), (2, "end", "b", 2)]
+
+
+def test_looking_keys_up_takes_no_second_python_worker(odd_documents, capsys):
+    repeats.with_repeats(odd_documents).explain()
+    plan = capsys.readouterr().out
+    assert "Physical Plan" in plan and "EvalPython" not in plan

@@ -2,38 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Bits of the filter, and how many of them lie in one word.
 BITS = 1 << 23
-# Bits of one bitmap as Spark builds them.
-BITMAP = 32768
+WORD = 64
 
 
-def probably_in(keys: DataFrame, column: str) -> Callable[[Column], Column]:
-    """A test for a hashed long key: true for every key in ``keys``, and for some others.
+def probably_in(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` in two parts: those whose hashed long ``key`` is in ``keys``, with some others, and the rest.
 
-    The bits take 1 MB however many keys there are. With more keys more other
-    rows pass, so a join has to follow.
+    ``keys`` has one column. Its filter has at most 131,072 words however many
+    keys there are, and Spark looks it up by itself, so that a task that hands
+    texts to Python needs no second worker for it. With more keys more other
+    rows pass, so a join has to follow. Null keys are in the rest.
     """
-    bit = F.pmod(F.col(column), F.lit(BITS))
-    bitmaps = (
-        keys.where(F.col(column).isNotNull())
-        .groupBy(F.floor(bit / BITMAP).cast("int").alias("part"))
-        .agg(F.bitmap_construct_agg(bit % BITMAP).alias("bits"))
-        .collect()
-    )
-    wanted = np.zeros(BITS // 8, np.uint8)
-    for part, bits in bitmaps:
-        wanted[part * BITMAP // 8 : (part + 1) * BITMAP // 8] = np.frombuffer(bits, np.uint8)
-
-    @F.pandas_udf("boolean")
-    def test(key: pd.Series) -> pd.Series:
-        at = key.to_numpy(np.int64) % BITS
-        return pd.Series((wanted[at >> 3] >> (at & 7) & 1).astype(bool))
-
-    return test
+    wanted = keys.toDF("key").where("key is not null").select(F.pmod("key", F.lit(BITS)).alias("bit"))
+    words = wanted.groupBy(F.floor(F.col("bit") / WORD).alias("filter word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("bit") % WORD).cast("int"))).alias("filter bits"))
+    words = rows.sparkSession.createDataFrame(words.toArrow())
+    bit = F.pmod(key, F.lit(BITS))
+    looked_up = rows.join(F.broadcast(words), F.floor(bit / WORD) == F.col("filter word"), "left")
+    found = F.coalesce(F.getbit("filter bits", (bit % WORD).cast("int")), F.lit(0)) == 1
+    listed, others = (looked_up.where(part).drop("filter word", "filter bits") for part in (found, ~found))
+    return listed, others

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 from pyspark.sql.window import Window
@@ -141,9 +141,9 @@ def _copied(documents: DataFrame) -> DataFrame:
 
 def _index(rows: DataFrame, copied: DataFrame, keys: Callable) -> DataFrame:
     """The index keys of every set, once each. Only those of copied texts are compared for that."""
-    listed = probably_in(copied, "text_key")(F.col("text_key"))
-    single, several = (
-        rows.where(which).select("text").mapInArrow(keys, "key long, set_id long, n_shingles int") for which in (~listed, listed)
+    several, single = (
+        part.select("text").mapInArrow(keys, "key long, set_id long, n_shingles int")
+        for part in probably_in(rows, F.col("text_key"), copied)
     )
     return single.unionAll(several.distinct())
 
@@ -351,13 +351,14 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     )
     keyed = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_key"))
 
-    def probably(rows: DataFrame) -> Column:
-        return probably_in(rows.select(F.xxhash64("id", "key").alias("row_key")), "row_key")(F.xxhash64("doc_id", "text_key"))
+    def probably(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return probably_in(keyed, F.xxhash64("doc_id", "text_key"), rows.select(F.xxhash64("id", "key")))
 
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
-    some, again = probably(listed), listed.where("stays")
-    others = keyed.where(~some).unionAll(keyed.where(some).join(listed, same, "left_anti")).select("row")
-    once = keyed.where(probably(again)).join(again, same, "left_semi").groupBy("doc_id", "text_key").agg(F.any_value("row").alias("row"))
+    again = listed.where("stays")
+    some, others = probably(listed)
+    others = others.unionAll(some.join(listed, same, "left_anti")).select("row")
+    once = probably(again)[0].join(again, same, "left_semi").groupBy("doc_id", "text_key").agg(F.any_value("row").alias("row"))
     return others.unionAll(once.select("row")).select("row.*")
 
 
@@ -378,8 +379,8 @@ def _sets_of(rows: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFr
                 ["text_key", "shingles", "sketch", "size"],
             )
 
-    listed = probably_in(chosen.select("text_key"), "text_key")
-    found = rows.select("text", "text_key").where(listed(F.col("text_key"))).mapInArrow(
+    listed, _ = probably_in(rows.select("text", "text_key"), F.col("text_key"), chosen.select("text_key"))
+    found = listed.mapInArrow(
         read, "text_key long, shingles array<long>, sketch binary, size int"
     )
     once = found.join(chosen, "text_key").groupBy("set_id").agg(F.any_value(F.struct("shingles", "sketch", "size")).alias("of"))

@@ -20,7 +20,8 @@ from tidemark.session import materialize
 LENGTH = 200
 # Bytes of the sample within each string by which equal strings find each other.
 SAMPLE = 96
-SLICE = 1 << 20
+# Bytes of text that a task searches at a time; its arrays take about a hundred times as much.
+SLICE = 1 << 19
 # Places within a slice fit into this many bits.
 PLACE_BITS = np.uint64(31)
 
@@ -145,7 +146,7 @@ def repeated_strings(rows: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("start", "size", (~F.col("repeated")).alias("asked"))).alias("runs"))
     )
     again = (
-        rows.where(probably_in(questions.select("text_key"), "text_key")(F.col("text_key")))
+        probably_in(rows, F.col("text_key"), questions.select("text_key"))[0]
         .groupBy("text_key").agg(F.any_value("text").alias("text"))
         .join(questions, "text_key")
     )
@@ -192,9 +193,9 @@ def with_repeats(docs: DataFrame) -> DataFrame:
     small_batches(docs.sparkSession)
     rows = docs.drop("text_key", "repeats").withColumn("text_key", F.xxhash64("text"))
     repeats = repeated_strings(rows.where("text is not null"))
-    listed = probably_in(repeats.select("text_key"), "text_key")(F.col("text_key"))
-    touched = rows.where(listed).join(repeats, "text_key", "left").select(*rows.columns, "repeats")
-    return touched.unionAll(rows.where(~listed).withColumn("repeats", F.lit(None).cast(touched.schema["repeats"].dataType))).drop("text_key")
+    listed, others = probably_in(rows, F.col("text_key"), repeats.select("text_key"))
+    touched = listed.join(repeats, "text_key", "left").select(*rows.columns, "repeats")
+    return touched.unionAll(others.withColumn("repeats", F.lit(None).cast(touched.schema["repeats"].dataType))).drop("text_key")
 
 
 def repeat_digests(docs: DataFrame) -> DataFrame:
