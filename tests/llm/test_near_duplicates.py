@@ -97,3 +97,30 @@ def test_copies_send_each_key_once(spark):
 def test_odd_rows(odd_documents):
     assert near_duplicates.near_duplicates(odd_documents).count() == odd_documents.count()
     assert near_duplicates.near_duplicates(odd_documents.limit(0)).count() == 0
+
+
+def test_large_family_of_loose_copies(spark, monkeypatch):
+    """Many copies of one text, some too different from all others: links stay whole, and no pair is made for the rest."""
+    rng = random.Random(14)
+    words = [f"w{rng.randrange(5000)}" for _ in range(120)]
+    texts = []
+    for _ in range(150):
+        copy = list(words)
+        for _ in range(rng.choice([1, 2, 3, 5, 6, 7])):
+            copy[rng.randrange(len(copy))] = f"w{rng.randrange(5000)}"
+        texts += [" ".join(copy)] * rng.choice([1, 1, 1, 2])
+        if rng.random() < 0.2:
+            texts.append(" ".join([*copy, "and", "more"]))
+    rows = list(enumerate(texts))
+    compared, all_pairs = [], near_duplicates._all_pairs
+
+    def counted(*given):
+        pairs = all_pairs(*given)
+        compared.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(near_duplicates, "_all_pairs", counted)
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(frame).collect()}
+    assert found == plain_groups(rows)
+    assert 10 < len({component for _, component in found.values()}) and sum(compared) < 2 * len(rows)

@@ -30,8 +30,10 @@ CLASS_SIZE = 4
 # One more key is needed for as many shingles, so that a few common phrases make no candidates.
 PER_KEY = 16
 # Rounds in which each document meets few chosen others, before all that is left is compared.
-STAR_ROUNDS = 3
+STAR_ROUNDS = 2
 PARTNERS = 3
+# Keys of so many sets or more aren't turned into pairs; their sets are compared by what they lack or add to a centre.
+MANY = 32
 
 
 def mix(value: np.ndarray) -> np.ndarray:
@@ -222,6 +224,82 @@ def _all_pairs(shared: DataFrame, labels: DataFrame) -> DataFrame:
     )
 
 
+def _families(shared: DataFrame, labels: DataFrame) -> DataFrame:
+    """Sets by family: components that share keys of many sets belong to one, if there are several of them."""
+    placed = shared.where(F.col("rows") >= MANY).join(labels, shared["set_id"] == labels["node"]).select("key", "component").distinct()
+    ends = placed.groupBy("key").agg(F.min("component").alias("b"), F.max("component").alias("most")).where("b < most").drop("most")
+    links = placed.join(ends, "key").select(F.col("component").alias("a"), "b").where("a <> b").distinct()
+    links = materialize(links)
+    nodes = links.select(F.col("a").alias("node")).unionAll(links.select("b")).distinct()
+    families = merge_components(materialize(nodes.withColumn("component", F.col("node"))), links)
+    families = families.select(F.col("node").alias("component"), F.col("component").alias("family"))
+    return labels.join(families, "component").select(F.col("node").alias("set_id"), "family")
+
+
+def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """The shingles in which each set differs from its family's centre, and how far it exceeds what links it for sure.
+
+    The centre is what most of a few members have. Links don't depend on it,
+    only the number of differences does. Two sets whose ``excess`` adds up to 0
+    or less are linked, whatever their differences.
+    """
+    members = materialize(members.join(sets.select("set_id", "shingles", "size"), "set_id"))
+    draw = Window.partitionBy("family").orderBy(F.xxhash64("set_id"), "set_id")
+    few = members.select("family", "set_id", "shingles").withColumn("place", F.row_number().over(draw)).where(F.col("place") <= MANY)
+    usual = few.select("family", F.explode("shingles").alias("shingle")).groupBy("family", "shingle").count().where(F.col("count") > MANY // 2)
+    centres = usual.groupBy("family").agg(F.collect_list("shingle").alias("centre"))
+    centre = F.coalesce("centre", F.array().cast("array<long>"))
+    differences = F.concat(F.array_except("shingles", centre), F.array_except(centre, "shingles"))
+    out = members.join(centres, "family", "left").select("family", "set_id", "size", differences.alias("differences"))
+    return materialize(out.select("family", "set_id", "differences", ((SHARED + ALL) * F.size("differences") - F.col("size")).alias("excess")))
+
+
+def _nearest(different: DataFrame) -> DataFrame:
+    """The set of each family that differs least from the centre."""
+    nearest = different.groupBy("family").agg(F.min(F.struct("excess", "set_id")).alias("nearest"))
+    return nearest.select("family", F.col("nearest.excess").alias("least"), F.col("nearest.set_id").alias("nearest"))
+
+
+def _sure_links(different: DataFrame, nearest: DataFrame, labels: DataFrame) -> DataFrame:
+    """Links to the nearest set. They join all sets of a family that are linked by having few differences."""
+    near = different.join(nearest, "family").where("excess + least <= 0").select("set_id", "nearest")
+    one, two = (labels.select(F.col("node").alias(name), F.col("component").alias(c)) for name, c in (("set_id", "a"), ("nearest", "b")))
+    return near.join(one, "set_id").join(two, "nearest").select("a", "b")
+
+
+def _shared_differences(different: DataFrame, nearest: DataFrame, labels: DataFrame) -> DataFrame:
+    """All other links within families. Such sets have to differ from the centre in the same shingles.
+
+    Each excess of 14 needs one more shared difference. Differences are
+    ordered alike within a family, rare ones first, so two linked sets meet at
+    one that has enough others behind it in both.
+    """
+    component = labels.select(F.col("node").alias("set_id"), "component")
+    main = nearest.join(component, nearest["nearest"] == component["set_id"]).select("family", "least", F.col("component").alias("main"))
+    each = different.select("family", "set_id", F.explode("differences").alias("difference"))
+    times = each.groupBy("family", "difference").count().where("count > 1")
+    ordered = each.join(times, ["family", "difference"]).groupBy("set_id").agg(
+        F.sort_array(F.collect_list(F.struct("count", "difference")))["difference"].alias("common"))
+    placed = ordered.join(different.drop("differences"), "set_id").join(component, "set_id").join(main, "family")
+    # Sets outside of the main component can link with any; those inside only with sets that exceed more.
+    other = F.when(F.col("component") == F.col("main"), F.greatest("least", 1 - F.col("least"))).otherwise(F.col("least"))
+    needed = F.greatest(F.lit(1), F.ceil((F.col("excess") + other) / (2 * (SHARED + ALL)))).cast("int")
+    index = materialize(
+        placed.withColumn("needed", needed).where(F.size("common") >= F.col("needed"))
+        .select("family", "set_id", "component", "excess", "common", (F.col("component") != F.col("main")).alias("outside"),
+                F.posexplode(F.slice("common", F.lit(1), F.size("common") - F.col("needed") + 1)).alias("place", "difference"))
+        .withColumn("behind", F.size("common") - F.col("place")).drop("place")
+    )
+    one, two = index.where("outside").alias("one"), index.alias("two")
+    enough = F.ceil((F.col("one.excess") + F.col("two.excess")) / (2 * (SHARED + ALL)))
+    return one.join(
+        two,
+        (F.col("one.family") == F.col("two.family")) & (F.col("one.difference") == F.col("two.difference"))
+        & (F.col("one.component") != F.col("two.component")) & (~F.col("two.outside") | (F.col("one.set_id") < F.col("two.set_id")))
+        & (F.least("one.behind", "two.behind") >= enough) & (F.size(F.array_intersect("one.common", "two.common")) >= enough),
+    ).select(F.col("one.component").alias("a"), F.col("two.component").alias("b"))
+
+
 def parity_sketch(shingles: np.ndarray) -> bytes:
     """Two to four bits per shingle; each tells whether an odd number of shingles falls on it."""
     bits = max(64, 1 << (2 * len(shingles) - 1).bit_length())
@@ -319,12 +397,16 @@ def _grouped(docs: DataFrame) -> DataFrame:
             )
 
     met = _met(_index(rows, _copied(documents), keys))
-    shared = materialize(_met(_first_keys(met)).drop("rows"))
+    shared = materialize(_met(_first_keys(met)))
     labels = materialize(shared.select(F.col("set_id").alias("node")).distinct().withColumn("component", F.col("node")))
     sets = _sets_of(rows, documents, labels)
-    for turn in range(STAR_ROUNDS + 1):
-        pairs = _chosen_pairs(shared, labels, turn) if turn < STAR_ROUNDS else _all_pairs(shared, labels)
-        labels = merge_components(labels, _links(pairs, sets))
+    for turn in range(STAR_ROUNDS):
+        labels = merge_components(labels, _links(_chosen_pairs(shared, labels, turn), sets))
+    different = _differences(_families(shared, labels), sets)
+    nearest = materialize(_nearest(different))
+    for links in (_sure_links, _shared_differences):
+        labels = merge_components(labels, links(different, nearest, labels))
+    labels = merge_components(labels, _links(_all_pairs(shared.where(F.col("rows") < MANY).drop("rows"), labels), sets))
     row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
     first = documents.where("set_id is not null").groupBy("set_id").agg(F.min(row).alias("first"), F.count("*").alias("rows"))
     placed = first.join(labels, first["set_id"] == labels["node"], "left").select(
