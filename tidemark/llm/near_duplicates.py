@@ -30,7 +30,7 @@ CLASS_SIZE = 4
 # One more key is needed for as many shingles, so that a few common phrases make no candidates.
 PER_KEY = 16
 # Rounds in which each document meets few chosen others, before all that is left is compared.
-STAR_ROUNDS = 2
+STAR_ROUNDS = 1
 PARTNERS = 3
 # Keys of so many sets or more aren't turned into pairs; their sets are compared by what they lack or add to a centre.
 MANY = 32
@@ -243,6 +243,7 @@ def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
     only the number of differences does. Two sets whose ``excess`` adds up to 0
     or less are linked, whatever their differences.
     """
+    sets, _ = probably_in(sets, F.col("set_id"), members.select("set_id"))
     members = materialize(members.join(sets.select("set_id", "shingles", "size"), "set_id"))
     draw = Window.partitionBy("family").orderBy(F.xxhash64("set_id"), "set_id")
     few = members.select("family", "set_id", "shingles").withColumn("place", F.row_number().over(draw)).where(F.col("place") <= MANY)
@@ -336,6 +337,7 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         sketched.where((SHARED + ALL) * _least_differences("set_id_sketch", "other_sketch") <= (SHARED - ALL) * total)
         .select("set_id", "other", "a", "b", "set_id_size", "other_size")
     )
+    sets, _ = probably_in(sets, F.col("set_id"), close.select("set_id").unionAll(close.select("other")))
     return (
         close.join(side("set_id", "shingles"), "set_id").join(side("other", "shingles"), "other")
         .where(SHARED * both >= ALL * (total - both)).select("a", "b")
