@@ -94,6 +94,29 @@ def test_copies_send_each_key_once(spark):
     assert sorted(r.set_id for r in index.collect()) == [4, 5, 7]
 
 
+def test_whole_sets_stay_where_they_are_read(spark, monkeypatch):
+    plans, materialize = [], near_duplicates.materialize
+
+    def recorded(frame):
+        if "shingles" in frame.columns:
+            plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return materialize(frame)
+
+    monkeypatch.setattr(near_duplicates, "materialize", recorded)
+    rows = [(k, f"one text of {k // 2} that two documents have in common") for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert near_duplicates.near_duplicates(docs).where("component_id <> doc_id").count() == 20
+    assert "MapInArrow" in plans[0] and "hashpartitioning" not in plans[0]
+
+
+def test_counts_take_few_bytes():
+    parts = near_duplicates.COUNTERS // near_duplicates.PARTS
+    for most, size in ((0, 1), (255, 1), (256, 2), (70_000, 4)):
+        counts = np.full(parts, most, np.uint32)
+        packed = near_duplicates.pack_counts(counts)
+        assert len(packed) == size * parts and (near_duplicates.unpack_counts(packed) == counts).all()
+
+
 def test_odd_rows(odd_documents):
     assert near_duplicates.near_duplicates(odd_documents).count() == odd_documents.count()
     assert near_duplicates.near_duplicates(odd_documents.limit(0)).count() == 0

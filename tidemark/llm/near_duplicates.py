@@ -29,8 +29,7 @@ LEAST_COMBINED = 32
 CLASS_SIZE = 4
 # One more key is needed for as many shingles, so that a few common phrases make no candidates.
 PER_KEY = 16
-# Rounds in which each document meets few chosen others, before all that is left is compared.
-STAR_ROUNDS = 1
+# Other sets that each set meets first, before all that is left is compared.
 PARTNERS = 3
 # Keys of so many sets or more aren't turned into pairs; their sets are compared by what they lack or add to a centre.
 MANY = 32
@@ -60,6 +59,11 @@ class Shingler:
         return out
 
 
+def set_number(shingles: np.ndarray) -> int:
+    """A hash of a whole set, whatever its order."""
+    return int(mix(np.array([mix(shingles).sum() + np.uint64(len(shingles))])).view(np.int64)[0])
+
+
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per document, then the task's frequency sketch in parts."""
     shingler, sketch = Shingler(), np.zeros(COUNTERS, np.uint32)
@@ -74,15 +78,24 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in slices(batches, "text"):
         sets = shingler(texts(rows, "text"))
         sketch += np.bincount(np.concatenate(sets) >> np.uint64(44), minlength=COUNTERS).astype(np.uint32)
-        ids = [int(mix(np.array([mix(s).sum() + np.uint64(len(s))])).view(np.int64)[0]) if len(s) else None for s in sets]
+        ids = [set_number(s) if len(s) else None for s in sets]
         nothing = [None] * len(sets)
         yield batch(rows.column("doc_id").to_pylist(), rows.column("text_key").to_pylist(), list(map(len, sets)), ids, nothing, nothing)
     nothing = [None] * PARTS
-    yield batch(nothing, nothing, nothing, nothing, range(PARTS), [part.tobytes() for part in np.split(sketch, PARTS)])
+    yield batch(nothing, nothing, nothing, nothing, range(PARTS), [pack_counts(part) for part in np.split(sketch, PARTS)])
+
+
+def pack_counts(part: np.ndarray) -> bytes:
+    """A part of the sketch, with as few bytes per counter as its largest count needs."""
+    return part.astype(np.min_scalar_type(part.max())).tobytes()
+
+
+def unpack_counts(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"u{len(packed) * PARTS // COUNTERS}").astype(np.uint64)
 
 
 def _add_counts(parts: pd.DataFrame) -> pd.DataFrame:
-    total = sum(np.frombuffer(counts, np.uint32).astype(np.uint64) for counts in parts["counts"])
+    total = sum(unpack_counts(counts) for counts in parts["counts"])
     return pd.DataFrame({"part": parts["part"].iloc[:1], "counts": [np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()]})
 
 
@@ -151,31 +164,28 @@ def _index(rows: DataFrame, copied: DataFrame, keys: Callable) -> DataFrame:
 
 
 def _met(keyed: DataFrame) -> DataFrame:
-    """Rows whose key belongs to two sets or more, with the number of sets of the key."""
+    """Rows whose key belongs to two sets or more, with the key's number of sets and one of them to meet first.
+
+    That is the least set of the key, so similar sets mostly get the same one.
+    ``other`` is null for this set itself and for sets of too different a size.
+    """
     key = Window.partitionBy("key")
     ends = keyed.withColumn("least", F.min("set_id").over(key)).withColumn("most", F.max("set_id").over(key))
-    return ends.withColumn("rows", F.count("*").over(key)).where("least <> most").drop("least", "most")
+    counted = ends.withColumn("least_n", F.min_by("n_shingles", "set_id").over(key)).withColumn("rows", F.count("*").over(key))
+    differs = (F.col("set_id") != F.col("least")) & _similar_size("n_shingles", "least_n")
+    return counted.where("least <> most").select("key", "set_id", "n_shingles", "rows", F.when(differs, F.col("least")).alias("other"))
 
 
 def _similar_size(a: str, b: str):
     return (SHARED * F.least(a, b)) >= (ALL * F.greatest(a, b))
 
 
-def _chosen_pairs(shared: DataFrame, labels: DataFrame, turn: int) -> DataFrame:
-    """For each set the few others of other components that it shares most keys with, among one chosen set per key."""
-    key = Window.partitionBy("key")
-    placed = shared.join(labels, shared["set_id"] == labels["node"]).select("key", "set_id", "n_shingles", "component")
-    middle = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "n_shingles", "component")).over(key)
-    pairs = (
-        placed.withColumn("middle", middle)
-        .where("component <> middle.component")
-        .select("set_id", "n_shingles", F.col("component").alias("a"), F.col("middle.set_id").alias("other"),
-                F.col("middle.n_shingles").alias("other_n"), F.col("middle.component").alias("b"))
-        .where(_similar_size("n_shingles", "other_n"))
-        .groupBy("set_id", "other", "a", "b").count()
-    )
+def _chosen_pairs(shared: DataFrame) -> DataFrame:
+    """For each set the few others that it shares most keys with, among one chosen set per key."""
+    pairs = shared.where("other is not null").groupBy("set_id", "other").count()
     best = Window.partitionBy("set_id").orderBy(F.desc("count"), "other")
-    return pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= PARTNERS).drop("count", "place")
+    chosen = pairs.withColumn("place", F.row_number().over(best)).where(F.col("place") <= PARTNERS)
+    return chosen.select("set_id", "other", F.col("set_id").alias("a"), F.col("other").alias("b"))
 
 
 def _first_keys(met: DataFrame) -> DataFrame:
@@ -192,7 +202,7 @@ def _first_keys(met: DataFrame) -> DataFrame:
         met.withColumn("keys", F.count("*").over(own)).withColumn("place", F.row_number().over(ordered))
         .withColumn("before", F.lag("key", 1).over(ordered)).withColumn("before_that", F.lag("key", 2).over(ordered))
         .where(F.col("place") <= F.col("keys") - least + 1)
-        .select("key", "set_id", "n_shingles", "before", "before_that")
+        .select("key", "set_id", "n_shingles", "rows", "other", "before", "before_that")
     )
 
 
@@ -202,9 +212,13 @@ def _all_pairs(shared: DataFrame, labels: DataFrame) -> DataFrame:
     The most frequent component of a key is never paired with itself, so only
     the sets outside of it are joined to all. Two sets that share one of the
     keys just before have met there already, so a pair comes up a few times
-    and not once for each key that it shares.
+    and not once for each key that it shares. Most keys have sets of a single
+    component; their rows are left out before the others are moved.
     """
-    placed = shared.join(labels, shared["set_id"] == labels["node"]).drop("node")
+    ends = shared.select("key", "set_id").join(labels, F.col("set_id") == F.col("node")).groupBy("key").agg(
+        F.min("component").alias("least"), F.max("component").alias("most"))
+    shared, _ = probably_in(shared, F.col("key"), materialize(ends.where("least < most").select("key")))
+    placed = shared.join(labels, F.col("set_id") == F.col("node")).drop("node")
     counts = placed.groupBy("key", "component").count()
     main = counts.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("of"))
     open_keys = placed.join(main.where("of > 1").drop("of"), "key")
@@ -252,6 +266,7 @@ def _differences(members: DataFrame, sets: DataFrame) -> DataFrame:
     centre = F.coalesce("centre", F.array().cast("array<long>"))
     differences = F.concat(F.array_except("shingles", centre), F.array_except(centre, "shingles"))
     out = members.join(centres, "family", "left").select("family", "set_id", "size", differences.alias("differences"))
+    out = out.dropDuplicates(["set_id"])
     return materialize(out.select("family", "set_id", "differences", ((SHARED + ALL) * F.size("differences") - F.col("size")).alias("excess")))
 
 
@@ -337,11 +352,11 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         sketched.where((SHARED + ALL) * _least_differences("set_id_sketch", "other_sketch") <= (SHARED - ALL) * total)
         .select("set_id", "other", "a", "b", "set_id_size", "other_size")
     )
-    sets, _ = probably_in(sets, F.col("set_id"), close.select("set_id").unionAll(close.select("other")))
-    return (
-        close.join(side("set_id", "shingles"), "set_id").join(side("other", "shingles"), "other")
-        .where(SHARED * both >= ALL * (total - both)).select("a", "b")
-    )
+    whole = close
+    for name in ("set_id", "other"):
+        needed, _ = probably_in(sets, F.col("set_id"), close.select(name))
+        whole = whole.join(needed.select(F.col("set_id").alias(name), F.col("shingles").alias(f"{name}_shingles")), name)
+    return whole.where(SHARED * both >= ALL * (total - both)).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -391,24 +406,22 @@ def _grouped(docs: DataFrame) -> DataFrame:
                 continue
             found = [signatures(s, sketch, frequent_from) for s in sets]
             times = [len(f) for f in found]
-            ids = np.array([mix(np.array([mix(s).sum() + np.uint64(len(s))]))[0] for s in sets]).view(np.int64)
+            ids = np.array([set_number(s) for s in sets])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(found).view(np.int64)), pa.array(np.repeat(ids, times)),
                  pa.array(np.repeat([len(s) for s in sets], times).astype(np.int32))],
                 ["key", "set_id", "n_shingles"],
             )
 
-    met = _met(_index(rows, _copied(documents), keys))
-    shared = materialize(_met(_first_keys(met)))
+    shared = materialize(_first_keys(_met(_index(rows, _copied(documents), keys))))
     labels = materialize(shared.select(F.col("set_id").alias("node")).distinct().withColumn("component", F.col("node")))
     sets = _sets_of(rows, documents, labels)
-    for turn in range(STAR_ROUNDS):
-        labels = merge_components(labels, _links(_chosen_pairs(shared, labels, turn), sets))
+    labels = merge_components(labels, _links(_chosen_pairs(shared), sets))
     different = _differences(_families(shared, labels), sets)
     nearest = materialize(_nearest(different))
     for links in (_sure_links, _shared_differences):
         labels = merge_components(labels, links(different, nearest, labels))
-    labels = merge_components(labels, _links(_all_pairs(shared.where(F.col("rows") < MANY).drop("rows"), labels), sets))
+    labels = merge_components(labels, _links(_all_pairs(shared.where(F.col("rows") < MANY).drop("rows", "other"), labels), sets))
     row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_key")
     first = documents.where("set_id is not null").groupBy("set_id").agg(F.min(row).alias("first"), F.count("*").alias("rows"))
     placed = first.join(labels, first["set_id"] == labels["node"], "left").select(
@@ -447,28 +460,31 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
 
 
 def _sets_of(rows: DataFrame, documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Whole shingle sets of the labelled sets, read again from one text of each."""
+    """Whole shingle sets of the labelled sets, read again from one row of each.
+
+    They are stored where they are read. A few come twice, or aren't labelled:
+    those of repeated rows, and what the filters let through.
+    """
+    row_key = F.xxhash64("doc_id", "text_key")
     chosen = materialize(
         documents.join(labels, documents["set_id"] == labels["node"], "left_semi")
-        .groupBy("set_id").agg(F.min("text_key").alias("text_key"))
+        .groupBy("set_id").agg(F.min(F.struct(row_key.alias("row_key"), "text_key")).alias("row")).select("row.*")
     )
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for batch in slices(batches, "text"):
-            sets = shingler(texts(batch, "text"))
+            sets = [s for s in shingler(texts(batch, "text")) if len(s)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("text_key"), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
+                [pa.array([set_number(s) for s in sets], pa.int64()), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())),
                  pa.array([parity_sketch(s) for s in sets], pa.binary()), pa.array([len(s) for s in sets], pa.int32())],
-                ["text_key", "shingles", "sketch", "size"],
+                ["set_id", "shingles", "sketch", "size"],
             )
 
-    listed, _ = probably_in(rows.select("text", "text_key"), F.col("text_key"), chosen.select("text_key"))
-    found = listed.mapInArrow(
-        read, "text_key long, shingles array<long>, sketch binary, size int"
-    )
-    once = found.join(chosen, "text_key").groupBy("set_id").agg(F.any_value(F.struct("shingles", "sketch", "size")).alias("of"))
-    return materialize(once.select("set_id", "of.*"))
+    listed = rows
+    for key, name in ((row_key, "row_key"), (F.col("text_key"), "text_key")):
+        listed, _ = probably_in(listed, key, chosen.select(name))
+    return materialize(listed.select("text").mapInArrow(read, "set_id long, shingles array<long>, sketch binary, size int"))
 
 
 def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
