@@ -95,6 +95,18 @@ def test_replay_equals_one_by_one(spark, fleet_root):
     assert all(r.user_created is None and r.price == round(r.price, 2) for r in prod)
 
 
+def test_later_waves_read_their_environments_only(spark):
+    # Made-up queue: project 1 promotes to b twice, project 2 once.
+    queue = [(1, 1, "a", "b"), (2, 1, "a", "b"), (3, 2, "a", "b")]
+    pending = spark.createDataFrame([(*r, DAY + timedelta(days=r[0])) for r in queue],
+                                    "request_id long, project_id long, source_env string, target_env string, requested_at timestamp")
+    waves = migrate.queue_waves(pending)
+    assert [{r.request_id for r in w.collect()} for w in waves] == [{1, 3}, {2}]
+    posts = spark.createDataFrame([(i, p, e) for i in (1, 2) for p in (1, 2) for e in "abc"], "id long, project_id long, env string")
+    later = migrate._kept_for_later({"posts": posts}, waves)["posts"]
+    assert sorted(map(tuple, later.collect())) == [(i, 1, e, 1) for i in (1, 2) for e in "ab"]
+
+
 @pytest.mark.parametrize("broken", [(promotion, "backup_tables"), (sinks, "write_table"), (Ledger, "commit")])
 def test_stopped_runs_finish_alike(spark, fleet_root, whole_run, monkeypatch, broken):
     fleet, halved = Fleet(spark, fleet_root), new_run_dir(spark, "queue")

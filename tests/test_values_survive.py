@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tidemark.functions.names import env_name
-from tidemark.operators.conform import conform, value_fails
+from tidemark.operators.conform import column_forms, conform, conformed_value, value_fails
 from tidemark.operators.snapshots import validate_snapshots
 from tidemark.sources.inserts import sql_double
 
@@ -55,3 +55,19 @@ def test_text_must_be_a_literal_of_the_declared_type(spark):
         rows, "text string, rule struct<data_type string, numeric_precision int, numeric_scale int>, fails int")
     wrong = frame.where(value_fails(F.col("text"), True, F.col("rule")) != (F.col("fails") == 1)).collect()
     assert wrong == []
+
+
+def test_values_take_their_declared_form(spark):
+    """Types are looked up once per definition; rows then only follow the form found."""
+    uuid = "00000000-0000-4000-8000-00000000000A"
+    rows = spark.createDataFrame([(uuid, " 7 ", 1.005, 2.345, "gone")], "ref string, sort string, price double, rate double, old string")
+    rule = "struct('{}' as data_type, {} as numeric_precision, {} as numeric_scale)"
+    types = {"ref": ("uuid", "null", "null"), "sort": ("integer", "null", "null"), "price": ("numeric", 12, 2), "rate": ("numeric", "null", "null")}
+    rules = F.expr("map(" + ", ".join(f"'{n}', {rule.format(*t)}" for n, t in types.items()) + ")")
+
+    def conformed(rules):
+        forms = spark.range(1).select(column_forms(rows.schema, rules).alias("_forms"))
+        return tuple(rows.crossJoin(forms).select(*[conformed_value(f.name, f.dataType, F.col("_forms")) for f in rows.schema]).first())
+
+    assert conformed(rules) == (uuid.lower(), "7", 1.01, 2.345, None)
+    assert conformed(F.when(F.lit(False), rules)) == tuple(rows.first())
